@@ -79,31 +79,38 @@ SERIES_RULES = [
 ]
 SERIES_DEFAULT = "government"
 
-# Aggregator category tag (lowered, stripped) -> sector. Unlisted tags fall to the default.
+# Aggregator category tag (lowered, stripped) -> sector, in the feed's own tag order.
+# Unlisted tags fall to the default.
 TAG_TO_SECTOR = [
     ("it-jobs", "it"),
     ("engineering-jobs", "engineering"),
     ("legal-jobs", "legal"),
-    ("sales-jobs", "sales"),
-    ("hr-jobs", "hr"),
-    ("manufacturing-jobs", "manufacturing"),
-    ("retail-jobs", "retail"),
     ("healthcare-nursing-jobs", "healthcare"),
     ("accounting-finance-jobs", "finance"),
+    ("sales-jobs", "sales"),
     ("pr-advertising-marketing-jobs", "marketing"),
+    ("hr-jobs", "hr"),
     ("teaching-jobs", "education"),
     ("trade-construction-jobs", "construction"),
+    ("admin-jobs", "administration"),
     ("creative-design-jobs", "creative"),
     ("customer-services-jobs", "customer_service"),
-    ("domestic-help-cleaning-jobs", "customer_service"),
     ("hospitality-catering-jobs", "hospitality"),
-    ("travel-jobs", "hospitality"),
+    ("manufacturing-jobs", "manufacturing"),
     ("property-jobs", "real_estate"),
+    ("retail-jobs", "retail"),
     ("scientific-qa-jobs", "science"),
     ("social-work-jobs", "social_services"),
-    ("charity-voluntary-jobs", "social_services"),
     ("logistics-warehouse-jobs", "transport"),
+    ("travel-jobs", "hospitality"),
     ("energy-oil-gas-jobs", "engineering"),
+    ("charity-voluntary-jobs", "social_services"),
+    ("consultancy-jobs", "administration"),
+    ("domestic-help-cleaning-jobs", "customer_service"),
+    ("graduate-jobs", "administration"),
+    ("part-time-jobs", "administration"),
+    ("other-general-jobs", "administration"),
+    ("unknown", "administration"),
 ]
 TAG_DEFAULT = "administration"
 
@@ -112,7 +119,7 @@ TAG_DEFAULT = "administration"
 DEPARTMENT_RULES = [
     ("engineering", ["engineering", "software", "infrastructure", "devops", "platform", "backend",
                      "frontend", "fullstack", "sre"]),
-    ("it", ["information technology", "it ", "tech support", "systems", "security", "cyber"]),
+    ("it", ["information technology", " it ", "it ", "tech support", "systems", "security", "cyber"]),
     ("it", ["product"]),
     ("science", ["data", "analytics", "machine learning", "research", " ml ", " ai ", "science"]),
     ("creative", ["design", "creative", "brand", " ux", " ui"]),
