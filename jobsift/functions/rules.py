@@ -177,7 +177,7 @@ ELLIPSIS = "…"
 LEGAL_SUFFIX_PATTERN = r"\s+(inc\.?|corp\.?|llc|ltd\.?|llp|holdings?|group|co\.?|company)$"
 
 # Country suffixes removed from watched place names before fetching by place.
-COUNTRY_SUFFIX_PATTERN = r"(?i),\s*(usa|united states of america|united states)\s*$"
+COUNTRY_SUFFIX_PATTERN = r"(?iU),\s*(USA|United States|United States of America)\s*$"
 
 # Link templates for employer logos and careers searches.
 LOGO_URL_PREFIX = "https://www.google.com/s2/favicons?domain="

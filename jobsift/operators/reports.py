@@ -87,13 +87,21 @@ def signup_report(users: DataFrame, signups: DataFrame, as_of) -> DataFrame:
 
 
 def platform_totals(users: DataFrame, searches: DataFrame, jobs: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row: accounts, non-archived searches, stored postings, alerted matches."""
-    u = users.agg(F.count(F.lit(1)).alias("users"))
-    s = searches.agg(F.count_if(F.col("is_archived") == F.lit(False)).alias("active_searches"))
-    j = jobs.agg(F.count(F.lit(1)).alias("jobs_total"))
-    m = matches.agg(F.count_if(F.col("alerted_at").isNotNull()).alias("alerts_fired"))
-    # Four one-row aggregates side by side.
-    return u.crossJoin(s).crossJoin(j).crossJoin(m)
+    """One row: accounts, non-archived searches, stored postings, alerted matches.
+
+    The four narrow projections are unioned and counted in one aggregate.
+    """
+    tag = F.col("_t")
+    rows = (
+        users.select(F.lit("u").alias("_t"))
+        .unionByName(searches.filter(F.col("is_archived") == F.lit(False)).select(F.lit("s").alias("_t")))
+        .unionByName(jobs.select(F.lit("j").alias("_t")))
+        .unionByName(matches.filter(F.col("alerted_at").isNotNull()).select(F.lit("m").alias("_t")))
+    )
+    return rows.agg(
+        F.count_if(tag == "u").alias("users"), F.count_if(tag == "s").alias("active_searches"),
+        F.count_if(tag == "j").alias("jobs_total"), F.count_if(tag == "m").alias("alerts_fired"),
+    )
 
 
 def search_ownership(users: DataFrame, searches: DataFrame) -> DataFrame:
