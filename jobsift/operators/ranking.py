@@ -153,3 +153,42 @@ def geofence_geometry(searches: DataFrame, results: DataFrame, pins: int = 20) -
         F.transform(F.col("_pins"), lambda p: F.struct(p["lat"].alias("lat"), p["lng"].alias("lng"))), empty
     )
     return out.select("search_id", F.col("zoom").cast("int").alias("zoom"), "ring", pins_col.alias("pins"))
+
+
+# Reference SQL (plain theta join, DISTINCT ON, window rank) for checking
+# search_results in another engine over the same tables.
+SEARCH_RESULTS_SQL = """
+WITH pairs AS (
+  SELECT s.search_id, j.job_id, j.source, j.title, j.company, j.location_name, j.is_remote, j.posted_at,
+         j.is_remote AS remote, s.where_mode, s.state_code, j.state,
+         TRY_CAST(trim(COALESCE(NULLIF(s.radius_value, 'remote'), '25')) AS INTEGER) * 1609.344 AS radius_m,
+         CASE WHEN s.lat IS NOT NULL AND s.lng IS NOT NULL AND j.lat IS NOT NULL AND j.lng IS NOT NULL
+              THEN {dist} END AS d_m
+  FROM jobs j, searches s
+  WHERE (s.company IS NULL OR (j.company IS NOT NULL
+         AND lower(j.company) LIKE lower('%' || s.company || '%') ESCAPE '\\'))
+    AND (s.sector IS NULL OR j.sector = s.sector)
+    AND (s.level IS NULL OR j.level = s.level)
+    AND j.fetched_at > TIMESTAMP '{as_of}' - INTERVAL 3 DAY
+), kept AS (
+  SELECT * FROM pairs
+  WHERE (where_mode = 'address' AND (remote OR COALESCE(d_m <= radius_m, false)))
+     OR (where_mode = 'state' AND (remote OR state = state_code))
+     OR where_mode = 'anywhere'
+), dedup AS (
+  SELECT DISTINCT ON (search_id, lower(title), lower(COALESCE(company, '')), COALESCE(location_name, '')) *
+  FROM kept
+  ORDER BY search_id, lower(title), lower(COALESCE(company, '')), COALESCE(location_name, ''),
+           posted_at DESC NULLS FIRST, job_id
+)
+SELECT search_id, rank, job_id, source, title, company, location_name, is_remote, posted_at,
+       round(d_m / 1609.344, 1) AS distance_mi
+FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY posted_at DESC NULLS LAST, job_id) AS rank
+      FROM dedup)
+WHERE rank <= 50
+"""
+
+
+def search_results_sql(as_of: str = "2025-07-01 00:00:00") -> str:
+    return SEARCH_RESULTS_SQL.replace("{dist}", geo.geodesic_m_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace(
+        "{as_of}", as_of)
