@@ -79,16 +79,29 @@ def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def as_object(v: Column) -> Column:
+    """The JSON object at v as a map of its top-level fields; NULL if v is not an object.
+    Only the top level is touched, so this is cheap even for large objects."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def as_array(v: Column) -> Column:
+    """The JSON array at v; NULL if v is not an array."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
 def truthy(v: Column) -> Column:
     """Python truthiness of a JSON value: NULL, missing, false, 0, '' and empty
-    lists or objects are false."""
-    t = vtype(v)
+    lists or objects are false. Objects and arrays are tested by size; only
+    scalars have their type looked up."""
+    obj, arr, t = as_object(v), as_array(v), vtype(v)
     return (
-        F.when(v.isNull() | t.isNull() | (t == "VOID"), F.lit(False))
+        F.when(v.isNull(), F.lit(False))
+        .when(obj.isNotNull(), F.size(F.map_keys(obj)) > 0)
+        .when(arr.isNotNull(), F.array_size(arr) > 0)
+        .when(t.isNull() | (t == "VOID"), F.lit(False))
         .when(t == "BOOLEAN", F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
         .when(t == "STRING", F.coalesce(vtext(v) != "", F.lit(False)))
-        .when(t.startswith("ARRAY"), F.coalesce(F.array_size(F.try_variant_get(v, "$", "array<variant>")) > 0, F.lit(False)))
-        .when(t.startswith("OBJECT"), t != "OBJECT<>")
         .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != 0, F.lit(False)))
     )
 
@@ -99,11 +112,11 @@ def first_truthy(*values: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT"), F.lit(False))
+    return as_object(v).isNotNull()
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("ARRAY"), F.lit(False))
+    return as_array(v).isNotNull()
 
 
 def is_number(v: Column) -> Column:

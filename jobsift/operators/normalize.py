@@ -13,7 +13,7 @@ external id, 'bad_date' with an unparsable date) and is returned by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import classify, location, rules, text
@@ -41,6 +41,15 @@ def _reject_reason(item: Column, external_id: Column, date_text: Column) -> Colu
     )
 
 
+def _with_page_rank(df: DataFrame) -> DataFrame:
+    """Rank of each accepted item among the accepted items of its page. The window
+    groups by a superset of (source, pull_id), the keys the landed pages are
+    already partitioned by, so it needs no shuffle."""
+    ok = F.col("reject_reason").isNull()
+    w = Window.partitionBy("source", "pull_id", "scope_rank", "page", ok).orderBy("pos")
+    return df.withColumn("_page_rank", F.when(ok, F.row_number().over(w)))
+
+
 def _finish(df: DataFrame) -> DataFrame:
     """Columns shared by every feed, computed from the per-feed fields."""
     return (
@@ -88,7 +97,7 @@ def federal_fields(items: DataFrame) -> DataFrame:
         text.clean_description(F.col("_description"), markup=False).alias("description"),
         _reject_reason(item, F.col("external_id"), F.col("date_text")).alias("reject_reason"),
     ).drop("_lat_v", "_lng_v", "_rem", "_has_rem", "_description")
-    return _finish(out)
+    return _finish(_with_page_rank(out))
 
 
 def aggregator_fields(items: DataFrame) -> DataFrame:
@@ -128,7 +137,7 @@ def aggregator_fields(items: DataFrame) -> DataFrame:
         text.clean_description(F.col("_description"), markup=False).alias("description"),
         _reject_reason(item, F.col("external_id"), F.col("date_text")).alias("reject_reason"),
     ).drop("_company", "_lat_v", "_lng_v", "_min_v", "_max_v", "_description")
-    return _finish(out)
+    return _finish(_with_page_rank(out))
 
 
 def _office_names(item: Column) -> Column:
@@ -179,6 +188,7 @@ def board_fields(items: DataFrame, gazetteer: DataFrame | None = None) -> DataFr
         _reject_reason(item, F.col("external_id"), F.col("date_text")).alias("reject_reason"),
         F.lit(None).cast("string").alias("state_hint"),
     )
+    out = _with_page_rank(out)
     needs = (F.col("location_name") != "") & ~F.col("is_remote")
     out = out.withColumn("place_key", F.when(needs, place_key(F.col("location_name"))))
     out = out.withColumnRenamed("company", "company_queried").withColumnRenamed("_company", "company")
@@ -208,19 +218,39 @@ def feed_fields(feed_responses: DataFrame, gazetteer: DataFrame | None = None) -
 
 def rejected_items(fields: DataFrame) -> DataFrame:
     """Items that cannot become postings, with the first failing reason."""
+    item = F.col("item") if "item" in fields.columns else F.to_json("item_v")
     return fields.filter(F.col("reject_reason").isNotNull()).select(
-        "source", "pull_id", "scope_rank", "page", "pos", F.col("reject_reason").alias("reason"),
-        F.to_json("item_v").alias("item"),
+        "source", "pull_id", "scope_rank", "page", "pos", F.col("reject_reason").alias("reason"), item.alias("item"),
     )
 
 
+def for_storage(fields: DataFrame) -> DataFrame:
+    """Fields without the VARIANT item; rejected items keep their JSON text."""
+    item = F.when(F.col("reject_reason").isNotNull(), F.to_json("item_v")).alias("item")
+    return fields.select(*[c for c in fields.columns if c != "item_v"], item)
+
+
 def accepted(fields: DataFrame) -> DataFrame:
     return fields.filter(F.col("reject_reason").isNull())
 
 
-def with_arrival_order(postings: DataFrame) -> DataFrame:
-    """Add seq, the 1-based arrival ordinal by (pull_id, scope_rank, page, pos)."""
-    return sequence.ordinal(postings, ["pull_id", "scope_rank", "page", "pos"], "seq")
+PAGE_KEY = ["pull_id", "scope_rank", "page"]
+
+
+def with_arrival_order(postings: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Add seq, the 1-based arrival ordinal by (pull_id, scope_rank, page, pos).
+
+    seq = (accepted items on all earlier pages) + (rank within the page). The
+    page offsets come from a table with one row per page, broadcast only when its
+    row count is within `broadcast_rows`.
+    """
+    if "_page_rank" not in postings.columns:
+        return sequence.ordinal(postings, PAGE_KEY + ["pos"], "seq")
+    pages = postings.groupBy(*PAGE_KEY).agg(F.max("_page_rank").alias("_n"))
+    offsets = sequence.prefix_offsets(pages, PAGE_KEY, "_n", "_page_off").select(*PAGE_KEY, "_page_off")
+    small = offsets.count() <= broadcast_rows
+    out = postings.join(F.broadcast(offsets) if small else offsets, PAGE_KEY, "inner")
+    return out.withColumn("seq", (F.col("_page_off") + F.col("_page_rank")).cast("long")).drop("_page_off", "_page_rank")
 
 
 def union_feeds(*normalized: DataFrame) -> DataFrame:
@@ -232,6 +262,10 @@ def union_feeds(*normalized: DataFrame) -> DataFrame:
 
 
 def normalize_feed_pages(feed_responses: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
-    """All landed responses -> one table of accepted postings in arrival order."""
-    fields = accepted(feed_fields(feed_responses, gazetteer)).drop("item_v")
+    """All landed responses -> one table of accepted postings in arrival order.
+
+    The accepted postings are checkpointed once, so the page offsets and the final
+    rows read the same materialized items instead of normalizing twice.
+    """
+    fields = accepted(feed_fields(feed_responses, gazetteer)).drop("item_v").checkpoint(eager=True)
     return with_arrival_order(fields)

@@ -31,3 +31,26 @@ def ordinal(df: DataFrame, order: list[Column | str], name: str = "seq", start:
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return out.withColumn(name, (start_col + F.col("_off") + local).cast("long")).drop("_part", "_mono", "_off")
+
+
+def prefix_offsets(df: DataFrame, order: list[Column | str], weight: str, name: str = "_offset",
+                   partitions: int | None = None) -> DataFrame:
+    """Add `name` = the sum of `weight` over all rows ordered before this one.
+
+    Meant for small per-group tables (one row per page, per pull): rows are range
+    partitioned on `order`, each partition computes its running sum, and one
+    offset per partition (a table bounded by the partition count) is added.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part"))
+    ranged = ranged.checkpoint(eager=True)
+    w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
+    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_tot"))
+    # One row per partition: the running total is a tiny single-task window.
+    part_off = totals.withColumn(
+        "_poff", F.coalesce(F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0))).select("_part", "_poff")
+    out = local.join(F.broadcast(part_off), "_part")
+    return out.withColumn(name, (F.col("_poff") + F.col("_local")).cast("long")).drop("_part", "_poff", "_local")

@@ -90,7 +90,7 @@ def rejected_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag union of the accepted postings of all feeds, in arrival order."""
-    accepted = normalize.accepted(_fields(spark, tables_dir)).drop("item_v")
+    accepted = normalize.accepted(_fields(spark, tables_dir)).drop("item_v").checkpoint(eager=True)
     return normalize.with_arrival_order(accepted).select(
         "seq", "source", "external_id", "pull_id", "title", "company", "sector", "level", "state", "is_remote",
         "posted_at")
