@@ -108,3 +108,15 @@ def careers_links(names: DataFrame, directory: DataFrame) -> DataFrame:
         F.when(hit, logo_url(F.col("d_domain"))).alias("logo_url"),
         F.when(hit, F.lit("directory")).otherwise(F.lit("google_fallback")).alias("source"),
     )
+
+
+# Reference SQL for checking the merged directory in another engine.
+EMPLOYER_DIRECTORY_SQL = """
+WITH firsts AS (SELECT key, min(ordinal) AS position FROM employers GROUP BY key),
+     lasts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY ordinal DESC) AS r FROM employers)
+               WHERE r = 1)
+SELECT l.key, f.position, l.name, l.url, l.domain, l.keywords, COALESCE(l.sectors, []) AS sectors,
+       'https://www.google.com/s2/favicons?domain=' || l.domain || '&sz=128' AS logo_url,
+       row_number() OVER (ORDER BY lower(l.name), f.position) AS sort_rank
+FROM lasts l JOIN firsts f USING (key)
+"""

@@ -202,3 +202,70 @@ def removal_counts(parts: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
         row = row.select(F.lit(name).alias("table_name"), "removed", "remaining")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Reference SQL for checking maintenance jobs in another engine over the same tables.
+BUILD_ALERTS_SQL = """
+SELECT m.match_id AS source_ref_id, s.user_id, m.search_id AS watchlist_id, 'pv_job' AS source_type,
+       COALESCE(NULLIF(j.title, ''), 'New job')
+       || CASE WHEN COALESCE(j.company, '') <> '' THEN ' @ ' || j.company ELSE '' END
+       || CASE WHEN COALESCE(j.location_name, '') <> '' THEN ' — ' || j.location_name ELSE '' END
+       || CASE WHEN m.distance_mi IS NOT NULL THEN ' (' || printf('%.1f', m.distance_mi) || ' mi)' ELSE '' END
+       || ' matches your search: ' || COALESCE(s.name, '') AS message
+FROM matches m JOIN jobs j ON j.job_id = m.job_id JOIN searches s ON s.search_id = m.search_id
+WHERE m.alerted_at IS NULL
+"""
+
+DELETE_NOTIFICATIONS_SQL = """
+SELECT notification_id, user_id FROM notifications WHERE notification_id % 10 = 0
+"""
+
+DELETE_SEARCHES_SQL = """
+SELECT 'searches' AS table_name, CAST(search_id AS VARCHAR) AS row_id FROM searches WHERE search_id % 7 = 3
+UNION ALL
+SELECT 'matches', match_id FROM matches WHERE search_id IN (SELECT search_id FROM searches WHERE search_id % 7 = 3)
+"""
+
+PURGE_JOBS_SQL = """
+WITH gone AS (SELECT job_id FROM jobs WHERE source = 'adzuna' AND starts_with(lower(location_name), 'remote'))
+SELECT 'jobs' AS table_name, (SELECT count(*) FROM gone) AS removed,
+       (SELECT count(*) FROM jobs) - (SELECT count(*) FROM gone) AS remaining
+UNION ALL
+SELECT 'matches', (SELECT count(*) FROM matches WHERE job_id IN (SELECT job_id FROM gone)),
+       (SELECT count(*) FROM matches WHERE job_id NOT IN (SELECT job_id FROM gone))
+"""
+
+ERASE_USERS_SQL = """
+WITH ids AS (SELECT user_id FROM users WHERE user_id % 97 = 0
+             OR email = (SELECT email FROM users ORDER BY user_id LIMIT 1)),
+     gone_s AS (SELECT search_id FROM searches WHERE user_id IN (SELECT user_id FROM ids))
+SELECT 'users' AS table_name, count(*) FILTER (WHERE user_id IN (SELECT user_id FROM ids)) AS removed,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM ids)) AS remaining FROM users
+UNION ALL
+SELECT 'notifications', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM ids)),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM ids)) FROM notifications
+UNION ALL
+SELECT 'searches', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM ids)),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM ids)) FROM searches
+UNION ALL
+SELECT 'matches', count(*) FILTER (WHERE search_id IN (SELECT search_id FROM gone_s)),
+       count(*) FILTER (WHERE search_id NOT IN (SELECT search_id FROM gone_s)) FROM matches
+UNION ALL
+SELECT 'signups', count(*) FILTER (WHERE user_id IN (SELECT user_id FROM ids)),
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM ids)) FROM signups
+"""
+
+RECORD_FIRST_SEEN_SQL = """
+WITH known AS (SELECT DISTINCT user_id FROM users),
+     existing AS (SELECT user_id, first_seen_at, 'existing' AS origin FROM signups
+                  WHERE user_id IN (SELECT user_id FROM known)),
+     backfill AS (SELECT user_id, min(created_at) AS first_seen_at, 'searches' AS origin FROM searches
+                  WHERE user_id IN (SELECT user_id FROM known)
+                    AND user_id NOT IN (SELECT user_id FROM existing) GROUP BY user_id),
+     ev AS (SELECT user_id, min("at") AS first_seen_at, 'events' AS origin FROM auth_events
+            WHERE app = 'job_alerts' AND kind IN ('register', 'login')
+              AND user_id IN (SELECT user_id FROM known)
+              AND user_id NOT IN (SELECT user_id FROM existing)
+              AND user_id NOT IN (SELECT user_id FROM backfill) GROUP BY user_id)
+SELECT * FROM existing UNION ALL SELECT * FROM backfill UNION ALL SELECT * FROM ev
+"""

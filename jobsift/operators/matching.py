@@ -262,3 +262,42 @@ def pair_distances(matches: DataFrame, jobs: DataFrame, searches: DataFrame) ->
         "match_id",
         geo.geodesic_mi(F.col("j_lat"), F.col("j_lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_mi"),
     )
+
+
+# Reference SQL for checking the filters and distances in another engine
+# (as_of 2025-07-01 00:00:00).
+FRESH_JOBS_SQL = """
+SELECT job_id, fetched_at FROM jobs WHERE fetched_at > TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 3 DAY
+"""
+
+FILTER_JOBS_SQL = """
+SELECT 'a' AS case_id, job_id FROM jobs
+WHERE company IS NOT NULL AND lower(company) LIKE '%health%' ESCAPE '\\' AND level = 'senior'
+UNION ALL
+SELECT 'b', job_id FROM jobs WHERE sector = 'it'
+UNION ALL
+SELECT 'c', job_id FROM jobs WHERE company IS NOT NULL
+"""
+
+
+def pair_distances_sql() -> str:
+    d = geo.geodesic_m_sql("j.lat", "j.lng", "s.lat", "s.lng")
+    return f"""
+SELECT m.match_id,
+       CASE WHEN j.lat IS NOT NULL AND j.lng IS NOT NULL AND s.lat IS NOT NULL AND s.lng IS NOT NULL
+            THEN {d} / 1609.344 END AS distance_mi
+FROM matches m LEFT JOIN jobs j ON j.job_id = m.job_id LEFT JOIN searches s ON s.search_id = m.search_id
+"""
+
+
+def radius_join_sql() -> str:
+    d = geo.geodesic_m_sql("j.lat", "j.lng", "s.lat", "s.lng")
+    return f"""
+SELECT job_id, search_id, d / 1609.344 AS distance_mi FROM (
+  SELECT j.job_id, s.search_id, {d} AS d,
+         TRY_CAST(trim(COALESCE(NULLIF(s.radius_value, 'remote'), '25')) AS INTEGER) * 1609.344 AS r
+  FROM jobs j, searches s
+  WHERE s.where_mode = 'address' AND s.lat IS NOT NULL AND s.lng IS NOT NULL
+    AND j.lat IS NOT NULL AND j.lng IS NOT NULL)
+WHERE d <= r
+"""

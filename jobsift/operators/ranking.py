@@ -192,3 +192,42 @@ WHERE rank <= 50
 def search_results_sql(as_of: str = "2025-07-01 00:00:00") -> str:
     return SEARCH_RESULTS_SQL.replace("{dist}", geo.geodesic_m_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace(
         "{as_of}", as_of)
+
+
+# Reference SQL for the listings (as_of 2025-07-01 00:00:00).
+DEDUPE_POSTINGS_SQL = """
+SELECT job_id, title, company, location_name, posted_at, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY lower(title), lower(COALESCE(company, '')), COALESCE(location_name, '')
+                               ORDER BY posted_at DESC NULLS FIRST, job_id) AS r,
+         count(*) OVER (PARTITION BY lower(title), lower(COALESCE(company, '')), COALESCE(location_name, '')) AS copies
+  FROM jobs)
+WHERE r = 1
+"""
+
+NOTIFICATION_FEED_SQL = """
+SELECT n.user_id, n.rank, n.notification_id, n.message, n.created_at, n.watchlist_id,
+       COALESCE(n.source_type, '') AS source_type, n.source_ref_id, COALESCE(s.name, '') AS name
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS FIRST, notification_id) AS rank
+      FROM notifications) n
+LEFT JOIN searches s ON s.search_id = n.watchlist_id
+WHERE n.rank <= 100
+"""
+
+RECENT_JOBS_SQL = """
+SELECT * FROM (
+  SELECT 'all' AS case_id, row_number() OVER (ORDER BY fetched_at DESC NULLS FIRST, job_id) AS rank,
+         job_id, source, company, title, sector, level, state, is_remote, posted_at, fetched_at FROM jobs
+  UNION ALL
+  SELECT 'federal', row_number() OVER (ORDER BY fetched_at DESC NULLS FIRST, job_id),
+         job_id, source, company, title, sector, level, state, is_remote, posted_at, fetched_at
+  FROM jobs WHERE source = 'usajobs')
+WHERE rank <= 20
+"""
+
+LIST_SEARCHES_SQL = """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS FIRST, search_id) AS rank,
+       search_id, name, company, sector, level,
+       CASE WHEN where_mode IS NULL OR where_mode = '' THEN 'address' ELSE where_mode END AS where_mode,
+       state_code, radius_value, alert_level, is_archived, in_my_searches, created_at
+FROM searches WHERE user_id IN (SELECT user_id FROM users)
+"""

@@ -134,3 +134,89 @@ def inspect_report(jobs: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     states = states.select(F.lit("state").alias("section"), "label_a", F.lit(None).cast("string").alias("label_b"), "n")
     return sector.unionByName(coverage).unionByName(fresh_rows).unionByName(states)
+
+
+# Reference SQL for checking each report in another engine over the same tables
+# (as_of 2025-07-01 00:00:00).
+JOBS_BY_SOURCE_SQL = "SELECT source, count(*) AS n FROM jobs GROUP BY source"
+
+SECTOR_BREAKDOWN_SQL = """
+SELECT source, COALESCE(sector, '(null)') AS sector, count(*) AS n FROM jobs GROUP BY 1, 2
+"""
+
+GEO_COVERAGE_SQL = """
+SELECT source, count(*) AS n FROM jobs WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY source
+"""
+
+FRESHNESS_BUCKETS_SQL = """
+SELECT count(*) FILTER (WHERE fetched_at > TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 1 HOUR) AS last_1h,
+       count(*) FILTER (WHERE fetched_at > TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 1 DAY) AS last_1d,
+       count(*) FILTER (WHERE fetched_at > TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 3 DAY) AS last_3d,
+       count(*) FILTER (WHERE fetched_at > TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 7 DAY) AS last_7d
+FROM jobs
+"""
+
+STATE_BREAKDOWN_SQL = """
+WITH c AS (
+  SELECT 'all' AS case_id, COALESCE(state, '(null)') AS state, count(*) AS n FROM jobs GROUP BY 2
+  UNION ALL
+  SELECT 'adzuna_it', COALESCE(state, '(null)'), count(*) FROM jobs
+  WHERE sector = 'it' AND source = 'adzuna' GROUP BY 2
+)
+SELECT case_id, state, n, row_number() OVER (PARTITION BY case_id ORDER BY n DESC, state) AS rank FROM c
+"""
+
+SIGNUP_METRICS_SQL = """
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 24 HOUR) AS last_24h,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 7 DAY) AS last_7d,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 30 DAY) AS last_30d,
+       max(created_at) AS latest
+FROM users
+"""
+
+SIGNUP_REPORT_SQL = """
+SELECT 'users' AS scope, count(*) AS total,
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 24 HOUR),
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 7 DAY),
+       count(*) FILTER (WHERE created_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 30 DAY),
+       max(created_at)
+FROM users
+UNION ALL
+SELECT 'signups', count(*),
+       count(*) FILTER (WHERE first_seen_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 24 HOUR),
+       count(*) FILTER (WHERE first_seen_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 7 DAY),
+       count(*) FILTER (WHERE first_seen_at >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 30 DAY),
+       max(first_seen_at)
+FROM signups
+"""
+
+PLATFORM_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM users) AS users,
+       (SELECT count(*) FROM searches WHERE is_archived = false) AS active_searches,
+       (SELECT count(*) FROM jobs) AS jobs_total,
+       (SELECT count(*) FROM matches WHERE alerted_at IS NOT NULL) AS alerts_fired
+"""
+
+SEARCH_OWNERSHIP_SQL = """
+SELECT u.user_id, u.email,
+       count(s.search_id) FILTER (WHERE s.is_archived = false) AS active,
+       count(s.search_id) FILTER (WHERE s.is_archived = true) AS archived,
+       count(s.search_id) FILTER (WHERE s.is_archived IS NOT NULL) AS total
+FROM users u LEFT JOIN searches s ON s.user_id = u.user_id
+GROUP BY u.user_id, u.email
+"""
+
+INSPECT_REPORT_SQL = """
+SELECT 'source_sector' AS section, source AS label_a, COALESCE(sector, '(null)') AS label_b, count(*) AS n
+FROM jobs GROUP BY 2, 3
+UNION ALL
+SELECT 'geo', source, NULL, count(*) FROM jobs WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'freshness', b.label, NULL,
+       (SELECT count(*) FROM jobs WHERE fetched_at > TIMESTAMP '2025-07-01 00:00:00' - b.span)
+FROM (VALUES ('1h', INTERVAL 1 HOUR), ('1d', INTERVAL 1 DAY), ('3d', INTERVAL 3 DAY), ('7d', INTERVAL 7 DAY))
+     AS b(label, span)
+UNION ALL
+SELECT 'state', COALESCE(state, '(null)'), NULL, count(*) FROM jobs GROUP BY 2
+"""

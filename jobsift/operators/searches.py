@@ -282,3 +282,20 @@ def plan_fetch_targets(searches: DataFrame, n: int = 3) -> DataFrame:
     slugs = slug_candidates(watched_companies(searches)).select(
         F.lit("slug").alias("kind"), "company", F.col("pos").alias("rank"), F.col("slug").alias("value"))
     return places.unionByName(slugs)
+
+
+# Reference SQL for checking search jobs in another engine over the same tables.
+MIGRATE_LEGACY_SEARCHES_SQL = """
+SELECT search_id, radius_value,
+       CASE WHEN radius_value = 'remote' AND where_mode = 'address' THEN 'anywhere' ELSE where_mode END AS where_mode
+FROM searches
+"""
+
+WATCHED_COMPANIES_SQL = """
+SELECT DISTINCT trim(company, ' ') AS company FROM searches
+WHERE alert_level <> 'off' AND company IS NOT NULL AND trim(company, ' ') <> ''
+"""
+
+LOAD_TABLE_SQL = """
+SELECT search_id, 'address' AS where_mode, CAST(NULL AS VARCHAR) AS state_code, radius_value FROM searches
+"""
