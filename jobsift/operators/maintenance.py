@@ -14,22 +14,23 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.columns import ts_lit
 from ..sources.tables import JOBS, MATCHES, NOTIFICATIONS
-from . import sequence
 
 JOB_ATTRS = [f.name for f in JOBS.fields if f.name not in ("job_id", "source", "external_id", "fetched_at")]
 KEY = ["source", "external_id"]
 
 
-def upsert_jobs(jobs: DataFrame, batch: DataFrame, as_of) -> DataFrame:
-    """Merge a batch of normalized postings (with `seq`) into jobs by (source, external_id).
+def upsert_jobs(jobs: DataFrame, batch: DataFrame, as_of, order: str = "seq") -> DataFrame:
+    """Merge a batch of normalized postings into jobs by (source, external_id).
 
-    The batch row with the largest seq per key wins; it overwrites every
+    The batch row with the largest `order` value (arrival order) per key wins,
+    combined map-side so a key repeated many times never gathers in one task; it
+    overwrites every
     attribute (NULLs included) of a stored posting, which keeps its job_id; a
     new key is inserted once as source:external_id. Touched rows get
     fetched_at = as_of. Adds is_new (true only for inserted keys).
     """
     attrs = [c for c in JOB_ATTRS if c in batch.columns]
-    winners = batch.groupBy(*KEY).agg(F.max_by(F.struct(*attrs), F.col("seq")).alias("w")).select(*KEY, "w.*")
+    winners = batch.groupBy(*KEY).agg(F.max_by(F.struct(*attrs), F.col(order)).alias("w")).select(*KEY, "w.*")
     stored = jobs.select(*KEY, F.col("job_id").alias("_old_id"))
     touched = winners.join(stored, KEY, "left")
     touched = touched.select(
@@ -46,14 +47,8 @@ def upsert_jobs(jobs: DataFrame, batch: DataFrame, as_of) -> DataFrame:
 
 def append_matches(matches: DataFrame, found: DataFrame, as_of) -> DataFrame:
     """Append unseen (job_id, search_id) pairs; stored pairs keep their values."""
-    new = found.join(matches.select("job_id", "search_id"), ["job_id", "search_id"], "left_anti")
-    new = new.dropDuplicates(["job_id", "search_id"]).select(
-        F.concat(F.col("job_id"), F.lit("#"), F.col("search_id").cast("string")).alias("match_id"),
-        "job_id", F.col("search_id").cast("long").alias("search_id"), F.col("distance_mi").cast("double"),
-        ts_lit(as_of).alias("matched_at"), F.lit(None).cast("timestamp_ntz").alias("alerted_at"),
-    )
     cols = [f.name for f in MATCHES.fields]
-    return matches.select(*cols).unionByName(new)
+    return matches.select(*cols).unionByName(new_pairs(matches, found, as_of))
 
 
 def alert_message(title: Column, company: Column, place: Column, distance: Column, search_name: Column) -> Column:
@@ -92,25 +87,41 @@ def record_alerts(matches: DataFrame, notifications: DataFrame, alerts: DataFram
     """Append alerts as notifications and stamp their matches as alerted.
 
     Returns (next_notifications, next_matches, recorded). New notification ids
-    follow the largest stored one, in source_ref_id order.
+    are unique and larger than every stored one: the largest stored id plus 1
+    plus Spark's monotonically increasing id, which needs no shuffle. Pass
+    `alerts` read back from storage so that the ids are the same in every use.
     """
     top = notifications.agg(F.max("notification_id")).first()[0] or 0
-    numbered = sequence.ordinal(alerts, ["source_ref_id"], "notification_id", start=int(top) + 1)
-    new = numbered.select(
-        "notification_id", "user_id", "watchlist_id", "message", "source_type", "source_ref_id",
-        ts_lit(as_of).alias("created_at"),
+    new = alerts.select(
+        (F.lit(int(top) + 1) + F.monotonically_increasing_id()).alias("notification_id"),
+        "user_id", "watchlist_id", "message", "source_type", "source_ref_id", ts_lit(as_of).alias("created_at"),
     )
     cols = [f.name for f in NOTIFICATIONS.fields]
     next_notifications = notifications.select(*cols).unionByName(new.select(*cols))
-    stamped = alerts.select(F.col("source_ref_id").alias("match_id"), F.lit(True).alias("_hit"))
-    next_matches = matches.join(stamped, "match_id", "left").withColumn(
-        "alerted_at", F.when(F.col("_hit"), ts_lit(as_of)).otherwise(F.col("alerted_at"))
-    ).select(*[f.name for f in MATCHES.fields])
+    next_matches = stamp_alerted(matches, alerts, as_of)
     recorded = new.select(F.col("source_ref_id").alias("match_id"), "user_id", "watchlist_id", "message",
                           F.col("created_at").alias("alerted_at"))
     return next_notifications, next_matches, recorded
 
 
+def stamp_alerted(matches: DataFrame, alerts: DataFrame, as_of) -> DataFrame:
+    """Matches named by the alerts get alerted_at = as_of; others keep theirs."""
+    stamped = alerts.select(F.col("source_ref_id").alias("match_id"), F.lit(True).alias("_hit")).distinct()
+    return matches.join(stamped, "match_id", "left").withColumn(
+        "alerted_at", F.when(F.col("_hit"), ts_lit(as_of)).otherwise(F.col("alerted_at"))
+    ).select(*[f.name for f in MATCHES.fields])
+
+
+def new_pairs(matches: DataFrame, found: DataFrame, as_of) -> DataFrame:
+    """Found (job_id, search_id, distance_mi) pairs not yet stored, as match rows."""
+    new = found.join(matches.select("job_id", "search_id"), ["job_id", "search_id"], "left_anti")
+    return new.dropDuplicates(["job_id", "search_id"]).select(
+        F.concat(F.col("job_id"), F.lit("#"), F.col("search_id").cast("string")).alias("match_id"),
+        "job_id", F.col("search_id").cast("long").alias("search_id"), F.col("distance_mi").cast("double"),
+        ts_lit(as_of).alias("matched_at"), F.lit(None).cast("timestamp_ntz").alias("alerted_at"),
+    )
+
+
 def delete_searches(searches: DataFrame, matches: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Owner-scoped delete of searches (both search_id and user_id must match),
     cascading to their matches; notifications stay.

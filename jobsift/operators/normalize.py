@@ -59,36 +59,44 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
+_FALSY_JSON = ["null", "false", "0", "0.0", '""', "[]", "{}"]
+
+
 def federal_fields(items: DataFrame) -> DataFrame:
     """Federal items (`item_v`) -> posting fields, using only the first location,
-    pay range and job category."""
+    pay range and job category. Leaves are read by full paths from the item root,
+    which avoids copying the descriptor for every field."""
     items = items.withColumnRenamed("company", "company_queried")
     item = F.col("item_v")
-    d = vfield(item, "$.MatchedObjectDescriptor")
-    loc = vfield(d, "$.PositionLocation[0]")
-    details = vfield(d, "$.UserArea.Details")
-    rem = vfield(d, "$.PositionRemuneration[0]")
+    d = "$.MatchedObjectDescriptor"
+    loc = d + ".PositionLocation[0]"
+    details = d + ".UserArea.Details"
+    rem = d + ".PositionRemuneration[0]"
+
+    def at(path: str) -> Column:
+        return vfield(item, path)
+
+    desc_json = F.to_json(at(d))
     out = items.select(
         *[c for c in items.columns if c != "item_v"], item.alias("item_v"),
-        vtext(first_truthy(vfield(item, "$.MatchedObjectId"), vfield(d, "$.PositionID"))).alias("external_id"),
-        _text_or_empty(vfield(d, "$.PositionTitle")).alias("title"),
-        _text_or_empty(vfield(d, "$.OrganizationName"), vfield(d, "$.DepartmentName")).alias("company"),
-        _text_or_empty(vfield(loc, "$.LocationName"), vfield(d, "$.PositionLocationDisplay")).alias("location_name"),
-        vfield(loc, "$.Latitude").alias("_lat_v"), vfield(loc, "$.Longitude").alias("_lng_v"),
-        vtext(vfield(loc, "$.CountrySubDivisionCode")).alias("state_hint"),
-        F.when(truthy(vfield(d, "$.JobCategory[0].Code")), vtext(d, "$.JobCategory[0].Code")).alias("series_code"),
-        truthy(vfield(details, "$.RemoteIndicator")).alias("is_remote"),
-        rem.alias("_rem"), truthy(vfield(d, "$.PositionRemuneration")).alias("_has_rem"),
-        _text_or_empty(vfield(details, "$.JobSummary")).alias("_description"),
-        _text_or_empty(vfield(d, "$.PositionURI")).alias("url"),
-        vtext(d, "$.PublicationStartDate").alias("date_text"),
-        F.coalesce(F.to_json(F.when(truthy(d), d)), F.lit("{}")).alias("raw_payload"),
+        vtext(first_truthy(at("$.MatchedObjectId"), at(d + ".PositionID"))).alias("external_id"),
+        _text_or_empty(at(d + ".PositionTitle")).alias("title"),
+        _text_or_empty(at(d + ".OrganizationName"), at(d + ".DepartmentName")).alias("company"),
+        _text_or_empty(at(loc + ".LocationName"), at(d + ".PositionLocationDisplay")).alias("location_name"),
+        at(loc + ".Latitude").alias("_lat_v"), at(loc + ".Longitude").alias("_lng_v"),
+        vtext(item, loc + ".CountrySubDivisionCode").alias("state_hint"),
+        F.when(truthy(at(d + ".JobCategory[0].Code")), vtext(item, d + ".JobCategory[0].Code")).alias("series_code"),
+        truthy(at(details + ".RemoteIndicator")).alias("is_remote"),
+        at(rem + ".MinimumRange").alias("_min_v"), at(rem + ".MaximumRange").alias("_max_v"),
+        at(rem + ".RateIntervalCode").alias("_interval_v"),
+        (truthy(at(d + ".PositionRemuneration")) & is_object(at(rem))).alias("_has_rem"),
+        _text_or_empty(at(details + ".JobSummary")).alias("_description"),
+        _text_or_empty(at(d + ".PositionURI")).alias("url"),
+        vtext(item, d + ".PublicationStartDate").alias("date_text"),
+        F.when(desc_json.isNull() | desc_json.isin(*_FALSY_JSON), F.lit("{}")).otherwise(desc_json).alias("raw_payload"),
     )
     lat, lng = location.clean_coordinates(F.col("_lat_v"), F.col("_lng_v"))
-    smin, smax = text.federal_salary(
-        vfield(F.col("_rem"), "$.MinimumRange"), vfield(F.col("_rem"), "$.MaximumRange"),
-        vfield(F.col("_rem"), "$.RateIntervalCode"), F.col("_has_rem") & is_object(F.col("_rem")),
-    )
+    smin, smax = text.federal_salary(F.col("_min_v"), F.col("_max_v"), F.col("_interval_v"), F.col("_has_rem"))
     out = out.select(
         "*", lat.alias("lat"), lng.alias("lng"), smin.alias("salary_min"), smax.alias("salary_max"),
         location.resolve_state(F.col("location_name"), F.col("state_hint")).alias("state"),
@@ -96,7 +104,7 @@ def federal_fields(items: DataFrame) -> DataFrame:
         classify.level_by_grade(F.col("title")).alias("level"),
         text.clean_description(F.col("_description"), markup=False).alias("description"),
         _reject_reason(item, F.col("external_id"), F.col("date_text")).alias("reject_reason"),
-    ).drop("_lat_v", "_lng_v", "_rem", "_has_rem", "_description")
+    ).drop("_lat_v", "_lng_v", "_min_v", "_max_v", "_interval_v", "_has_rem", "_description")
     return _finish(_with_page_rank(out))
 
 
@@ -237,6 +245,12 @@ def accepted(fields: DataFrame) -> DataFrame:
 PAGE_KEY = ["pull_id", "scope_rank", "page"]
 
 
+def arrival_key() -> Column:
+    """Arrival order of an item as one comparable value; enough wherever only the
+    order matters (the last repeat of a key wins), without numbering every row."""
+    return F.struct("pull_id", "scope_rank", "page", "pos")
+
+
 def with_arrival_order(postings: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Add seq, the 1-based arrival ordinal by (pull_id, scope_rank, page, pos).
 

@@ -32,7 +32,9 @@ def _gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.normalize_feed_pages(_t(spark, tables_dir, "feed_responses"), _gazetteer(spark, tables_dir))
+    """Accepted postings of all landed responses, with their arrival order."""
+    fields = normalize.feed_fields(_t(spark, tables_dir, "feed_responses"), _gazetteer(spark, tables_dir))
+    return normalize.accepted(fields).drop("item_v", "_page_rank").withColumn("_arrival", normalize.arrival_key())
 
 
 # --- postings, matches, alerts -------------------------------------------------------------
@@ -41,13 +43,14 @@ def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_jobs_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Merge all landed postings into jobs; returns the written next jobs table with is_new."""
     snaps = Snapshots(spark, store)
-    merged = snaps.write(maintenance.upsert_jobs(_t(spark, tables_dir, "jobs"), _batch(spark, tables_dir), as_of), "jobs")
+    merged = snaps.write(maintenance.upsert_jobs(_t(spark, tables_dir, "jobs"), _batch(spark, tables_dir), as_of,
+                                                 order="_arrival"), "jobs")
     return merged.drop("raw_payload")
 
 
 def match_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every new posting of the landed batch against every alerting search."""
-    fresh = cycle.new_postings(_batch(spark, tables_dir), _t(spark, tables_dir, "jobs"))
+    fresh = cycle.new_postings(_batch(spark, tables_dir), _t(spark, tables_dir, "jobs"), order="_arrival")
     fresh = fresh.withColumn("job_id", F.concat(F.col("source"), F.lit(":"), F.col("external_id")))
     return cycle.match_new_postings(fresh, _t(spark, tables_dir, "searches"))
 
