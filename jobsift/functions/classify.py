@@ -1,67 +1,82 @@
-"""Classifiers: sector and seniority of a posting as column expressions.
+"""Classifiers: sector and seniority of a posting.
 
-Each function takes a text column and returns a column; the rule tables live in
-`rules`. All tests are built-in string functions, evaluated inside generated code.
+Each `_sql` function takes a SQL expression for the text and returns a SQL
+expression; the plain functions return a Column for a column name. The rule
+tables live in `rules`; every test is a built-in string function.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from . import rules
-from .columns import contains, first_hit, py_strip
+from .columns import contains_sql, first_hit_sql, py_strip_sql, q, sql
 
 
-def sector_by_series(code: Column) -> Column:
+def sector_by_series_sql(code: str) -> str:
     """Federal occupational series code -> sector. NULL or '' is the default;
     codes shorter than 4 characters are left-padded with zeros, longer ones kept."""
-    c = F.when(F.length(code) < 4, F.lpad(code, 4, "0")).otherwise(code)
+    c = f"(CASE WHEN length({code}) < 4 THEN lpad({code}, 4, '0') ELSE {code} END)"
 
-    def test(value: Column, rule: str) -> Column:
-        return value.startswith(rule[:-1]) if rule.endswith("*") else value == F.lit(rule)
+    def test(value: str, rule: str) -> str:
+        return f"startswith({value}, {q(rule[:-1])})" if rule.endswith("*") else f"{value} = {q(rule)}"
 
-    chain = first_hit(c, rules.SERIES_RULES, test, F.lit(rules.SERIES_DEFAULT))
-    return F.when(code.isNull() | (code == ""), F.lit(rules.SERIES_DEFAULT)).otherwise(chain)
+    chain = first_hit_sql(c, rules.SERIES_RULES, test, rules.SERIES_DEFAULT)
+    return f"(CASE WHEN {code} IS NULL OR {code} = '' THEN {q(rules.SERIES_DEFAULT)} ELSE {chain} END)"
 
 
-def sector_by_tag(tag: Column) -> Column:
+def sector_by_tag_sql(tag: str) -> str:
     """Aggregator category tag -> sector by exact lookup after lowering and stripping."""
-    t = F.lower(py_strip(tag))
-    lookup = F.create_map(*[F.lit(x) for pair in rules.TAG_TO_SECTOR for x in pair])
-    return F.coalesce(F.try_element_at(lookup, t), F.lit(rules.TAG_DEFAULT))
+    pairs = ", ".join(f"{q(k)}, {q(v)}" for k, v in rules.TAG_TO_SECTOR)
+    return f"coalesce(try_element_at(map({pairs}), lower({py_strip_sql(tag)})), {q(rules.TAG_DEFAULT)})"
 
 
-def sector_by_department(dept: Column) -> Column:
+def sector_by_department_sql(dept: str) -> str:
     """Board department text -> sector by ordered substring rules on the lowered text."""
-    d = F.lower(dept)
-    chain = first_hit(d, rules.DEPARTMENT_RULES, contains, F.lit(rules.DEPARTMENT_DEFAULT))
-    return F.when(dept.isNull() | (dept == ""), F.lit(rules.DEPARTMENT_DEFAULT)).otherwise(chain)
+    d = f"lower({dept})"
+    chain = first_hit_sql(d, rules.DEPARTMENT_RULES, contains_sql, rules.DEPARTMENT_DEFAULT)
+    return f"(CASE WHEN {dept} IS NULL OR {dept} = '' THEN {q(rules.DEPARTMENT_DEFAULT)} ELSE {chain} END)"
 
 
-def level_by_grade(title: Column) -> Column:
+def level_by_grade_sql(title: str) -> str:
     """Federal title -> level: executive-service markers, then the GS pay grade,
     then title keywords; 'mid' by default."""
-    t = F.upper(title)
-    exec_marker = None
-    for m in rules.GRADE_EXEC_MARKERS:
-        c = contains(t, m)
-        exec_marker = c if exec_marker is None else exec_marker | c
-    exec_marker = exec_marker | t.endswith(rules.GRADE_EXEC_SUFFIX)
-    grade_txt = F.regexp_extract(t, r"(?U)GS[\s\-]?(\d{1,2})", 1)
-    grade = F.when(grade_txt != "", grade_txt.try_cast("int"))
-    by_grade = None
-    for bound, label in rules.GRADE_BOUNDS:
-        by_grade = (F.when(grade <= bound, F.lit(label)) if by_grade is None
-                    else by_grade.when(grade <= bound, F.lit(label)))
-    by_grade = by_grade.otherwise(F.lit("executive"))
-    keywords = first_hit(t, rules.GRADE_KEYWORD_RULES, contains, F.lit(rules.LEVEL_DEFAULT))
-    out = F.when(exec_marker, F.lit("executive")).when(grade.isNotNull(), by_grade).otherwise(keywords)
-    return F.when(title.isNull() | (title == ""), F.lit(rules.LEVEL_DEFAULT)).otherwise(out)
-
-
-def level_by_keywords(title: Column) -> Column:
+    t = f"upper({title})"
+    markers = " OR ".join(contains_sql(t, m) for m in rules.GRADE_EXEC_MARKERS)
+    markers += f" OR endswith({t}, {q(rules.GRADE_EXEC_SUFFIX)})"
+    g_txt = f"regexp_extract({t}, {q(r'(?U)GS[\s\-]?(\d{1,2})')}, 1)"
+    grade = f"(CASE WHEN {g_txt} != '' THEN try_cast({g_txt} AS INT) END)"
+    by_grade = " ".join(f"WHEN {grade} <= {bound} THEN {q(label)}" for bound, label in rules.GRADE_BOUNDS)
+    keywords = first_hit_sql(t, rules.GRADE_KEYWORD_RULES, contains_sql, rules.LEVEL_DEFAULT)
+    return (
+        f"(CASE WHEN {title} IS NULL OR {title} = '' THEN {q(rules.LEVEL_DEFAULT)} "
+        f"WHEN {markers} THEN 'executive' "
+        f"WHEN {grade} IS NOT NULL THEN (CASE {by_grade} ELSE 'executive' END) "
+        f"ELSE {keywords} END)"
+    )
+
+
+def level_by_keywords_sql(title: str) -> str:
     """Aggregator or board title -> level by ordered substring rules; 'mid' by default."""
-    t = F.upper(title)
-    chain = first_hit(t, rules.KEYWORD_LEVEL_RULES, contains, F.lit(rules.LEVEL_DEFAULT))
-    return F.when(title.isNull() | (title == ""), F.lit(rules.LEVEL_DEFAULT)).otherwise(chain)
+    chain = first_hit_sql(f"upper({title})", rules.KEYWORD_LEVEL_RULES, contains_sql, rules.LEVEL_DEFAULT)
+    return f"(CASE WHEN {title} IS NULL OR {title} = '' THEN {q(rules.LEVEL_DEFAULT)} ELSE {chain} END)"
+
+
+def sector_by_series(col: str) -> Column:
+    return sql(sector_by_series_sql(col))
+
+
+def sector_by_tag(col: str) -> Column:
+    return sql(sector_by_tag_sql(col))
+
+
+def sector_by_department(col: str) -> Column:
+    return sql(sector_by_department_sql(col))
+
+
+def level_by_grade(col: str) -> Column:
+    return sql(level_by_grade_sql(col))
+
+
+def level_by_keywords(col: str) -> Column:
+    return sql(level_by_keywords_sql(col))

@@ -1,12 +1,19 @@
-"""Small column-expression helpers shared by the classifiers and normalizers.
+"""Expression helpers shared by the classifiers and normalizers.
 
-Everything here returns a `Column` built from built-in Spark functions, so the
-expressions stay inside whole-stage code generation.
+Rules are assembled as Spark SQL expression text and turned into a Column with
+one `F.expr` call. Each built-in function call through PySpark is a round trip
+to the JVM; a rule with hundreds of nodes built that way costs seconds before
+any data moves, while the same rule as SQL text is parsed once on the JVM
+side. The expressions are ordinary built-in functions either way, evaluated
+inside whole-stage code generation.
+
+Functions ending in `_sql` take SQL expressions (column names, or the output
+of other `_sql` functions) and return SQL text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,20 +21,42 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it: Unicode white space plus the ASCII
 # information separators.
 _WS = r"[\s\x1c-\x1f]"
+STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
+WS_RUN_RE = rf"(?U){_WS}+"
+
+
+def q(text: str) -> str:
+    """A Spark SQL string literal holding `text` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def py_strip(c: Column | str) -> Column:
+def sql(text: str) -> Column:
+    return F.expr(text)
+
+
+# --- text ------------------------------------------------------------------------------
+
+
+def py_strip_sql(x: str) -> str:
     """Remove leading and trailing Unicode white space, like Python's str.strip()."""
-    return F.regexp_replace(col_of(c), rf"(?U)^{_WS}+|{_WS}+$", "")
+    return f"regexp_replace({x}, {q(STRIP_RE)}, '')"
 
 
-def collapse_ws(c: Column | str) -> Column:
+def collapse_ws_sql(x: str) -> str:
     """Collapse runs of Unicode white space into one space and strip the ends."""
-    return py_strip(F.regexp_replace(col_of(c), rf"(?U){_WS}+", " "))
+    return py_strip_sql(f"regexp_replace({x}, {q(WS_RUN_RE)}, ' ')")
+
+
+def py_strip(c: Column | str) -> Column:
+    return F.regexp_replace(col_of(c), STRIP_RE, "")
+
+
+def collapse_ws(c: Column | str) -> Column:
+    return py_strip(F.regexp_replace(col_of(c), WS_RUN_RE, " "))
 
 
 def space_trim(c: Column | str) -> Column:
@@ -35,100 +64,107 @@ def space_trim(c: Column | str) -> Column:
     return F.trim(col_of(c))
 
 
-def first_hit(value: Column, rules: Sequence[tuple[str, Iterable[str]]], test, default) -> Column:
-    """Turn ordered (label, needles) rules into one `when` chain; the first hit wins."""
-    expr = None
+def in_list_sql(x: str, values: Iterable[str]) -> str:
+    return f"coalesce({x} IN ({', '.join(q(v) for v in values)}), false)"
+
+
+def first_hit_sql(value: str, rules: Sequence[tuple[str, Iterable[str]]], test: Callable[[str, str], str],
+                  default: str) -> str:
+    """Ordered (label, needles) rules as one CASE expression; the first hit wins."""
+    whens = []
     for label, needles in rules:
-        cond = None
-        for needle in needles:
-            c = test(value, needle)
-            cond = c if cond is None else (cond | c)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(default) if expr is not None else default
+        cond = " OR ".join(test(value, n) for n in needles)
+        whens.append(f"WHEN {cond} THEN {q(label)}")
+    return f"CASE {' '.join(whens)} ELSE {q(default)} END"
 
 
-def contains(value: Column, needle: str) -> Column:
-    return F.instr(value, needle) > 0
+def contains_sql(value: str, needle: str) -> str:
+    return f"instr({value}, {q(needle)}) > 0"
 
 
-def nonempty(c: Column) -> Column:
-    return c.isNotNull() & (c != "")
+# --- loose JSON --------------------------------------------------------------------------
+#
+# Feed items are parsed once into VARIANT values and fields are read with
+# try_variant_get, so a wrong type gives NULL instead of failing the batch.
 
 
-def blank_to_null(c: Column) -> Column:
-    return F.when(c == "", F.lit(None)).otherwise(c)
+def vfield_sql(v: str, path: str) -> str:
+    """The VARIANT at a JSON path such as '$.a.b[0]', NULL when missing."""
+    return f"try_variant_get({v}, {q(path)}, 'variant')"
 
 
-# --- loose JSON ---------------------------------------------------------------
-#
-# Feed items are parsed once into VARIANT values. Fields are read with
-# try_variant_get, so a wrong type gives NULL instead of failing the batch.
+def vtext_sql(v: str, path: str = "$") -> str:
+    """The value at a path as text: strings unquoted, numbers and booleans as written."""
+    return f"try_variant_get({v}, {q(path)}, 'string')"
 
 
-def vfield(v: Column, path: str) -> Column:
-    """The variant at `path` (a JSON path such as '$.a.b[0]'), NULL when missing."""
-    return F.try_variant_get(v, path, "variant")
+def as_object_sql(v: str) -> str:
+    """The JSON object at v as a map of its top-level fields; NULL for anything else.
+    Only the top level is touched, so this is cheap even for large objects."""
+    return f"try_variant_get({v}, '$', 'map<string,variant>')"
 
 
-def vtext(v: Column, path: str = "$") -> Column:
-    """The value at `path` as text: strings unquoted, numbers and booleans as written."""
-    return F.try_variant_get(v, path, "string")
+def as_array_sql(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'array<variant>')"
 
 
-def vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def is_object_sql(v: str) -> str:
+    return f"({as_object_sql(v)} IS NOT NULL)"
 
 
-def as_object(v: Column) -> Column:
-    """The JSON object at v as a map of its top-level fields; NULL if v is not an object.
-    Only the top level is touched, so this is cheap even for large objects."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
+def is_array_sql(v: str) -> str:
+    return f"({as_array_sql(v)} IS NOT NULL)"
+
+
+def is_number_sql(v: str) -> str:
+    t = f"schema_of_variant({v})"
+    return (f"coalesce({t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') "
+            f"OR startswith({t}, 'DECIMAL'), false)")
 
 
-def as_array(v: Column) -> Column:
-    """The JSON array at v; NULL if v is not an array."""
-    return F.try_variant_get(v, "$", "array<variant>")
+def is_string_sql(v: str) -> str:
+    return f"coalesce(schema_of_variant({v}) = 'STRING', false)"
 
 
-def truthy(v: Column) -> Column:
+def truthy_sql(v: str) -> str:
     """Python truthiness of a JSON value: NULL, missing, false, 0, '' and empty
     lists or objects are false. Objects and arrays are tested by size; only
     scalars have their type looked up."""
-    obj, arr, t = as_object(v), as_array(v), vtype(v)
+    t = f"schema_of_variant({v})"
     return (
-        F.when(v.isNull(), F.lit(False))
-        .when(obj.isNotNull(), F.size(F.map_keys(obj)) > 0)
-        .when(arr.isNotNull(), F.array_size(arr) > 0)
-        .when(t.isNull() | (t == "VOID"), F.lit(False))
-        .when(t == "BOOLEAN", F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
-        .when(t == "STRING", F.coalesce(vtext(v) != "", F.lit(False)))
-        .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != 0, F.lit(False)))
+        f"(CASE WHEN {v} IS NULL THEN false "
+        f"WHEN {as_object_sql(v)} IS NOT NULL THEN size(map_keys({as_object_sql(v)})) > 0 "
+        f"WHEN {as_array_sql(v)} IS NOT NULL THEN size({as_array_sql(v)}) > 0 "
+        f"WHEN {t} IS NULL OR {t} = 'VOID' THEN false "
+        f"WHEN {t} = 'BOOLEAN' THEN coalesce(try_variant_get({v}, '$', 'boolean'), false) "
+        f"WHEN {t} = 'STRING' THEN coalesce({vtext_sql(v)} != '', false) "
+        f"ELSE coalesce(try_variant_get({v}, '$', 'double') != 0, false) END)"
     )
 
 
-def first_truthy(*values: Column) -> Column:
+def first_truthy_sql(*values: str) -> str:
     """The first truthy JSON value ('a or b or ...'), NULL if none is."""
-    return F.coalesce(*[F.when(truthy(v), v) for v in values])
+    return "coalesce(" + ", ".join(f"CASE WHEN {truthy_sql(v)} THEN {v} END" for v in values) + ")"
 
 
-def is_object(v: Column) -> Column:
-    return as_object(v).isNotNull()
+def text_or_empty_sql(*values: str) -> str:
+    """Text of the first truthy value, else ''."""
+    return f"coalesce({vtext_sql(first_truthy_sql(*values))}, '')"
 
 
-def is_array(v: Column) -> Column:
-    return as_array(v).isNotNull()
+def vfield(v: str, path: str) -> Column:
+    return sql(vfield_sql(v, path))
 
 
-def is_number(v: Column) -> Column:
-    t = vtype(v)
-    return F.coalesce(
-        t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
-        F.lit(False),
-    )
+def vtext(v: str, path: str = "$") -> Column:
+    return sql(vtext_sql(v, path))
+
+
+def is_object(v: str) -> Column:
+    return sql(is_object_sql(v))
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(vtype(v) == "STRING", F.lit(False))
+# --- time --------------------------------------------------------------------------------
 
 
 def ts_lit(value) -> Column:

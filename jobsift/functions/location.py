@@ -1,24 +1,17 @@
-"""Location fields of postings: state, remote flag and coordinates."""
+"""Location fields of postings: state, remote flag and coordinates.
+
+`_sql` functions take and return SQL expressions; the plain functions return a
+Column for column names.
+"""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from . import rules
-from .columns import contains, is_number, is_string, py_strip, vtext, vtype
-
-
-
-def _name_to_code() -> Column:
-    return F.create_map(*[F.lit(x) for pair in rules.STATE_NAME_TO_CODE for x in pair])
-
-
-def _codes() -> Column:
-    return F.array(*[F.lit(c) for c in rules.STATE_CODES])
-
+from .columns import contains_sql, is_number_sql, is_string_sql, py_strip_sql, q, sql, vtext_sql
 
 # One alternation of all state names, longest first, so that at any position the
 # longest name wins; among all names found the longest (then the earliest in table
@@ -27,79 +20,86 @@ _NAMES_BY_LENGTH = sorted(rules.STATE_NAME_TO_CODE, key=lambda nc: len(nc[0]), r
 _NAME_PATTERN = r"(?U)\b(" + "|".join(re.escape(n) for n, _ in _NAMES_BY_LENGTH) + r")\b"
 
 
-def _name_rank() -> Column:
-    return F.create_map(*[x for i, (n, _) in enumerate(_NAMES_BY_LENGTH) for x in (F.lit(n), F.lit(i))])
+def _name_to_code() -> str:
+    return "map(" + ", ".join(f"{q(n)}, {q(c)}" for n, c in rules.STATE_NAME_TO_CODE) + ")"
+
 
+def _name_rank() -> str:
+    return "map(" + ", ".join(f"{q(n)}, {i}" for i, (n, _) in enumerate(_NAMES_BY_LENGTH)) + ")"
 
-def state_from_hint(hint: Column) -> Column:
+
+def state_from_hint_sql(hint: str) -> str:
     """A structured hint counts only as a full state name (stripped, any case)."""
-    return F.try_element_at(_name_to_code(), F.lower(py_strip(hint)))
+    return f"try_element_at({_name_to_code()}, lower({py_strip_sql(hint)}))"
 
 
-def state_from_text(text: Column) -> Column:
+def state_from_text_sql(text: str) -> str:
     """State code in free place text: the first ', XX' (if XX is a known code),
     else the longest state name found as whole words, else NULL."""
-    s = py_strip(text)
-    code = F.regexp_extract(s, r"(?U),\s*([A-Z]{2})\b", 1)
-    by_code = F.when(F.array_contains(_codes(), code), code)
-    found = F.regexp_extract_all(F.lower(s), F.lit(_NAME_PATTERN), 1)
-    ranked = F.transform(found, lambda n: F.struct(F.try_element_at(_name_rank(), n).alias("r"), n.alias("n")))
-    best = F.array_min(ranked)["n"]
-    by_name = F.try_element_at(_name_to_code(), best)
-    out = F.coalesce(by_code, by_name)
-    return F.when(s.isNull() | (s == ""), F.lit(None).cast("string")).otherwise(out)
-
-
-def resolve_state(text: Column, hint: Column | None = None) -> Column:
-    """State from a full-name hint, else from the place text."""
-    from_text = state_from_text(text)
-    return from_text if hint is None else F.coalesce(state_from_hint(hint), from_text)
+    s = py_strip_sql(text)
+    code = f"regexp_extract({s}, {q(r'(?U),\s*([A-Z]{2})\b')}, 1)"
+    codes = ", ".join(q(c) for c in rules.STATE_CODES)
+    by_code = f"(CASE WHEN {code} IN ({codes}) THEN {code} END)"
+    found = f"regexp_extract_all(lower({s}), {q(_NAME_PATTERN)}, 1)"
+    best = f"array_min(transform({found}, n -> named_struct('r', try_element_at({_name_rank()}, n), 'n', n))).n"
+    by_name = f"try_element_at({_name_to_code()}, {best})"
+    return f"(CASE WHEN {s} IS NULL OR {s} = '' THEN CAST(NULL AS STRING) ELSE coalesce({by_code}, {by_name}) END)"
 
 
-def _any_phrase(c: Column, phrases: list[str]) -> Column:
-    out = None
-    for p in phrases:
-        hit = contains(c, p)
-        out = hit if out is None else out | hit
-    return out
+def resolve_state_sql(text: str, hint: str | None = None) -> str:
+    """State from a full-name hint, else from the place text."""
+    from_text = state_from_text_sql(text)
+    return from_text if hint is None else f"coalesce({state_from_hint_sql(hint)}, {from_text})"
 
 
-def remote_by_phrases(title: Column, location_name: Column, source: str) -> Column:
+def remote_by_phrases_sql(title: str, place: str, source: str) -> str:
     """Board and aggregator postings are remote when lower(title + ' ' + place)
     holds one of the feed's phrases."""
-    c = F.lower(F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(location_name, F.lit(""))))
+    c = f"lower(concat(coalesce({title}, ''), ' ', coalesce({place}, '')))"
     phrases = rules.BOARD_REMOTE_PHRASES if source == rules.BOARD else rules.AGGREGATOR_REMOTE_PHRASES
-    return F.coalesce(_any_phrase(c, phrases), F.lit(False))
+    return "coalesce(" + " OR ".join(contains_sql(c, p) for p in phrases) + ", false)"
 
 
-def clean_axis(v: Column) -> tuple[Column, Column]:
+def clean_axis_sql(v: str) -> tuple[str, str]:
     """(value, is_bad) of one JSON coordinate: missing, NULL, '', the string '0' and
     numeric zero give NULL; numbers are kept; decimal text is parsed; anything
     else is bad."""
-    t = vtype(v)
-    txt = vtext(v)
-    num = F.try_variant_get(v, "$", "double")
-    parsed = py_strip(txt).try_cast("double")
-    absent = (
-        v.isNull() | (t == "VOID")
-        | (is_string(v) & ((txt == "") | (txt == "0")))
-        | (is_number(v) & (num == 0))
-        | ((t == "BOOLEAN") & (txt == "false"))
-    )
-    value = F.when(is_number(v), num).when(is_string(v), parsed)
-    return F.when(absent, F.lit(None).cast("double")).otherwise(value), ~absent & value.isNull()
-
-
-def clean_coordinates(lat_v: Column, lng_v: Column) -> tuple[Column, Column]:
+    t = f"schema_of_variant({v})"
+    txt = vtext_sql(v)
+    num = f"try_variant_get({v}, '$', 'double')"
+    absent = (f"({v} IS NULL OR {t} = 'VOID' OR ({is_string_sql(v)} AND ({txt} = '' OR {txt} = '0')) "
+              f"OR ({is_number_sql(v)} AND {num} = 0) OR ({t} = 'BOOLEAN' AND {txt} = 'false'))")
+    value = (f"(CASE WHEN {is_number_sql(v)} THEN {num} "
+             f"WHEN {is_string_sql(v)} THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
+    return (f"(CASE WHEN {absent} THEN CAST(NULL AS DOUBLE) ELSE {value} END)",
+            f"(NOT {absent} AND {value} IS NULL)")
+
+
+def clean_coordinates_sql(lat_v: str, lng_v: str) -> tuple[str, str]:
     """Per-axis cleaning; if either axis is bad, both become NULL."""
-    lat, lat_bad = clean_axis(lat_v)
-    lng, lng_bad = clean_axis(lng_v)
-    bad = F.coalesce(lat_bad, F.lit(False)) | F.coalesce(lng_bad, F.lit(False))
-    return F.when(~bad, lat), F.when(~bad, lng)
+    lat, lat_bad = clean_axis_sql(lat_v)
+    lng, lng_bad = clean_axis_sql(lng_v)
+    bad = f"(coalesce({lat_bad}, false) OR coalesce({lng_bad}, false))"
+    return f"(CASE WHEN NOT {bad} THEN {lat} END)", f"(CASE WHEN NOT {bad} THEN {lng} END)"
 
 
-def has_geometry(lat: Column, lng: Column) -> Column:
+def has_geometry_sql(lat: str, lng: str) -> str:
     """Both coordinates known, finite and in range."""
-    finite = ~F.isnan(lat) & ~F.isnan(lng) & (F.abs(lat) != float("inf")) & (F.abs(lng) != float("inf"))
-    ok = lat.isNotNull() & lng.isNotNull() & finite & lat.between(-90, 90) & lng.between(-180, 180)
-    return F.coalesce(ok, F.lit(False))
+    return (f"coalesce({lat} IS NOT NULL AND {lng} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lng}) "
+            f"AND {lat} BETWEEN -90 AND 90 AND {lng} BETWEEN -180 AND 180, false)")
+
+
+def state_from_text(col: str) -> Column:
+    return sql(state_from_text_sql(col))
+
+
+def resolve_state(text: str, hint: str | None = None) -> Column:
+    return sql(resolve_state_sql(text, hint))
+
+
+def remote_by_phrases(title: str, place: str, source: str) -> Column:
+    return sql(remote_by_phrases_sql(title, place, source))
+
+
+def has_geometry(lat: str, lng: str) -> Column:
+    return sql(has_geometry_sql(lat, lng))

@@ -2,7 +2,8 @@
 
 All but one are built-in expressions. Decoding HTML character references needs
 the full HTML5 entity table, which Spark lacks; it runs as an Arrow-batched
-pandas UDF around the standard library's decoder, only on board descriptions.
+pandas UDF around the standard library's decoder, only on board descriptions
+that contain an '&'.
 """
 
 from __future__ import annotations
@@ -16,68 +17,74 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from . import rules
-from .columns import _WS, collapse_ws, is_number, is_string, py_strip, vtext
+from .columns import _WS, collapse_ws, is_number_sql, is_string_sql, py_strip, py_strip_sql, q, sql, vtext_sql
 
 # 'YYYY-MM-DD', optionally followed by 'T' or a space, HH:MM, optional :SS with up to six
 # fraction digits, and an optional 'Z' or UTC offset, which is dropped.
-_DATE_TIME = (
+DATE_TIME_RE = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}(?::\d{2})?)?)?$"
 )
+DECIMAL_RE = rf"(?U)^{_WS}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_WS}*$"
 
 
-def parse_posted_at(value: Column) -> Column:
+def parse_posted_at_sql(value: str) -> str:
     """Feed date text -> zoneless timestamp, the UTC offset dropped rather than
     applied. NULL for '' and for text that is not a valid date or date-time."""
-    day = F.regexp_extract(value, _DATE_TIME, 1)
-    hm = F.regexp_extract(value, _DATE_TIME, 2)
-    sec = F.regexp_extract(value, _DATE_TIME, 3)
-    wall = F.concat(day, F.lit(" "), F.when(hm == "", F.lit("00:00")).otherwise(hm),
-                    F.when(sec == "", F.lit(":00")).otherwise(sec))
-    return F.when(value.rlike(_DATE_TIME), wall.try_cast("timestamp_ntz"))
+    p = q(DATE_TIME_RE)
+    day, hm, sec = (f"regexp_extract({value}, {p}, {i})" for i in (1, 2, 3))
+    wall = (f"concat({day}, ' ', CASE WHEN {hm} = '' THEN '00:00' ELSE {hm} END, "
+            f"CASE WHEN {sec} = '' THEN ':00' ELSE {sec} END)")
+    return f"(CASE WHEN {value} RLIKE {p} THEN try_cast({wall} AS TIMESTAMP_NTZ) END)"
 
 
-def posted_at_valid(value: Column) -> Column:
+def posted_at_valid_sql(value: str) -> str:
     """NULL is a valid (absent) date; anything else must parse."""
-    return value.isNull() | parse_posted_at(value).isNotNull()
+    return f"({value} IS NULL OR {parse_posted_at_sql(value)} IS NOT NULL)"
 
 
-def _bound(v: Column) -> tuple[Column, Column]:
-    """(parsed value, is_bad) of a JSON pay bound: NULL, missing or '' is absent;
-    a number or decimal text parses; anything else is bad."""
-    txt = vtext(v)
-    absent = v.isNull() | F.coalesce(vtype_is_void(v), F.lit(False)) | (is_string(v) & (txt == ""))
-    num = F.when(is_number(v), F.try_variant_get(v, "$", "double")).when(
-        is_string(v), F.when(txt.rlike(rf"(?U)^{_WS}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_WS}*$"),
-                             py_strip(txt).try_cast("double")))
-    return F.when(absent, F.lit(None)).otherwise(num), ~absent & num.isNull()
+def parse_posted_at(col: str) -> Column:
+    return sql(parse_posted_at_sql(col))
 
 
-def vtype_is_void(v: Column) -> Column:
-    return F.schema_of_variant(v) == "VOID"
+def posted_at_valid(col: str) -> Column:
+    return sql(posted_at_valid_sql(col))
 
 
-def federal_salary(min_v: Column, max_v: Column, interval_v: Column, has_range: Column) -> tuple[Column, Column]:
+def bound_sql(v: str) -> tuple[str, str]:
+    """(value, is_bad) of a JSON pay bound: NULL, missing or '' is absent; a number
+    or decimal text parses; anything else is bad."""
+    txt = vtext_sql(v)
+    absent = f"({v} IS NULL OR schema_of_variant({v}) = 'VOID' OR ({is_string_sql(v)} AND {txt} = ''))"
+    num = (f"(CASE WHEN {is_number_sql(v)} THEN try_variant_get({v}, '$', 'double') "
+           f"WHEN {is_string_sql(v)} AND {txt} RLIKE {q(DECIMAL_RE)} THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
+    return f"(CASE WHEN {absent} THEN CAST(NULL AS DOUBLE) ELSE {num} END)", f"(NOT {absent} AND {num} IS NULL)"
+
+
+def federal_salary_sql(min_v: str, max_v: str, interval_v: str, has_range: str) -> tuple[str, str]:
     """Federal pay range -> annual (min, max). Hourly ('PH') pay is multiplied by
     2080; one bad bound nulls both; no range gives NULLs."""
-    lo, lo_bad = _bound(min_v)
-    hi, hi_bad = _bound(max_v)
-    mult = F.when(py_strip(F.coalesce(vtext(interval_v), F.lit(""))) == "PH", F.lit(rules.HOURS_PER_YEAR)).otherwise(1.0)
-    ok = has_range & ~lo_bad & ~hi_bad
-    return F.when(ok, lo * mult), F.when(ok, hi * mult)
+    lo, lo_bad = bound_sql(min_v)
+    hi, hi_bad = bound_sql(max_v)
+    interval = py_strip_sql(f"coalesce({vtext_sql(interval_v)}, '')")
+    mult = f"(CASE WHEN {interval} = 'PH' THEN {rules.HOURS_PER_YEAR} ELSE 1.0 END)"
+    ok = f"({has_range} AND NOT {lo_bad} AND NOT {hi_bad})"
+    return f"(CASE WHEN {ok} THEN {lo} * {mult} END)", f"(CASE WHEN {ok} THEN {hi} * {mult} END)"
 
 
-def aggregator_salary(min_v: Column, max_v: Column) -> tuple[Column, Column]:
+def aggregator_salary_sql(min_v: str, max_v: str) -> tuple[str, str]:
     """Aggregator pay bounds -> (min, max), each parsed on its own; no multiplier."""
-    lo, _ = _bound(min_v)
-    hi, _ = _bound(max_v)
-    return lo, hi
+    return bound_sql(min_v)[0], bound_sql(max_v)[0]
 
 
-def cut_description(text: Column) -> Column:
+def cut_description_sql(text: str) -> str:
     """Text over the limit (in characters) becomes its first part plus an ellipsis."""
     n = rules.DESCRIPTION_LIMIT
-    return F.when(F.length(text) > n, F.concat(F.substring(text, 1, n), F.lit(rules.ELLIPSIS))).otherwise(text)
+    return f"(CASE WHEN length({text}) > {n} THEN concat(substring({text}, 1, {n}), {q(rules.ELLIPSIS)}) ELSE {text} END)"
+
+
+def cut_description(col: str) -> Column:
+    return sql(cut_description_sql(col))
 
 
 @pandas_udf(StringType())
@@ -95,7 +102,9 @@ def strip_markup(text: Column) -> Column:
 
 def clean_description(text: Column, markup: bool) -> Column:
     t = F.coalesce(text, F.lit(""))
-    return cut_description(strip_markup(t) if markup else t)
+    t = strip_markup(t) if markup else t
+    n = rules.DESCRIPTION_LIMIT
+    return F.when(F.length(t) > n, F.concat(F.substring(t, 1, n), F.lit(rules.ELLIPSIS))).otherwise(t)
 
 
 def strip_legal_suffix(name: Column) -> Column:

@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import classify, location, rules, text
-from ..functions.columns import first_truthy, is_array, is_object, py_strip, truthy, vfield, vtext
+from ..functions.columns import (
+    STRIP_RE, first_truthy_sql, is_array_sql, is_object_sql, py_strip_sql, q, sql, text_or_empty_sql, truthy_sql, vfield_sql,
+    vtext_sql,
+)
 from ..sources import feeds
 from . import sequence
 
@@ -28,17 +31,13 @@ POSTING_COLUMNS = [
     "is_remote", "salary_min", "salary_max", "salary_currency", "description", "url", "posted_at", "raw_payload",
 ]
 
+ITEM = "item_v"
 
-def _text_or_empty(*values: Column) -> Column:
-    return F.coalesce(vtext(first_truthy(*values)), F.lit(""))
 
-
-def _reject_reason(item: Column, external_id: Column, date_text: Column) -> Column:
-    return (
-        F.when(~is_object(item), F.lit("bad_record"))
-        .when(external_id.isNull(), F.lit("missing_id"))
-        .when(~text.posted_at_valid(date_text), F.lit("bad_date"))
-    )
+def _reject_reason_sql(external_id: str, date_text: str) -> str:
+    return (f"(CASE WHEN NOT {is_object_sql(ITEM)} THEN 'bad_record' "
+            f"WHEN {external_id} IS NULL THEN 'missing_id' "
+            f"WHEN NOT {text.posted_at_valid_sql(date_text)} THEN 'bad_date' END)")
 
 
 def _with_page_rank(df: DataFrame) -> DataFrame:
@@ -52,156 +51,173 @@ def _with_page_rank(df: DataFrame) -> DataFrame:
 
 def _finish(df: DataFrame) -> DataFrame:
     """Columns shared by every feed, computed from the per-feed fields."""
-    return (
-        df.withColumn("posted_at", text.parse_posted_at(F.col("date_text")))
-        .withColumn("salary_currency", F.lit("USD"))
-        .withColumn("job_id", F.concat(F.col("source"), F.lit(":"), F.col("external_id")))
+    return df.select(
+        "*", sql(text.parse_posted_at_sql("date_text")).alias("posted_at"), F.lit("USD").alias("salary_currency"),
+        sql("concat(source, ':', external_id)").alias("job_id"),
     )
 
 
+def _select(df: DataFrame, exprs: dict[str, str], keep: bool = True) -> DataFrame:
+    cols = [sql(e).alias(name) for name, e in exprs.items()]
+    return df.select("*", *cols) if keep else df.select(*cols)
+
+
 _FALSY_JSON = ["null", "false", "0", "0.0", '""', "[]", "{}"]
 
 
+def _leaves(df: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """Extract each JSON leaf once into its own column. Rules then read the
+    column; Spark does not share work between CASE branches, so reading the
+    path inside each branch would extract it again."""
+    return _select(df, {name: vfield_sql(ITEM, path) for name, path in paths.items()})
+
+
 def federal_fields(items: DataFrame) -> DataFrame:
     """Federal items (`item_v`) -> posting fields, using only the first location,
-    pay range and job category. Leaves are read by full paths from the item root,
-    which avoids copying the descriptor for every field."""
+    pay range and job category."""
     items = items.withColumnRenamed("company", "company_queried")
-    item = F.col("item_v")
     d = "$.MatchedObjectDescriptor"
     loc = d + ".PositionLocation[0]"
     details = d + ".UserArea.Details"
     rem = d + ".PositionRemuneration[0]"
-
-    def at(path: str) -> Column:
-        return vfield(item, path)
-
-    desc_json = F.to_json(at(d))
-    out = items.select(
-        *[c for c in items.columns if c != "item_v"], item.alias("item_v"),
-        vtext(first_truthy(at("$.MatchedObjectId"), at(d + ".PositionID"))).alias("external_id"),
-        _text_or_empty(at(d + ".PositionTitle")).alias("title"),
-        _text_or_empty(at(d + ".OrganizationName"), at(d + ".DepartmentName")).alias("company"),
-        _text_or_empty(at(loc + ".LocationName"), at(d + ".PositionLocationDisplay")).alias("location_name"),
-        at(loc + ".Latitude").alias("_lat_v"), at(loc + ".Longitude").alias("_lng_v"),
-        vtext(item, loc + ".CountrySubDivisionCode").alias("state_hint"),
-        F.when(truthy(at(d + ".JobCategory[0].Code")), vtext(item, d + ".JobCategory[0].Code")).alias("series_code"),
-        truthy(at(details + ".RemoteIndicator")).alias("is_remote"),
-        at(rem + ".MinimumRange").alias("_min_v"), at(rem + ".MaximumRange").alias("_max_v"),
-        at(rem + ".RateIntervalCode").alias("_interval_v"),
-        (truthy(at(d + ".PositionRemuneration")) & is_object(at(rem))).alias("_has_rem"),
-        _text_or_empty(at(details + ".JobSummary")).alias("_description"),
-        _text_or_empty(at(d + ".PositionURI")).alias("url"),
-        vtext(item, d + ".PublicationStartDate").alias("date_text"),
-        F.when(desc_json.isNull() | desc_json.isin(*_FALSY_JSON), F.lit("{}")).otherwise(desc_json).alias("raw_payload"),
-    )
-    lat, lng = location.clean_coordinates(F.col("_lat_v"), F.col("_lng_v"))
-    smin, smax = text.federal_salary(F.col("_min_v"), F.col("_max_v"), F.col("_interval_v"), F.col("_has_rem"))
-    out = out.select(
-        "*", lat.alias("lat"), lng.alias("lng"), smin.alias("salary_min"), smax.alias("salary_max"),
-        location.resolve_state(F.col("location_name"), F.col("state_hint")).alias("state"),
-        classify.sector_by_series(F.col("series_code")).alias("sector"),
-        classify.level_by_grade(F.col("title")).alias("level"),
-        text.clean_description(F.col("_description"), markup=False).alias("description"),
-        _reject_reason(item, F.col("external_id"), F.col("date_text")).alias("reject_reason"),
-    ).drop("_lat_v", "_lng_v", "_min_v", "_max_v", "_interval_v", "_has_rem", "_description")
-    return _finish(_with_page_rank(out))
+    out = _leaves(items, {
+        "_v_mid": "$.MatchedObjectId", "_v_pid": d + ".PositionID", "_v_title": d + ".PositionTitle",
+        "_v_org": d + ".OrganizationName", "_v_dept": d + ".DepartmentName", "_v_loc": loc + ".LocationName",
+        "_v_disp": d + ".PositionLocationDisplay", "_lat_v": loc + ".Latitude", "_lng_v": loc + ".Longitude",
+        "_v_code": d + ".JobCategory[0].Code", "_v_remote": details + ".RemoteIndicator",
+        "_min_v": rem + ".MinimumRange", "_max_v": rem + ".MaximumRange", "_interval_v": rem + ".RateIntervalCode",
+        "_v_rems": d + ".PositionRemuneration", "_v_rem": rem, "_v_summary": details + ".JobSummary",
+        "_v_uri": d + ".PositionURI", "_v_desc": d,
+    })
+    desc_json = "to_json(_v_desc)"
+    out = _select(out, {
+        "external_id": vtext_sql(first_truthy_sql("_v_mid", "_v_pid")),
+        "title": text_or_empty_sql("_v_title"),
+        "company": text_or_empty_sql("_v_org", "_v_dept"),
+        "location_name": text_or_empty_sql("_v_loc", "_v_disp"),
+        "state_hint": vtext_sql(ITEM, loc + ".CountrySubDivisionCode"),
+        "series_code": f"CASE WHEN {truthy_sql('_v_code')} THEN {vtext_sql('_v_code')} END",
+        "is_remote": truthy_sql("_v_remote"),
+        "_has_rem": f"({truthy_sql('_v_rems')} AND {is_object_sql('_v_rem')})",
+        "_description": text_or_empty_sql("_v_summary"),
+        "url": text_or_empty_sql("_v_uri"),
+        "date_text": vtext_sql(ITEM, d + ".PublicationStartDate"),
+        "raw_payload": f"CASE WHEN {desc_json} IS NULL OR {desc_json} IN ({', '.join(q(x) for x in _FALSY_JSON)}) "
+                       f"THEN '{{}}' ELSE {desc_json} END",
+    })
+    lat, lng = location.clean_coordinates_sql("_lat_v", "_lng_v")
+    smin, smax = text.federal_salary_sql("_min_v", "_max_v", "_interval_v", "_has_rem")
+    out = _select(out, {
+        "lat": lat, "lng": lng, "salary_min": smin, "salary_max": smax,
+        "state": location.resolve_state_sql("location_name", "state_hint"),
+        "sector": classify.sector_by_series_sql("series_code"),
+        "level": classify.level_by_grade_sql("title"),
+        "description": text.cut_description_sql("_description"),
+        "reject_reason": _reject_reason_sql("external_id", "date_text"),
+    })
+    return _finish(_with_page_rank(out.drop(*[c for c in out.columns if c.startswith("_") and c.endswith("_v")
+                                               or c.startswith("_v_") or c in ("_has_rem", "_description")])))
 
 
 def aggregator_fields(items: DataFrame) -> DataFrame:
     """Aggregator items -> posting fields; an 'unknown' company becomes blank."""
     items = items.withColumnRenamed("company", "company_queried")
-    item = F.col("item_v")
-    co = vfield(item, "$.company")
-    loc = vfield(item, "$.location")
-    area = F.try_variant_get(loc, "$.area", "array<variant>")
-    cat = vfield(item, "$.category")
-    out = items.select(
-        *[c for c in items.columns if c != "item_v"], item.alias("item_v"),
-        vtext(first_truthy(vfield(item, "$.id"))).alias("external_id"),
-        py_strip(_text_or_empty(vfield(item, "$.title"))).alias("title"),
-        F.when(is_object(co), py_strip(_text_or_empty(vfield(co, "$.display_name")))).otherwise(F.lit("")).alias("_company"),
-        F.when(is_object(loc), py_strip(_text_or_empty(vfield(loc, "$.display_name")))).otherwise(F.lit("")).alias("location_name"),
-        vfield(item, "$.latitude").alias("_lat_v"), vfield(item, "$.longitude").alias("_lng_v"),
-        F.when(is_object(loc) & is_array(vfield(loc, "$.area")) & (F.array_size(area) >= 2),
-               vtext(vfield(loc, "$.area[1]"))).alias("state_hint"),
-        vfield(item, "$.salary_min").alias("_min_v"), vfield(item, "$.salary_max").alias("_max_v"),
-        F.when(is_object(cat) & truthy(vfield(cat, "$.tag")), vtext(cat, "$.tag")).alias("tag"),
-        _text_or_empty(vfield(item, "$.description")).alias("_description"),
-        _text_or_empty(vfield(item, "$.redirect_url")).alias("url"),
-        vtext(item, "$.created").alias("date_text"),
-        F.to_json(item).alias("raw_payload"),
-    )
-    lat, lng = location.clean_coordinates(F.col("_lat_v"), F.col("_lng_v"))
-    smin, smax = text.aggregator_salary(F.col("_min_v"), F.col("_max_v"))
-    company = F.when(F.lower(F.col("_company")) == "unknown", F.lit("")).otherwise(F.col("_company"))
-    out = out.select(
-        "*", company.alias("company"), lat.alias("lat"), lng.alias("lng"),
-        smin.alias("salary_min"), smax.alias("salary_max"),
-        location.resolve_state(F.col("location_name"), F.col("state_hint")).alias("state"),
-        location.remote_by_phrases(F.col("title"), F.col("location_name"), rules.AGGREGATOR).alias("is_remote"),
-        classify.sector_by_tag(F.col("tag")).alias("sector"),
-        classify.level_by_keywords(F.col("title")).alias("level"),
-        text.clean_description(F.col("_description"), markup=False).alias("description"),
-        _reject_reason(item, F.col("external_id"), F.col("date_text")).alias("reject_reason"),
-    ).drop("_company", "_lat_v", "_lng_v", "_min_v", "_max_v", "_description")
-    return _finish(_with_page_rank(out))
-
-
-def _office_names(item: Column) -> Column:
-    offices = F.try_variant_get(item, "$.offices", "array<variant>")
-    # Plain text tests inside the lambda keep the generated code small.
-    names = F.transform(offices, lambda o: F.coalesce(
-        F.nullif(vtext(o, "$.name"), F.lit("")), F.nullif(vtext(o, "$.location"), F.lit(""))))
-    picked = F.slice(F.filter(names, lambda n: n.isNotNull()), 1, 3)
-    return F.coalesce(F.array_join(F.transform(picked, py_strip), ", "), F.lit(""))
+    out = _leaves(items, {
+        "_v_id": "$.id", "_v_title": "$.title", "_v_co": "$.company", "_v_coname": "$.company.display_name",
+        "_v_loc": "$.location", "_v_locname": "$.location.display_name", "_lat_v": "$.latitude",
+        "_lng_v": "$.longitude", "_min_v": "$.salary_min", "_max_v": "$.salary_max", "_v_cat": "$.category",
+        "_v_tag": "$.category.tag", "_v_desc": "$.description", "_v_url": "$.redirect_url",
+    })
+    area = f"try_variant_get({ITEM}, '$.location.area', 'array<variant>')"
+    out = _select(out, {
+        "external_id": vtext_sql(first_truthy_sql("_v_id")),
+        "title": py_strip_sql(text_or_empty_sql("_v_title")),
+        "_company": f"CASE WHEN {is_object_sql('_v_co')} THEN {py_strip_sql(text_or_empty_sql('_v_coname'))} ELSE '' END",
+        "location_name": f"CASE WHEN {is_object_sql('_v_loc')} THEN {py_strip_sql(text_or_empty_sql('_v_locname'))} "
+                         f"ELSE '' END",
+        "state_hint": f"CASE WHEN {is_object_sql('_v_loc')} AND size({area}) >= 2 "
+                      f"THEN {vtext_sql(ITEM, '$.location.area[1]')} END",
+        "tag": f"CASE WHEN {is_object_sql('_v_cat')} AND {truthy_sql('_v_tag')} THEN {vtext_sql('_v_tag')} END",
+        "_description": text_or_empty_sql("_v_desc"),
+        "url": text_or_empty_sql("_v_url"),
+        "date_text": vtext_sql(ITEM, "$.created"),
+        "raw_payload": f"to_json({ITEM})",
+    })
+    lat, lng = location.clean_coordinates_sql("_lat_v", "_lng_v")
+    smin, smax = text.aggregator_salary_sql("_min_v", "_max_v")
+    out = _select(out, {
+        "company": "CASE WHEN lower(_company) = 'unknown' THEN '' ELSE _company END",
+        "lat": lat, "lng": lng, "salary_min": smin, "salary_max": smax,
+        "state": location.resolve_state_sql("location_name", "state_hint"),
+        "is_remote": location.remote_by_phrases_sql("title", "location_name", rules.AGGREGATOR),
+        "sector": classify.sector_by_tag_sql("tag"),
+        "level": classify.level_by_keywords_sql("title"),
+        "description": text.cut_description_sql("_description"),
+        "reject_reason": _reject_reason_sql("external_id", "date_text"),
+    })
+    return _finish(_with_page_rank(out.drop(*[c for c in out.columns if c.startswith("_v_") or c.endswith("_v")
+                                               or c in ("_company", "_description")])))
+
+
+def _office_names_sql() -> str:
+    offices = f"try_variant_get({ITEM}, '$.offices', 'array<variant>')"
+    name = ("coalesce(nullif(try_variant_get(o, '$.name', 'string'), ''), "
+            "nullif(try_variant_get(o, '$.location', 'string'), ''))")
+    picked = f"slice(filter(transform({offices}, o -> {name}), n -> n IS NOT NULL), 1, 3)"
+    return f"coalesce(array_join(transform({picked}, n -> {py_strip_sql('n')}), ', '), '')"
 
 
 def place_key(location_name: Column) -> Column:
     """Gazetteer key of a place name: stripped and lowered."""
-    return F.lower(py_strip(location_name))
+    return F.lower(F.regexp_replace(location_name, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
+
+
+def place_key_sql(location_name: str) -> str:
+    return f"lower({py_strip_sql(location_name)})"
 
 
 def board_fields(items: DataFrame, gazetteer: DataFrame | None = None) -> DataFrame:
     """Board postings -> posting fields. The location falls back to the first three
     offices; coordinates come from the gazetteer; there is no salary."""
-    item = F.col("item_v")
-    loc = vfield(item, "$.location")
-    depts = vfield(item, "$.departments")
-    out = items.select(
-        *[c for c in items.columns if c != "item_v"], item.alias("item_v"),
-        vtext(first_truthy(vfield(item, "$.id"), vfield(item, "$.internal_job_id"))).alias("external_id"),
-        py_strip(_text_or_empty(vfield(item, "$.title"))).alias("title"),
-        py_strip(F.coalesce(vtext(first_truthy(vfield(item, "$.company_name"))),
-                            F.when(F.col("company") != "", F.col("company")), F.lit(""))).alias("_company"),
-        F.when(is_object(loc), py_strip(_text_or_empty(vfield(loc, "$.name")))).otherwise(F.lit("")).alias("_loc"),
-        F.when(truthy(depts) & is_array(depts), F.coalesce(
-            F.when(truthy(vfield(depts, "$[0].name")), vtext(depts, "$[0].name")), F.lit(""))).alias("department"),
-        _text_or_empty(vfield(item, "$.content")).alias("_content"),
-        _text_or_empty(vfield(item, "$.absolute_url")).alias("url"),
-        vtext(first_truthy(vfield(item, "$.updated_at"), vfield(item, "$.first_published"))).alias("date_text"),
-        F.to_json(item).alias("raw_payload"),
-    )
-    location_name = F.when(F.col("_loc") != "", F.col("_loc")).otherwise(_office_names(item))
-    out = out.withColumn("location_name", location_name)
-    out = out.select(
-        "*",
-        location.remote_by_phrases(F.col("title"), F.col("location_name"), rules.BOARD).alias("is_remote"),
-        location.state_from_text(F.col("location_name")).alias("state"),
-        F.when(F.col("department").isNull(), F.lit(rules.DEPARTMENT_DEFAULT)).otherwise(
-            classify.sector_by_department(F.col("department"))).alias("sector"),
-        classify.level_by_keywords(F.col("title")).alias("level"),
-        text.clean_description(F.col("_content"), markup=True).alias("description"),
-        F.lit(None).cast("double").alias("salary_min"), F.lit(None).cast("double").alias("salary_max"),
-        _reject_reason(item, F.col("external_id"), F.col("date_text")).alias("reject_reason"),
-        F.lit(None).cast("string").alias("state_hint"),
-    )
+
+    out = _leaves(items, {
+        "_v_id": "$.id", "_v_iid": "$.internal_job_id", "_v_title": "$.title", "_v_coname": "$.company_name",
+        "_v_loc": "$.location", "_v_locname": "$.location.name", "_v_depts": "$.departments",
+        "_v_dname": "$.departments[0].name", "_v_content": "$.content", "_v_url": "$.absolute_url",
+        "_v_upd": "$.updated_at", "_v_pub": "$.first_published",
+    })
+    out = _select(out, {
+        "external_id": vtext_sql(first_truthy_sql("_v_id", "_v_iid")),
+        "title": py_strip_sql(text_or_empty_sql("_v_title")),
+        "_company": py_strip_sql("coalesce(" + vtext_sql(first_truthy_sql("_v_coname")) +
+                                 ", CASE WHEN company != '' THEN company END, '')"),
+        "_loc": f"CASE WHEN {is_object_sql('_v_loc')} THEN {py_strip_sql(text_or_empty_sql('_v_locname'))} ELSE '' END",
+        "department": f"CASE WHEN {truthy_sql('_v_depts')} AND {is_array_sql('_v_depts')} THEN coalesce(CASE WHEN "
+                      f"{truthy_sql('_v_dname')} THEN {vtext_sql('_v_dname')} END, '') END",
+        "_content": text_or_empty_sql("_v_content"),
+        "url": text_or_empty_sql("_v_url"),
+        "date_text": vtext_sql(first_truthy_sql("_v_upd", "_v_pub")),
+        "raw_payload": f"to_json({ITEM})",
+    })
+    out = out.drop(*[c for c in out.columns if c.startswith("_v_")])
+    out = _select(out, {"location_name": f"CASE WHEN _loc != '' THEN _loc ELSE {_office_names_sql()} END"})
+    out = _select(out, {
+        "is_remote": location.remote_by_phrases_sql("title", "location_name", rules.BOARD),
+        "state": location.state_from_text_sql("location_name"),
+        "sector": f"CASE WHEN department IS NULL THEN {q(rules.DEPARTMENT_DEFAULT)} "
+                  f"ELSE {classify.sector_by_department_sql('department')} END",
+        "level": classify.level_by_keywords_sql("title"),
+        "salary_min": "CAST(NULL AS DOUBLE)", "salary_max": "CAST(NULL AS DOUBLE)",
+        "reject_reason": _reject_reason_sql("external_id", "date_text"),
+        "state_hint": "CAST(NULL AS STRING)",
+    })
+    out = out.withColumn("description", text.clean_description(F.col("_content"), markup=True))
     out = _with_page_rank(out)
-    needs = (F.col("location_name") != "") & ~F.col("is_remote")
-    out = out.withColumn("place_key", F.when(needs, place_key(F.col("location_name"))))
+    out = _select(out, {"place_key": f"CASE WHEN location_name != '' AND NOT is_remote "
+                                     f"THEN {place_key_sql('location_name')} END"})
     out = out.withColumnRenamed("company", "company_queried").withColumnRenamed("_company", "company")
     if gazetteer is None:
-        out = out.withColumn("lat", F.lit(None).cast("double")).withColumn("lng", F.lit(None).cast("double"))
+        out = _select(out, {"lat": "CAST(NULL AS DOUBLE)", "lng": "CAST(NULL AS DOUBLE)"})
     else:
         g = gazetteer.select(F.col("place_key"), F.col("lat").alias("_g_lat"), F.col("lng").alias("_g_lng"))
         out = out.join(g, "place_key", "left").withColumnRenamed("_g_lat", "lat").withColumnRenamed("_g_lng", "lng")

@@ -107,33 +107,33 @@ def normalize_feed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sector_by_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = feeds.federal_items(_responses(spark, tables_dir))
-    codes = items.select(vtext(F.col("item_v"), "$.MatchedObjectDescriptor.JobCategory[0].Code").alias("code")).distinct()
-    return codes.select("code", classify.sector_by_series(F.col("code")).alias("sector"))
+    codes = items.select(vtext("item_v", "$.MatchedObjectDescriptor.JobCategory[0].Code").alias("code")).distinct()
+    return codes.select("code", classify.sector_by_series("code").alias("sector"))
 
 
 def sector_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = feeds.aggregator_items(_responses(spark, tables_dir))
-    tags = items.select(vtext(F.col("item_v"), "$.category.tag").alias("tag")).distinct()
-    return tags.select("tag", classify.sector_by_tag(F.col("tag")).alias("sector"))
+    tags = items.select(vtext("item_v", "$.category.tag").alias("tag")).distinct()
+    return tags.select("tag", classify.sector_by_tag("tag").alias("sector"))
 
 
 def sector_by_department_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = feeds.board_items(_responses(spark, tables_dir))
-    depts = items.select(vtext(F.col("item_v"), "$.departments[0].name").alias("department")).distinct()
-    return depts.select("department", classify.sector_by_department(F.col("department")).alias("sector"))
+    depts = items.select(vtext("item_v", "$.departments[0].name").alias("department")).distinct()
+    return depts.select("department", classify.sector_by_department("department").alias("sector"))
 
 
 def level_by_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = feeds.federal_items(_responses(spark, tables_dir))
-    titles = items.select(vtext(F.col("item_v"), "$.MatchedObjectDescriptor.PositionTitle").alias("title")).distinct()
-    return titles.select("title", classify.level_by_grade(F.col("title")).alias("level"))
+    titles = items.select(vtext("item_v", "$.MatchedObjectDescriptor.PositionTitle").alias("title")).distinct()
+    return titles.select("title", classify.level_by_grade("title").alias("level"))
 
 
 def level_by_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = _responses(spark, tables_dir)
     items = feeds.aggregator_items(responses).unionByName(feeds.board_items(responses))
-    titles = items.select(py_strip(vtext(F.col("item_v"), "$.title")).alias("title")).distinct()
-    return titles.select("title", classify.level_by_keywords(F.col("title")).alias("level"))
+    titles = items.select(py_strip(vtext("item_v", "$.title")).alias("title")).distinct()
+    return titles.select("title", classify.level_by_keywords("title").alias("level"))
 
 
 def resolve_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def resolve_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = normalize.accepted(normalize.aggregator_fields(feeds.aggregator_items(responses)))
     pairs = fed.select("location_name", F.col("state_hint").alias("hint")).unionByName(
         agg.select("location_name", F.col("state_hint").alias("hint"))).distinct()
-    return pairs.select("location_name", "hint", location.resolve_state(F.col("location_name"), F.col("hint")).alias("state"))
+    return pairs.select("location_name", "hint", location.resolve_state("location_name", "hint").alias("state"))
 
 
 def _item_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,13 +164,13 @@ def clean_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_coordinates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _item_fields(spark, tables_dir).filter(F.col("source").isin(rules.FEDERAL, rules.AGGREGATOR))
-    return f.select(*ITEM_KEY, "lat", "lng", location.has_geometry(F.col("lat"), F.col("lng")).alias("has_geometry"))
+    return f.select(*ITEM_KEY, "lat", "lng", location.has_geometry("lat", "lng").alias("has_geometry"))
 
 
 def parse_posted_at_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     values = _item_fields(spark, tables_dir).select(F.col("date_text").alias("value")).distinct()
-    return values.select("value", text.parse_posted_at(F.col("value")).alias("posted_at"),
-                         text.posted_at_valid(F.col("value")).alias("valid"))
+    return values.select("value", text.parse_posted_at("value").alias("posted_at"),
+                         text.posted_at_valid("value").alias("valid"))
 
 
 # --- geocoder ------------------------------------------------------------------------------

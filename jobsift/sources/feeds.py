@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.columns import is_object, truthy, vfield
+from ..functions.columns import is_object_sql, sql, truthy_sql, vfield_sql
 
 ITEM_COLUMNS = ["source", "pull_id", "scope", "scope_rank", "page", "pos", "fetched_at", "company", "item_v"]
 
@@ -31,7 +31,8 @@ def landed(feed_responses: DataFrame) -> DataFrame:
 def _paged(pages: DataFrame, group: list[str], items: Column, count: Column, page_size: int, cap: Column) -> DataFrame:
     """Keep the pages a pull actually read: pages 1..cap in order, stopping at the
     first missing, failed or empty page; a short page is kept and ends the pull."""
-    p = pages.withColumn("_items", items).withColumn("_n", F.coalesce(count, F.lit(0)))
+    p = pages.withColumn("_items", items)
+    p = p.withColumn("_n", F.coalesce(count, F.lit(0)))
     p = p.filter((F.col("page") >= 1) & (F.col("page") <= cap))
     w = Window.partitionBy("source", *group).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     full_before = F.coalesce(F.sum(F.when(F.col("_n") >= page_size, 1).otherwise(0)).over(w), F.lit(0))
@@ -49,16 +50,15 @@ def _explode_items(pages: DataFrame) -> DataFrame:
 def federal_items(feed_responses: DataFrame) -> DataFrame:
     """Items of the federal pages each pull read (internal form, item as VARIANT)."""
     pages = landed(feed_responses).filter(F.col("source") == rules.FEDERAL)
-    v = F.try_parse_json("body")
-    items = F.try_variant_get(v, "$.SearchResult.SearchResultItems", "array<variant>")
-    kept = _paged(pages, ["pull_id"], items, F.array_size(items), rules.FEDERAL_PAGE_SIZE,
+    items = sql("try_variant_get(try_parse_json(body), '$.SearchResult.SearchResultItems', 'array<variant>')")
+    kept = _paged(pages, ["pull_id"], items, sql("array_size(_items)"), rules.FEDERAL_PAGE_SIZE,
                   F.lit(rules.FEDERAL_MAX_PAGES))
     return _explode_items(kept)
 
 
-def has_item_id(item: Column) -> Column:
+def has_item_id_sql(item: str) -> str:
     """An aggregator element counts as a posting when it is an object with an id."""
-    return is_object(item) & truthy(vfield(item, "$.id"))
+    return f"({is_object_sql(item)} AND {truthy_sql(vfield_sql(item, '$.id'))})"
 
 
 def aggregator_items(feed_responses: DataFrame, stop_on: str = "normalized") -> DataFrame:
@@ -68,8 +68,8 @@ def aggregator_items(feed_responses: DataFrame, stop_on: str = "normalized") ->
     if stop_on not in ("normalized", "raw"):
         raise ValueError("stop_on must be 'normalized' or 'raw'")
     pages = landed(feed_responses).filter(F.col("source") == rules.AGGREGATOR)
-    items = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")
-    count = F.array_size(items) if stop_on == "raw" else F.array_size(F.filter(items, has_item_id))
+    items = sql("try_variant_get(try_parse_json(body), '$.results', 'array<variant>')")
+    count = sql("array_size(_items)" if stop_on == "raw" else f"array_size(filter(_items, x -> {has_item_id_sql('x')}))")
     cap = F.when(F.col("scope").isNull(), F.lit(rules.AGGREGATOR_MAX_PAGES_NATIONWIDE)).otherwise(
         F.lit(rules.AGGREGATOR_MAX_PAGES_PLACE))
     kept = _paged(pages, ["pull_id", "scope"], items, count, rules.AGGREGATOR_PAGE_SIZE, cap)
@@ -80,9 +80,8 @@ def board_responses(feed_responses: DataFrame) -> DataFrame:
     """Per (pull_id, company), the first slug attempt (by scope_rank) whose body is
     a JSON object with a 'jobs' key, whatever its value; others are passed over."""
     pages = landed(feed_responses).filter(F.col("source") == rules.BOARD)
-    v = F.try_parse_json("body")
-    usable = is_object(v) & vfield(v, "$.jobs").isNotNull()
-    pages = pages.withColumn("_v", v).filter(usable)
+    pages = pages.withColumn("_v", F.try_parse_json("body"))
+    pages = pages.filter(sql(f"{is_object_sql('_v')} AND {vfield_sql('_v', '$.jobs')} IS NOT NULL"))
     # Slug positions are distinct within a request, so the smallest one is the first try.
     first = F.min_by(F.struct("scope_rank", "scope", "page", "fetched_at", "_v"), F.col("scope_rank")).alias("_first")
     chosen = pages.groupBy("source", "pull_id", "company").agg(first)
@@ -96,7 +95,7 @@ def board_responses(feed_responses: DataFrame) -> DataFrame:
 def board_items(feed_responses: DataFrame) -> DataFrame:
     """Postings of each watched company's chosen board response; no paging."""
     chosen = board_responses(feed_responses)
-    chosen = chosen.withColumn("_items", F.try_variant_get("_v", "$.jobs", "array<variant>"))
+    chosen = chosen.withColumn("_items", sql("try_variant_get(_v, '$.jobs', 'array<variant>')"))
     return _explode_items(chosen.withColumn("page", F.coalesce(F.col("page"), F.lit(1))))
 
 

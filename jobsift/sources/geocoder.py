@@ -10,49 +10,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_object, py_strip, vfield, vtext
+from ..functions.columns import is_object_sql, py_strip, sql, vtext_sql
 
 GEO_LAT = "$.geometry.location.lat"
 GEO_LNG = "$.geometry.location.lng"
 
 
-def _coord(v, path):
-    return F.try_variant_get(v, path, "double")
-
-
 def geocode_candidates(responses: DataFrame, max_results: int = 5) -> DataFrame:
     """Ranked candidates per lookup, or one error row per failed lookup.
 
     The first `max_results` results are taken and only then those without
     coordinates are dropped; ZERO_RESULTS gives no row.
     """
-    v = F.try_parse_json("body")
-    q = py_strip(F.col("query"))
-    df = responses.select("query", "fetched_at", q.alias("_q"), v.alias("_v"))
-    status = vtext(F.col("_v"), "$.status")
-    error = (
-        F.when(F.coalesce(F.length("_q"), F.lit(0)) < 2, F.lit("query_too_short"))
-        .when(F.col("_v").isNull() | ~is_object(F.col("_v")), F.lit("lookup_failed"))
-        .when(F.coalesce(status, F.lit("")).isin("OK", "ZERO_RESULTS"), F.lit(None))
-        .otherwise(F.lit("lookup_failed"))
-    )
-    df = df.withColumn("error", error).withColumn("_status", status)
+    df = responses.select("query", "fetched_at", py_strip(F.col("query")).alias("_q"),
+                          F.try_parse_json("body").alias("_v"))
+    status = vtext_sql("_v", "$.status")
+    df = df.withColumn("_status", sql(status))
+    df = df.withColumn("error", sql(
+        "CASE WHEN coalesce(length(_q), 0) < 2 THEN 'query_too_short' "
+        f"WHEN _v IS NULL OR NOT {is_object_sql('_v')} THEN 'lookup_failed' "
+        "WHEN coalesce(_status, '') IN ('OK', 'ZERO_RESULTS') THEN NULL ELSE 'lookup_failed' END"))
     errors = df.filter(F.col("error").isNotNull()).select(
         "query", "fetched_at", F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("formatted_address"), F.lit(None).cast("string").alias("place_id"),
         F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lng"), "error",
     )
-    results = F.slice(F.coalesce(F.try_variant_get("_v", "$.results", "array<variant>"),
-                                 F.array().cast("array<variant>")), 1, max_results)
-    with_point = F.filter(results, lambda r: _coord(r, GEO_LAT).isNotNull() & _coord(r, GEO_LNG).isNotNull())
+    lat = f"try_variant_get(r, '{GEO_LAT}', 'double')"
+    lng = f"try_variant_get(r, '{GEO_LNG}', 'double')"
+    with_point = sql(
+        f"filter(slice(coalesce(try_variant_get(_v, '$.results', 'array<variant>'), array()), 1, {int(max_results)}), "
+        f"r -> {lat} IS NOT NULL AND {lng} IS NOT NULL)")
     ok = df.filter(F.col("error").isNull() & (F.col("_status") == "OK"))
-    cands = ok.select("query", "fetched_at", F.posexplode(with_point).alias("_i", "_r"))
+    cands = ok.select("query", "fetched_at", F.posexplode(with_point).alias("_i", "r"))
     cands = cands.select(
         "query", "fetched_at", (F.col("_i") + 1).cast("int").alias("rank"),
-        F.coalesce(vtext(F.col("_r"), "$.formatted_address"), F.lit("")).alias("formatted_address"),
-        F.coalesce(vtext(F.col("_r"), "$.place_id"), F.lit("")).alias("place_id"),
-        _coord(F.col("_r"), GEO_LAT).alias("lat"), _coord(F.col("_r"), GEO_LNG).alias("lng"),
-        F.lit(None).cast("string").alias("error"),
+        sql("coalesce(try_variant_get(r, '$.formatted_address', 'string'), '')").alias("formatted_address"),
+        sql("coalesce(try_variant_get(r, '$.place_id', 'string'), '')").alias("place_id"),
+        sql(lat).alias("lat"), sql(lng).alias("lng"), F.lit(None).cast("string").alias("error"),
     )
     return cands.unionByName(errors)
 
@@ -60,20 +54,17 @@ def geocode_candidates(responses: DataFrame, max_results: int = 5) -> DataFrame:
 def build_gazetteer(responses: DataFrame) -> DataFrame:
     """One row per place key (query stripped and lowered): coordinates of the first
     result of the latest response, or NULLs for a remembered miss."""
-    key = F.lower(py_strip(F.col("query")))
-    df = responses.select(key.alias("place_key"), "fetched_at", "body").filter(
+    df = responses.select(F.lower(py_strip(F.col("query"))).alias("place_key"), "fetched_at", "body").filter(
         F.col("place_key").isNotNull() & (F.col("place_key") != ""))
     # Latest response per key; ties go to a present body, then the larger body text.
     order = F.struct(F.col("fetched_at"), F.col("body").isNotNull(), F.col("body"))
     latest = df.groupBy("place_key").agg(F.max_by(F.col("body"), order).alias("body"))
-    v = F.try_parse_json("body")
-    first = vfield(v, "$.results[0]")
-    lat = _coord(first, GEO_LAT)
-    lng = _coord(first, GEO_LNG)
-    hit = (vtext(v, "$.status") == "OK") & lat.isNotNull() & lng.isNotNull()
-    return latest.select(
-        "place_key", F.when(hit, lat).alias("lat"), F.when(hit, lng).alias("lng"),
-    )
+    latest = latest.withColumn("_v", F.try_parse_json("body"))
+    lat = f"try_variant_get(_v, '$.results[0].geometry.location.lat', 'double')"
+    lng = f"try_variant_get(_v, '$.results[0].geometry.location.lng', 'double')"
+    hit = f"({vtext_sql('_v', '$.status')} = 'OK' AND {lat} IS NOT NULL AND {lng} IS NOT NULL)"
+    return latest.select("place_key", sql(f"CASE WHEN {hit} THEN {lat} END").alias("lat"),
+                         sql(f"CASE WHEN {hit} THEN {lng} END").alias("lng"))
 
 
 def failed_lookups(gazetteer: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from jobsift.operators import normalize
 
 def one_col(spark, values, expr, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_sector_by_series(spark):
@@ -54,14 +54,14 @@ def test_resolve_state(spark):
                           "Virginia Beach, West Virginia", None], location.state_from_text)
     assert got == ["NV", "WV", "DE", "WA", None, "WV", None]
     df = spark.createDataFrame([("Reno", " nevada "), ("Austin", "Texas"), ("Austin, TX", "Nowhere")], "t string, h string")
-    got = [r[0] for r in df.select(location.resolve_state(F.col("t"), F.col("h"))).collect()]
+    got = [r[0] for r in df.select(location.resolve_state("t", "h")).collect()]
     assert got == ["NV", "TX", "TX"]
 
 
 def test_remote_rules_differ_by_feed(spark):
     df = spark.createDataFrame([("Remote Camp Nurse", "Nome, AK")], "t string, l string")
-    row = df.select(location.remote_by_phrases(F.col("t"), F.col("l"), "adzuna").alias("a"),
-                    location.remote_by_phrases(F.col("t"), F.col("l"), "greenhouse").alias("b")).first()
+    row = df.select(location.remote_by_phrases("t", "l", "adzuna").alias("a"),
+                    location.remote_by_phrases("t", "l", "greenhouse").alias("b")).first()
     assert (row.a, row.b) == (False, True)
 
 
@@ -76,13 +76,13 @@ def test_parse_posted_at(spark):
 def test_descriptions(spark):
     long = "x" * 2001
     got = one_col(spark, ["&lt;b&gt;Hi", "<p>Draw &amp; ship</p>", "x" * 2000, long],
-                  lambda c: text.clean_description(c, markup=True))
+                  lambda c: text.clean_description(F.col(c), markup=True))
     assert got[:3] == ["<b>Hi", "Draw & ship", "x" * 2000]
     assert got[3] == "x" * 2000 + "…"
 
 
 def test_slug_candidates(spark):
-    got = one_col(spark, ["Acme Data Labs, Inc.", "Acme", "Lumen Inc.", "  "], text.slug_candidates)
+    got = one_col(spark, ["Acme Data Labs, Inc.", "Acme", "Lumen Inc.", "  "], lambda c: text.slug_candidates(F.col(c)))
     assert got == [["acme-data-labs", "acmedatalabs", "acme"], ["acme"], ["lumen"], []]
 
 
