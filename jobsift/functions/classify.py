@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 
 from . import rules
-from .columns import contains_sql, first_hit_sql, py_strip_sql, q, sql
+from .columns import bind_sql, contains_sql, first_hit_sql, py_strip_sql, q, sql
 
 
 def sector_by_series_sql(code: str) -> str:
@@ -21,7 +21,7 @@ def sector_by_series_sql(code: str) -> str:
     def test(value: str, rule: str) -> str:
         return f"startswith({value}, {q(rule[:-1])})" if rule.endswith("*") else f"{value} = {q(rule)}"
 
-    chain = first_hit_sql(c, rules.SERIES_RULES, test, rules.SERIES_DEFAULT)
+    chain = bind_sql(c, lambda x: first_hit_sql(x, rules.SERIES_RULES, test, rules.SERIES_DEFAULT))
     return f"(CASE WHEN {code} IS NULL OR {code} = '' THEN {q(rules.SERIES_DEFAULT)} ELSE {chain} END)"
 
 
@@ -33,32 +33,32 @@ def sector_by_tag_sql(tag: str) -> str:
 
 def sector_by_department_sql(dept: str) -> str:
     """Board department text -> sector by ordered substring rules on the lowered text."""
-    d = f"lower({dept})"
-    chain = first_hit_sql(d, rules.DEPARTMENT_RULES, contains_sql, rules.DEPARTMENT_DEFAULT)
+    chain = bind_sql(f"lower({dept})",
+                     lambda d: first_hit_sql(d, rules.DEPARTMENT_RULES, contains_sql, rules.DEPARTMENT_DEFAULT))
     return f"(CASE WHEN {dept} IS NULL OR {dept} = '' THEN {q(rules.DEPARTMENT_DEFAULT)} ELSE {chain} END)"
 
 
 def level_by_grade_sql(title: str) -> str:
     """Federal title -> level: executive-service markers, then the GS pay grade,
     then title keywords; 'mid' by default."""
-    t = f"upper({title})"
-    markers = " OR ".join(contains_sql(t, m) for m in rules.GRADE_EXEC_MARKERS)
-    markers += f" OR endswith({t}, {q(rules.GRADE_EXEC_SUFFIX)})"
-    g_txt = f"regexp_extract({t}, {q(r'(?U)GS[\s\-]?(\d{1,2})')}, 1)"
-    grade = f"(CASE WHEN {g_txt} != '' THEN try_cast({g_txt} AS INT) END)"
-    by_grade = " ".join(f"WHEN {grade} <= {bound} THEN {q(label)}" for bound, label in rules.GRADE_BOUNDS)
-    keywords = first_hit_sql(t, rules.GRADE_KEYWORD_RULES, contains_sql, rules.LEVEL_DEFAULT)
-    return (
-        f"(CASE WHEN {title} IS NULL OR {title} = '' THEN {q(rules.LEVEL_DEFAULT)} "
-        f"WHEN {markers} THEN 'executive' "
-        f"WHEN {grade} IS NOT NULL THEN (CASE {by_grade} ELSE 'executive' END) "
-        f"ELSE {keywords} END)"
-    )
+    def body(t: str) -> str:
+        markers = " OR ".join(contains_sql(t, m) for m in rules.GRADE_EXEC_MARKERS)
+        markers += f" OR endswith({t}, {q(rules.GRADE_EXEC_SUFFIX)})"
+        g_txt = f"regexp_extract({t}, {q(r'(?U)GS[\s\-]?(\d{1,2})')}, 1)"
+        grade = f"(CASE WHEN {g_txt} != '' THEN try_cast({g_txt} AS INT) END)"
+        by_grade = " ".join(f"WHEN {grade} <= {bound} THEN {q(label)}" for bound, label in rules.GRADE_BOUNDS)
+        keywords = first_hit_sql(t, rules.GRADE_KEYWORD_RULES, contains_sql, rules.LEVEL_DEFAULT)
+        return (f"(CASE WHEN {markers} THEN 'executive' "
+                f"WHEN {grade} IS NOT NULL THEN (CASE {by_grade} ELSE 'executive' END) ELSE {keywords} END)")
+
+    return (f"(CASE WHEN {title} IS NULL OR {title} = '' THEN {q(rules.LEVEL_DEFAULT)} "
+            f"ELSE {bind_sql(f'upper({title})', body)} END)")
 
 
 def level_by_keywords_sql(title: str) -> str:
     """Aggregator or board title -> level by ordered substring rules; 'mid' by default."""
-    chain = first_hit_sql(f"upper({title})", rules.KEYWORD_LEVEL_RULES, contains_sql, rules.LEVEL_DEFAULT)
+    chain = bind_sql(f"upper({title})",
+                     lambda t: first_hit_sql(t, rules.KEYWORD_LEVEL_RULES, contains_sql, rules.LEVEL_DEFAULT))
     return f"(CASE WHEN {title} IS NULL OR {title} = '' THEN {q(rules.LEVEL_DEFAULT)} ELSE {chain} END)"
 
 

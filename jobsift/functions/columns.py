@@ -64,6 +64,13 @@ def space_trim(c: Column | str) -> Column:
     return F.trim(col_of(c))
 
 
+def bind_sql(value: str, body: Callable[[str], str], name: str = "_b") -> str:
+    """Evaluate `value` once and `body` over it. Long rule chains are written
+    this way so their input is computed once and they are evaluated by the
+    interpreter instead of being compiled into the stage's generated code."""
+    return f"element_at(transform(array({value}), {name} -> {body(name)}), 1)"
+
+
 def in_list_sql(x: str, values: Iterable[str]) -> str:
     return f"coalesce({x} IN ({', '.join(q(v) for v in values)}), false)"
 
@@ -130,6 +137,10 @@ def truthy_sql(v: str) -> str:
     """Python truthiness of a JSON value: NULL, missing, false, 0, '' and empty
     lists or objects are false. Objects and arrays are tested by size; only
     scalars have their type looked up."""
+    return bind_sql(v, _truthy_body, "_j")
+
+
+def _truthy_body(v: str) -> str:
     t = f"schema_of_variant({v})"
     return (
         f"(CASE WHEN {v} IS NULL THEN false "

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 
 from . import rules
-from .columns import contains_sql, is_number_sql, is_string_sql, py_strip_sql, q, sql, vtext_sql
+from .columns import bind_sql, contains_sql, is_number_sql, is_string_sql, py_strip_sql, q, sql, vtext_sql
 
 # One alternation of all state names, longest first, so that at any position the
 # longest name wins; among all names found the longest (then the earliest in table
@@ -36,14 +36,16 @@ def state_from_hint_sql(hint: str) -> str:
 def state_from_text_sql(text: str) -> str:
     """State code in free place text: the first ', XX' (if XX is a known code),
     else the longest state name found as whole words, else NULL."""
-    s = py_strip_sql(text)
-    code = f"regexp_extract({s}, {q(r'(?U),\s*([A-Z]{2})\b')}, 1)"
-    codes = ", ".join(q(c) for c in rules.STATE_CODES)
-    by_code = f"(CASE WHEN {code} IN ({codes}) THEN {code} END)"
-    found = f"regexp_extract_all(lower({s}), {q(_NAME_PATTERN)}, 1)"
-    best = f"array_min(transform({found}, n -> named_struct('r', try_element_at({_name_rank()}, n), 'n', n))).n"
-    by_name = f"try_element_at({_name_to_code()}, {best})"
-    return f"(CASE WHEN {s} IS NULL OR {s} = '' THEN CAST(NULL AS STRING) ELSE coalesce({by_code}, {by_name}) END)"
+    def body(s: str) -> str:
+        code = f"regexp_extract({s}, {q(r'(?U),\s*([A-Z]{2})\b')}, 1)"
+        codes = ", ".join(q(c) for c in rules.STATE_CODES)
+        by_code = f"(CASE WHEN {code} IN ({codes}) THEN {code} END)"
+        found = f"regexp_extract_all(lower({s}), {q(_NAME_PATTERN)}, 1)"
+        best = f"array_min(transform({found}, n -> named_struct('r', try_element_at({_name_rank()}, n), 'n', n))).n"
+        by_name = f"try_element_at({_name_to_code()}, {best})"
+        return f"(CASE WHEN {s} IS NULL OR {s} = '' THEN CAST(NULL AS STRING) ELSE coalesce({by_code}, {by_name}) END)"
+
+    return bind_sql(py_strip_sql(text), body, "_s")
 
 
 def resolve_state_sql(text: str, hint: str | None = None) -> str:
@@ -57,7 +59,7 @@ def remote_by_phrases_sql(title: str, place: str, source: str) -> str:
     holds one of the feed's phrases."""
     c = f"lower(concat(coalesce({title}, ''), ' ', coalesce({place}, '')))"
     phrases = rules.BOARD_REMOTE_PHRASES if source == rules.BOARD else rules.AGGREGATOR_REMOTE_PHRASES
-    return "coalesce(" + " OR ".join(contains_sql(c, p) for p in phrases) + ", false)"
+    return bind_sql(c, lambda x: "coalesce(" + " OR ".join(contains_sql(x, p) for p in phrases) + ", false)")
 
 
 def clean_axis_sql(v: str) -> tuple[str, str]:
