@@ -29,10 +29,10 @@ that one key's postings spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import ts_lit
+from ..functions.columns import q, ts_lit
 
 from ..functions import geo
 
@@ -49,18 +49,21 @@ DEFAULT_SALTS = 32
 
 # --- single-predicate filters ---------------------------------------------------
 
+# A backslash in a company filter escapes %, _ or another backslash; before any
+# other character it just means that character. A trailing lone backslash is a
+# literal backslash. This rewrites the filter into a pattern Spark's LIKE accepts.
+_ESCAPES = r"(?s)(\\[%_\\])|\\(.)"
+_TRAILING = r"(?<!\\)((?:\\\\)*)\\$"
 
-def like_pattern(company: Column) -> Column:
-    """'%' + filter + '%' as a LIKE pattern with backslash escapes that Spark accepts:
-    a backslash before an ordinary character just means that character."""
-    escaped = F.regexp_replace(company, r"(?s)(\\[%_\\])|\\(.)", "$1$2")
-    escaped = F.regexp_replace(escaped, r"(?<!\\)((?:\\\\)*)\\$", "$1\\\\\\\\")
-    return F.concat(F.lit("%"), escaped, F.lit("%"))
 
+def like_pattern_sql(company: str) -> str:
+    escaped = f"regexp_replace(regexp_replace({company}, {q(_ESCAPES)}, '$1$2'), {q(_TRAILING)}, {q('$1' + chr(92) * 4)})"
+    return f"concat('%', {escaped}, '%')"
 
-def company_matches(job_company: Column, pattern: Column) -> Column:
+
+def company_matches_sql(job_company: str, pattern: str) -> str:
     """Case-insensitive substring pattern test; '%' and '_' in the filter are wildcards."""
-    return job_company.isNotNull() & F.like(F.lower(job_company), F.lower(like_pattern(pattern)))
+    return f"({job_company} IS NOT NULL AND lower({job_company}) LIKE lower({like_pattern_sql(pattern)}))"
 
 
 def filter_jobs(jobs: DataFrame, company: str | None = None, sector: str | None = None,
@@ -68,7 +71,7 @@ def filter_jobs(jobs: DataFrame, company: str | None = None, sector: str | None
     """Postings passing optional company, sector and level filters; None means any."""
     out = jobs
     if company is not None:
-        out = out.filter(company_matches(F.col("company"), F.lit(company)))
+        out = out.filter(F.expr(company_matches_sql("company", q(company))))
     if sector is not None:
         out = out.filter(F.col("sector") == F.lit(sector))
     if level is not None:
@@ -87,9 +90,9 @@ def filter_location(jobs: DataFrame, mode: str, lat: float | None = None, lng: f
     if mode == "address":
         if lat is None or lng is None:
             return jobs.filter(remote)
-        radius_m = geo.radius_miles(F.lit(radius)) * geo.METRES_PER_MILE
-        d = geo.geodesic_m(F.col("lat"), F.col("lng"), F.lit(float(lat)), F.lit(float(lng)))
-        return jobs.filter(remote | F.coalesce(d <= radius_m, F.lit(False)))
+        radius_m = f"{geo.radius_miles_sql(q(radius) if radius is not None else 'NULL')} * {geo.METRES_PER_MILE}"
+        d = geo.geodesic_m_sql("lat", "lng", repr(float(lat)), repr(float(lng)))
+        return jobs.filter(remote | F.expr(f"coalesce({d} <= {radius_m}, false)"))
     return jobs.limit(0)
 
 
@@ -102,65 +105,52 @@ def fresh_jobs(jobs: DataFrame, as_of, days: int = 3) -> DataFrame:
 # --- blocking keys --------------------------------------------------------------
 
 
-def _posting_attr_keys(c: Column) -> Column:
-    return F.when(c.isNull(), F.array(F.lit(ANY))).otherwise(F.array(F.lit(ANY), F.concat(F.lit("="), c)))
+def _posting_attr_keys_sql(c: str) -> str:
+    return f"(CASE WHEN {c} IS NULL THEN array('{ANY}') ELSE array('{ANY}', concat('=', {c})) END)"
 
 
-def _search_attr_key(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit(ANY)).otherwise(F.concat(F.lit("="), c))
+def _search_attr_key_sql(c: str) -> str:
+    return f"(CASE WHEN {c} IS NULL THEN '{ANY}' ELSE concat('=', {c}) END)"
 
 
-def _posting_geo_keys(cell_m: float) -> Column:
-    remote = F.col("is_remote") == F.lit(True)
-    local = F.filter(
-        F.array(
-            F.lit(GEO_ALL),
-            F.concat(F.lit("s:"), F.col("state")),
-            geo.cell_key(F.col("lat"), F.col("lng"), cell_m),
-        ),
-        lambda k: k.isNotNull(),
-    )
-    return F.when(remote, F.array(F.lit(GEO_ALL), F.lit(GEO_REMOTE))).otherwise(local)
+def _posting_geo_keys_sql(cell_m: float) -> str:
+    local = (f"filter(array('{GEO_ALL}', concat('s:', state), {geo.cell_key_sql('lat', 'lng', cell_m)}), "
+             f"k -> k IS NOT NULL)")
+    return f"(CASE WHEN is_remote = true THEN array('{GEO_ALL}', '{GEO_REMOTE}') ELSE {local} END)"
 
 
-def _search_geo_keys(cell_m: float) -> Column:
-    mode = F.col("where_mode")
-    radius_m = geo.radius_miles(F.col("radius_value")) * geo.METRES_PER_MILE
-    state_keys = F.filter(F.array(F.lit(GEO_REMOTE), F.concat(F.lit("s:"), F.col("state_code"))),
-                          lambda k: k.isNotNull())
-    address_keys = F.concat(F.array(F.lit(GEO_REMOTE)),
-                            geo.covering_cells(F.col("lat"), F.col("lng"), radius_m, cell_m))
-    return (
-        F.when(mode == "anywhere", F.array(F.lit(GEO_ALL)))
-        .when(mode == "state", state_keys)
-        .when(mode == "address", address_keys)
-        .otherwise(F.array().cast("array<string>"))
-    )
+def _search_geo_keys_sql(cell_m: float) -> str:
+    radius_m = f"({geo.radius_miles_sql('radius_value')} * {geo.METRES_PER_MILE})"
+    state = f"filter(array('{GEO_REMOTE}', concat('s:', state_code)), k -> k IS NOT NULL)"
+    address = f"concat(array('{GEO_REMOTE}'), {geo.covering_cells_sql('lat', 'lng', radius_m, cell_m)})"
+    return (f"(CASE WHEN where_mode = 'anywhere' THEN array('{GEO_ALL}') WHEN where_mode = 'state' THEN {state} "
+            f"WHEN where_mode = 'address' THEN {address} ELSE CAST(array() AS ARRAY<STRING>) END)")
 
 
 def posting_keys(postings: DataFrame, attrs: bool = True, cell_m: float = geo.DEFAULT_CELL_M) -> DataFrame:
     """Expand postings into their blocking-key rows (`_sk`, `_lk`, `_gk`)."""
-    sk = _posting_attr_keys(F.col("sector")) if attrs else F.array(F.lit(ANY))
-    lk = _posting_attr_keys(F.col("level")) if attrs else F.array(F.lit(ANY))
-    keys = F.flatten(F.transform(sk, lambda s: F.flatten(F.transform(lk, lambda l: F.transform(
-        _posting_geo_keys(cell_m), lambda g: F.struct(s.alias("_sk"), l.alias("_lk"), g.alias("_gk")))))))
-    return postings.withColumn("_k", F.explode(keys)).select("*", "_k.*").drop("_k")
+    sk = _posting_attr_keys_sql("sector") if attrs else f"array('{ANY}')"
+    lk = _posting_attr_keys_sql("level") if attrs else f"array('{ANY}')"
+    keys = (f"flatten(transform({sk}, s -> flatten(transform({lk}, l -> transform({_posting_geo_keys_sql(cell_m)}, "
+            f"g -> named_struct('_sk', s, '_lk', l, '_gk', g))))))")
+    return postings.select("*", F.explode(F.expr(keys)).alias("_k")).select("*", "_k.*").drop("_k")
 
 
 def search_keys(searches: DataFrame, attrs: bool = True, cell_m: float = geo.DEFAULT_CELL_M) -> DataFrame:
     """Expand searches into their blocking-key rows (`_sk`, `_lk`, `_gk`)."""
-    out = searches.withColumn("_sk", _search_attr_key(F.col("sector")) if attrs else F.lit(ANY))
-    out = out.withColumn("_lk", _search_attr_key(F.col("level")) if attrs else F.lit(ANY))
-    return out.withColumn("_gk", F.explode(_search_geo_keys(cell_m)))
+    return searches.select(
+        "*",
+        F.expr(_search_attr_key_sql("sector") if attrs else f"'{ANY}'").alias("_sk"),
+        F.expr(_search_attr_key_sql("level") if attrs else f"'{ANY}'").alias("_lk"),
+        F.explode(F.expr(_search_geo_keys_sql(cell_m))).alias("_gk"),
+    )
 
 
 def _fits_broadcast(df: DataFrame, limit_bytes: int) -> bool:
     """Measure a key table: rows times a fixed width plus its variable-length text."""
     text_cols = [c for c, t in df.dtypes if t == "string"]
-    width = F.lit(0)
-    for c in text_cols:
-        width = width + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("text")).collect()[0]
+    width = " + ".join(f"coalesce(octet_length({c}), 0)" for c in text_cols) or "0"
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"sum({width})").alias("text")).collect()[0]
     est = (row["n"] or 0) * (16 * len(df.columns) + 32) + (row["text"] or 0)
     return est <= limit_bytes
 
@@ -186,12 +176,10 @@ def keyed_join(postings: DataFrame, searches: DataFrame, attrs: bool = True,
     on = ["_sk", "_lk", "_gk"]
     if _fits_broadcast(skeys, broadcast_bytes):
         return pkeys.join(F.broadcast(skeys), on, "inner").drop("_sk", "_lk")
-    hot = F.col("_gk").isin(*HOT_GEO_KEYS)
-    pkeys = pkeys.withColumn("_salt", F.when(hot, F.pmod(F.xxhash64("job_id"), F.lit(salts))).otherwise(F.lit(0)))
+    hot = f"_gk IN ({', '.join(repr(k) for k in HOT_GEO_KEYS)})"
+    pkeys = pkeys.withColumn("_salt", F.expr(f"CASE WHEN {hot} THEN pmod(xxhash64(job_id), {salts}) ELSE 0 END"))
     skeys = skeys.withColumn(
-        "_salt",
-        F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
+        "_salt", F.explode(F.expr(f"CASE WHEN {hot} THEN sequence(0, {salts - 1}) ELSE array(0) END")))
     return pkeys.join(skeys, on + ["_salt"], "inner").drop("_sk", "_lk", "_salt")
 
 
@@ -211,14 +199,12 @@ def match_pairs(postings: DataFrame, searches: DataFrame, attrs: bool = True,
         "sector", "level", "where_mode", "lat", "lng", "radius_value", "state_code",
     )
     pairs = keyed_join(postings, s, attrs, cell_m, broadcast_bytes, salts)
-    company_ok = F.col("s_company").isNull() | company_matches(F.col("company"), F.col("s_company"))
-    dist_m = geo.geodesic_m(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng"))
-    radius_m = geo.radius_miles(F.col("s_radius_value")) * geo.METRES_PER_MILE
-    by_cell = F.col("_gk").startswith("c:")
-    pairs = pairs.withColumn("_dist_m", dist_m)
+    pairs = pairs.withColumn("_dist_m", F.expr(geo.geodesic_m_sql("lat", "lng", "s_lat", "s_lng")))
+    company_ok = f"(s_company IS NULL OR {company_matches_sql('company', 's_company')})"
+    radius_m = f"({geo.radius_miles_sql('s_radius_value')} * {geo.METRES_PER_MILE})"
+    near_ok = f"(NOT startswith(_gk, 'c:') OR coalesce(_dist_m <= {radius_m}, false))"
     return (
-        pairs.filter(company_ok)
-        .filter(~by_cell | F.coalesce(F.col("_dist_m") <= radius_m, F.lit(False)))
+        pairs.filter(F.expr(f"{company_ok} AND {near_ok}"))
         .withColumn("search_id", F.col("s_search_id"))
         .withColumn("distance_mi", F.col("_dist_m") / geo.METRES_PER_MILE)
         .drop("s_search_id", "s_company", "s_lat", "s_lng", "s_radius_value", "s_where_mode", "_dist_m", "_gk")
@@ -232,24 +218,21 @@ def radius_join(points: DataFrame, fences: DataFrame, cell_m: float = geo.DEFAUL
     fence's radius in miles, boundary included. Rows without coordinates never join.
 
     Both sides meet on ECEF cells: a point has one cell, a fence every cell its
-    radius box touches. Cells are never hot for long: a cell holds at most the
-    postings of an 80 km cube, and AQE splits a skewed one.
+    radius box touches. A cell holds at most the postings of an 80 km cube, and
+    AQE splits a skewed one.
     """
     p = points.select("job_id", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
-    p = p.withColumn("_gk", geo.cell_key(F.col("p_lat"), F.col("p_lng"), cell_m)).filter(F.col("_gk").isNotNull())
-    radius_m = geo.radius_miles(F.col("radius_value")) * geo.METRES_PER_MILE
+    p = p.withColumn("_gk", F.expr(geo.cell_key_sql("p_lat", "p_lng", cell_m))).filter(F.col("_gk").isNotNull())
     f = fences.select(
-        "search_id", F.col("lat").alias("f_lat"), F.col("lng").alias("f_lng"), radius_m.alias("_radius_m"),
+        "search_id", F.col("lat").alias("f_lat"), F.col("lng").alias("f_lng"),
+        F.expr(f"{geo.radius_miles_sql('radius_value')} * {geo.METRES_PER_MILE}").alias("_radius_m"),
     )
-    f = f.withColumn("_gk", F.explode(geo.covering_cells(F.col("f_lat"), F.col("f_lng"), F.col("_radius_m"), cell_m)))
+    f = f.withColumn("_gk", F.explode(F.expr(geo.covering_cells_sql("f_lat", "f_lng", "_radius_m", cell_m))))
     right = F.broadcast(f) if _fits_broadcast(f, broadcast_bytes) else f
-    pairs = p.join(right, "_gk", "inner")
-    d = geo.geodesic_m(F.col("p_lat"), F.col("p_lng"), F.col("f_lat"), F.col("f_lng"))
-    return (
-        pairs.withColumn("_d", d)
-        .filter(F.col("_d") <= F.col("_radius_m"))
-        .select("job_id", "search_id", (F.col("_d") / geo.METRES_PER_MILE).alias("distance_mi"))
-    )
+    pairs = p.join(right, "_gk", "inner").withColumn(
+        "_d", F.expr(geo.geodesic_m_sql("p_lat", "p_lng", "f_lat", "f_lng")))
+    return pairs.filter(F.col("_d") <= F.col("_radius_m")).select(
+        "job_id", "search_id", (F.col("_d") / geo.METRES_PER_MILE).alias("distance_mi"))
 
 
 def pair_distances(matches: DataFrame, jobs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -258,10 +241,7 @@ def pair_distances(matches: DataFrame, jobs: DataFrame, searches: DataFrame) ->
     j = jobs.select("job_id", F.col("lat").alias("j_lat"), F.col("lng").alias("j_lng"))
     s = searches.select("search_id", F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
     out = matches.select("match_id", "job_id", "search_id").join(j, "job_id", "left").join(s, "search_id", "left")
-    return out.select(
-        "match_id",
-        geo.geodesic_mi(F.col("j_lat"), F.col("j_lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_mi"),
-    )
+    return out.select("match_id", geo.geodesic_mi("j_lat", "j_lng", "s_lat", "s_lng").alias("distance_mi"))
 
 
 # Reference SQL for checking the filters and distances in another engine
@@ -281,7 +261,7 @@ SELECT 'c', job_id FROM jobs WHERE company IS NOT NULL
 
 
 def pair_distances_sql() -> str:
-    d = geo.geodesic_m_sql("j.lat", "j.lng", "s.lat", "s.lng")
+    d = geo.geodesic_m_plain_sql("j.lat", "j.lng", "s.lat", "s.lng")
     return f"""
 SELECT m.match_id,
        CASE WHEN j.lat IS NOT NULL AND j.lng IS NOT NULL AND s.lat IS NOT NULL AND s.lng IS NOT NULL
@@ -291,7 +271,7 @@ FROM matches m LEFT JOIN jobs j ON j.job_id = m.job_id LEFT JOIN searches s ON s
 
 
 def radius_join_sql() -> str:
-    d = geo.geodesic_m_sql("j.lat", "j.lng", "s.lat", "s.lng")
+    d = geo.geodesic_m_plain_sql("j.lat", "j.lng", "s.lat", "s.lng")
     return f"""
 SELECT job_id, search_id, d / 1609.344 AS distance_mi FROM (
   SELECT j.job_id, s.search_id, {d} AS d,

@@ -190,7 +190,7 @@ WHERE rank <= 50
 
 
 def search_results_sql(as_of: str = "2025-07-01 00:00:00") -> str:
-    return SEARCH_RESULTS_SQL.replace("{dist}", geo.geodesic_m_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace(
+    return SEARCH_RESULTS_SQL.replace("{dist}", geo.geodesic_m_plain_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace(
         "{as_of}", as_of)
 
 

@@ -161,7 +161,7 @@ def test_rejects(spark):
 ])
 def test_geodesic_distance(spark, a, b, miles):
     df = spark.createDataFrame([tuple(float(x) for x in (*a, *b))], "a double, b double, c double, d double")
-    got = df.select(geo.geodesic_mi(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
+    got = df.select(geo.geodesic_mi("a", "b", "c", "d")).first()[0]
     assert abs(got - miles) / miles < 1e-5
 
 
