@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geo
 from ..functions.columns import epoch_micros
-from . import matching
+from . import matching, sequence
 
 
 def _dedupe_key() -> list[Column]:
@@ -117,7 +117,8 @@ def list_searches(searches: DataFrame, users: DataFrame) -> DataFrame:
     """Each listed user's searches, newest first (undated first), archived included;
     a missing location mode reads as address."""
     mine = searches.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    ranked = top_k(mine, ["user_id"], [F.col("created_at").desc_nulls_first(), F.col("search_id").asc()], 1 << 30)
+    ranked = sequence.grouped_ordinal(
+        mine, ["user_id"], [F.col("created_at").desc_nulls_first(), F.col("search_id").asc()], "rank")
     mode = F.when(F.col("where_mode").isNull() | (F.col("where_mode") == ""), F.lit("address")).otherwise(F.col("where_mode"))
     return ranked.select(
         "user_id", F.col("rank").cast("int").alias("rank"), "search_id", "name", "company", "sector", "level",

@@ -54,3 +54,29 @@ def prefix_offsets(df: DataFrame, order: list[Column | str], weight: str, name:
                             F.lit(0))).select("_part", "_poff")
     out = local.join(F.broadcast(part_off), "_part")
     return out.withColumn(name, (F.col("_poff") + F.col("_local")).cast("long")).drop("_part", "_poff", "_local")
+
+
+def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column | str], name: str = "rank",
+                    partitions: int | None = None) -> DataFrame:
+    """Add `name` = 1-based position of each row within its group under `order`
+    (the group's rows ordered by `order`, whose keys must be unique per group).
+
+    A window partitioned by the group would put a hot group, one user with a
+    third of all rows say, into a single task. Here the rows are range
+    partitioned on (group, order), so a hot group spans many partitions; each
+    row's rank is its position inside its partition plus the group's rows in
+    earlier partitions, from a table with one row per (partition, group).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group, *order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+    tagged = tagged.checkpoint(eager=True)
+    firsts = tagged.groupBy("_part", *group).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # At most one row per partition for any group, so this window stays small.
+    w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    out = tagged.join(firsts, ["_part", *group], "inner")
+    rank = F.col("_before") + (F.col("_mono") - F.col("_first")) + 1
+    return out.withColumn(name, rank.cast("long")).drop("_part", "_mono", "_first", "_before")
