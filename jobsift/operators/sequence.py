@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def ordinal(df: DataFrame, order: list[Column | str], name: str = "seq", start: int | Column = 1,
             partitions: int | None = None) -> DataFrame:
     """Add `name` = start + the row's position under `order` (keys must be unique)."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
@@ -42,6 +45,7 @@ def prefix_offsets(df: DataFrame, order: list[Column | str], weight: str, name:
     offset per partition (a table bounded by the partition count) is added.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_part"))
     ranged = ranged.checkpoint(eager=True)
@@ -68,6 +72,7 @@ def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column | str],
     earlier partitions, from a table with one row per (partition, group).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

@@ -14,18 +14,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import shared_dir
+
 
 def store_root(spark: SparkSession, root: str | None = None) -> str:
     """The folder that holds written snapshots: `root` if given, else
-    `<spark.checkpoint.dir>/jobsift`."""
+    `<shared folder>/jobsift`."""
     if root:
         return root.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError(
-            "no snapshot folder: pass root= or set spark.checkpoint.dir to a shared folder"
-        )
-    return base.rstrip("/") + "/jobsift"
+    return shared_dir(spark) + "/jobsift"
 
 
 class Snapshots:

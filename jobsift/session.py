@@ -34,3 +34,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`), else a
+    folder under the SQL warehouse, which a cluster keeps on shared storage."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobsift_checkpoints"
+    return base.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make `DataFrame.checkpoint` usable: point the context at the shared folder
+    when it has no checkpoint directory yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark))
