@@ -66,15 +66,19 @@ def clean_axis_sql(v: str) -> tuple[str, str]:
     """(value, is_bad) of one JSON coordinate: missing, NULL, '', the string '0' and
     numeric zero give NULL; numbers are kept; decimal text is parsed; anything
     else is bad."""
-    t = f"schema_of_variant({v})"
-    txt = vtext_sql(v)
-    num = f"try_variant_get({v}, '$', 'double')"
-    absent = (f"({v} IS NULL OR {t} = 'VOID' OR ({is_string_sql(v)} AND ({txt} = '' OR {txt} = '0')) "
-              f"OR ({is_number_sql(v)} AND {num} = 0) OR ({t} = 'BOOLEAN' AND {txt} = 'false'))")
-    value = (f"(CASE WHEN {is_number_sql(v)} THEN {num} "
-             f"WHEN {is_string_sql(v)} THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
-    return (f"(CASE WHEN {absent} THEN CAST(NULL AS DOUBLE) ELSE {value} END)",
-            f"(NOT {absent} AND {value} IS NULL)")
+    def body(x: str) -> str:
+        t = f"schema_of_variant({x})"
+        txt = vtext_sql(x)
+        num = f"try_variant_get({x}, '$', 'double')"
+        absent = (f"({x} IS NULL OR {t} = 'VOID' OR ({is_string_sql(x)} AND ({txt} = '' OR {txt} = '0')) "
+                  f"OR ({is_number_sql(x)} AND {num} = 0) OR ({t} = 'BOOLEAN' AND {txt} = 'false'))")
+        value = (f"(CASE WHEN {is_number_sql(x)} THEN {num} "
+                 f"WHEN {is_string_sql(x)} THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
+        return (f"named_struct('v', CASE WHEN {absent} THEN CAST(NULL AS DOUBLE) ELSE {value} END, "
+                f"'bad', NOT {absent} AND {value} IS NULL)")
+
+    pair = bind_sql(v, body, "_c")
+    return f"{pair}.v", f"{pair}.bad"
 
 
 def clean_coordinates_sql(lat_v: str, lng_v: str) -> tuple[str, str]:

@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from . import rules
-from .columns import _WS, collapse_ws, is_number_sql, is_string_sql, py_strip, py_strip_sql, q, sql, vtext_sql
+from .columns import _WS, bind_sql, collapse_ws, is_number_sql, is_string_sql, py_strip, py_strip_sql, q, sql, vtext_sql
 
 # 'YYYY-MM-DD', optionally followed by 'T' or a space, HH:MM, optional :SS with up to six
 # fraction digits, and an optional 'Z' or UTC offset, which is dropped.
@@ -31,11 +31,14 @@ DECIMAL_RE = rf"(?U)^{_WS}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_WS}*$"
 def parse_posted_at_sql(value: str) -> str:
     """Feed date text -> zoneless timestamp, the UTC offset dropped rather than
     applied. NULL for '' and for text that is not a valid date or date-time."""
-    p = q(DATE_TIME_RE)
-    day, hm, sec = (f"regexp_extract({value}, {p}, {i})" for i in (1, 2, 3))
-    wall = (f"concat({day}, ' ', CASE WHEN {hm} = '' THEN '00:00' ELSE {hm} END, "
-            f"CASE WHEN {sec} = '' THEN ':00' ELSE {sec} END)")
-    return f"(CASE WHEN {value} RLIKE {p} THEN try_cast({wall} AS TIMESTAMP_NTZ) END)"
+    def body(x: str) -> str:
+        p = q(DATE_TIME_RE)
+        day, hm, sec = (f"regexp_extract({x}, {p}, {i})" for i in (1, 2, 3))
+        wall = (f"concat({day}, ' ', CASE WHEN {hm} = '' THEN '00:00' ELSE {hm} END, "
+                f"CASE WHEN {sec} = '' THEN ':00' ELSE {sec} END)")
+        return f"(CASE WHEN {x} RLIKE {p} THEN try_cast({wall} AS TIMESTAMP_NTZ) END)"
+
+    return bind_sql(value, body, "_d")
 
 
 def posted_at_valid_sql(value: str) -> str:
@@ -54,11 +57,17 @@ def posted_at_valid(col: str) -> Column:
 def bound_sql(v: str) -> tuple[str, str]:
     """(value, is_bad) of a JSON pay bound: NULL, missing or '' is absent; a number
     or decimal text parses; anything else is bad."""
-    txt = vtext_sql(v)
-    absent = f"({v} IS NULL OR schema_of_variant({v}) = 'VOID' OR ({is_string_sql(v)} AND {txt} = ''))"
-    num = (f"(CASE WHEN {is_number_sql(v)} THEN try_variant_get({v}, '$', 'double') "
-           f"WHEN {is_string_sql(v)} AND {txt} RLIKE {q(DECIMAL_RE)} THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
-    return f"(CASE WHEN {absent} THEN CAST(NULL AS DOUBLE) ELSE {num} END)", f"(NOT {absent} AND {num} IS NULL)"
+    def body(x: str) -> str:
+        txt = vtext_sql(x)
+        absent = f"({x} IS NULL OR schema_of_variant({x}) = 'VOID' OR ({is_string_sql(x)} AND {txt} = ''))"
+        num = (f"(CASE WHEN {is_number_sql(x)} THEN try_variant_get({x}, '$', 'double') "
+               f"WHEN {is_string_sql(x)} AND {txt} RLIKE {q(DECIMAL_RE)} "
+               f"THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
+        return (f"named_struct('v', CASE WHEN {absent} THEN CAST(NULL AS DOUBLE) ELSE {num} END, "
+                f"'bad', NOT {absent} AND {num} IS NULL)")
+
+    pair = bind_sql(v, body, "_p")
+    return f"{pair}.v", f"{pair}.bad"
 
 
 def federal_salary_sql(min_v: str, max_v: str, interval_v: str, has_range: str) -> tuple[str, str]:
