@@ -216,3 +216,8 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialize `df` once in the shared checkpoint folder, cutting its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def geocode_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places whose latest stored geocoder lookup gave no coordinates, to look up again."""
+    return geocoder.failed_lookups(gazetteer_of(spark, tables_dir))

@@ -233,3 +233,10 @@ def careers_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = _t(spark, tables_dir, "jobs").select(F.col("company").alias("name")).filter(F.col("name").isNotNull())
     return emp.careers_links(names, emp.employer_directory(_t(spark, tables_dir, "employers")))
 
+
+
+def refused_patches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search patch that changed nothing, with the reason: unknown search or
+    owner, a bad level, radius, mode, state or alert level, or a column assigned twice."""
+    _, refused = search_ops.apply_search_patches(_t(spark, tables_dir, "searches"), _t(spark, tables_dir, "search_patches"))
+    return refused

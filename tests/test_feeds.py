@@ -81,3 +81,11 @@ def test_rejected_items(spark, folder):
     want = sorted((r["source"], r["pull_id"], r["scope_rank"], r["page"], r["pos"], r["reason"])
                   for r in normalized(folder) if r["reason"] is not None)
     assert got == want
+
+
+def test_geocode_retries(spark, folder):
+    from feed_reference import gazetteer
+
+    got = sorted(r.place_key for r in FJ.geocode_retries_job(spark, folder).collect())
+    want = sorted(k for k, (lat, lng) in gazetteer(folder).items() if lat is None or lng is None)
+    assert got == want
