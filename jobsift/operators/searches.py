@@ -61,16 +61,17 @@ def validate_searches(requests: DataFrame) -> DataFrame:
     )
     alert = F.col("alert_level")
     alert = F.when(_in(alert, rules.ALERT_LEVELS), alert).otherwise(F.lit("realtime"))
-    keep_point = address
+    # Each known mode clears what it does not use; an unknown mode clears nothing.
+    no_point = state | anywhere
     return df.select(
         "*",
         error.alias("error"),
         m.alias("c_where_mode"),
         F.when(~address & ~radius_ok, F.lit("25")).otherwise(r).alias("c_radius_value"),
-        F.when(keep_point, lat).alias("c_lat"),
-        F.when(keep_point, lng).alias("c_lng"),
-        F.when(address, F.col("_loc")).alias("c_location_name"),
-        F.when(state, F.col("_state")).alias("c_state_code"),
+        F.when(no_point, F.lit(None)).otherwise(lat).alias("c_lat"),
+        F.when(no_point, F.lit(None)).otherwise(lng).alias("c_lng"),
+        F.when(no_point, F.lit(None)).otherwise(F.col("_loc")).alias("c_location_name"),
+        F.when(address | anywhere, F.lit(None)).otherwise(F.col("_state")).alias("c_state_code"),
         alert.alias("c_alert_level"),
     )
 
