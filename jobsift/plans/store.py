@@ -36,8 +36,13 @@ class Snapshots:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write `df` as the next version of table `name` and read it back."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write `df` as the next version of table `name` and read it back with the
+        same columns in the same order. `partition_by` lays the table out in one
+        folder per value, so readers filtering on it skip the other folders."""
         path = self.path(name)
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)

@@ -44,7 +44,7 @@ def upsert_jobs_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, s
     """Merge all landed postings into jobs; returns the written next jobs table with is_new."""
     snaps = Snapshots(spark, store)
     merged = snaps.write(maintenance.upsert_jobs(_t(spark, tables_dir, "jobs"), _batch(spark, tables_dir), as_of,
-                                                 order="_arrival"), "jobs")
+                                                 order="_arrival"), "jobs", partition_by=["source"])
     return merged.drop("raw_payload")
 
 
@@ -205,7 +205,7 @@ def purge_jobs_job(spark: SparkSession, tables_dir: str, source: str = "adzuna",
     next_j, next_m, gone_j, gone_m = maintenance.purge_jobs(
         _t(spark, tables_dir, "jobs"), _t(spark, tables_dir, "matches"), source, prefix)
     snaps = Snapshots(spark, store)
-    next_j = snaps.write(next_j, "jobs")
+    next_j = snaps.write(next_j, "jobs", partition_by=["source"])
     next_m = snaps.write(next_m, "matches")
     return maintenance.removal_counts({"jobs": (next_j, gone_j), "matches": (next_m, gone_m)})
 
