@@ -50,7 +50,10 @@ def upsert_jobs_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, s
 
 def match_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every new posting of the landed batch against every alerting search."""
-    fresh = cycle.new_postings(_batch(spark, tables_dir), _t(spark, tables_dir, "jobs"), order="_arrival")
+    # Only the columns matching reads travel through the shuffle that picks the last repeat.
+    batch = _batch(spark, tables_dir).select(
+        "source", "external_id", "company", "sector", "level", "lat", "lng", "state", "is_remote", "_arrival")
+    fresh = cycle.new_postings(batch, _t(spark, tables_dir, "jobs"), order="_arrival")
     fresh = fresh.withColumn("job_id", F.concat(F.col("source"), F.lit(":"), F.col("external_id")))
     return cycle.match_new_postings(fresh, _t(spark, tables_dir, "searches"))
 
