@@ -16,18 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-
 from ..functions import classify, location, rules, text
 from ..functions.columns import (
-    STRIP_RE, first_truthy_sql, is_array_sql, is_object_sql, py_strip_sql, q, sql, text_or_empty_sql, truthy_sql, vfield_sql,
-    vtext_sql,
+    STRIP_RE, first_truthy_sql, is_array_sql, is_object_sql, py_strip_sql, q, sql, text_or_empty_sql, truthy_sql,
+    vfield_sql, vtext_sql,
 )
+from ..session import ensure_checkpoint_dir
 from ..sources import feeds
 from . import sequence
 
-KEY_COLUMNS = ["source", "pull_id", "scope", "scope_rank", "page", "pos"]
-
 POSTING_COLUMNS = [
     "source", "external_id", "title", "company", "sector", "level", "location_name", "lat", "lng", "state",
     "is_remote", "salary_min", "salary_max", "salary_currency", "description", "url", "posted_at", "raw_payload",
@@ -171,7 +168,7 @@ def _office_names_sql() -> str:
 
 def place_key(location_name: Column) -> Column:
     """Gazetteer key of a place name: stripped and lowered."""
-    return F.lower(F.regexp_replace(location_name, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
+    return F.lower(F.regexp_replace(location_name, STRIP_RE, ""))
 
 
 def place_key_sql(location_name: str) -> str:
@@ -227,6 +224,7 @@ def board_fields(items: DataFrame, gazetteer: DataFrame | None = None) -> DataFr
 
 
 def _common(df: DataFrame) -> DataFrame:
+    """Add the feed-specific diagnostic columns a feed lacks, as NULL."""
     extra = [c for c in ("company_queried", "place_key", "series_code", "tag", "department", "state_hint")
              if c not in df.columns]
     for c in extra:
