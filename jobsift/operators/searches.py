@@ -300,3 +300,61 @@ WHERE alert_level <> 'off' AND company IS NOT NULL AND trim(company, ' ') <> ''
 LOAD_TABLE_SQL = """
 SELECT search_id, 'address' AS where_mode, CAST(NULL AS VARCHAR) AS state_code, radius_value FROM searches
 """
+
+VALIDATE_SEARCHES_SQL = """
+WITH s0 AS (
+  SELECT request_id, level, alert_level, lat, lng, location_name,
+         lower(regexp_replace(COALESCE(where_mode, ''), '^\\s+|\\s+$', '', 'g')) AS mode0,
+         NULLIF(upper(regexp_replace(COALESCE(state_code, ''), '^\\s+|\\s+$', '', 'g')), '') AS st,
+         COALESCE(radius_value, '25') AS r0
+  FROM search_requests
+), s1 AS (
+  SELECT *, (mode0 = '' AND r0 = 'remote') AS derived,
+         CASE WHEN mode0 = '' AND r0 = 'remote' THEN 'anywhere' WHEN mode0 = '' THEN 'address' ELSE mode0 END AS m,
+         CASE WHEN mode0 = '' AND r0 = 'remote' THEN '25' ELSE r0 END AS r
+  FROM s0
+), s2 AS (
+  SELECT *, CASE WHEN derived THEN NULL ELSE lat END AS la, CASE WHEN derived THEN NULL ELSE lng END AS ln,
+         CASE WHEN derived THEN NULL ELSE location_name END AS loc, r IN ('1', '5', '10', '25') AS r_ok
+  FROM s1
+)
+SELECT request_id,
+       CASE WHEN m NOT IN ('address', 'state', 'anywhere') THEN 'bad_mode'
+            WHEN m = 'address' AND NOT r_ok THEN 'bad_radius'
+            WHEN m = 'address' AND (la IS NULL OR ln IS NULL) THEN 'missing_point'
+            WHEN m = 'address' AND (la < -90 OR la > 90) THEN 'bad_lat'
+            WHEN m = 'address' AND (ln < -180 OR ln > 180) THEN 'bad_lng'
+            WHEN m = 'state' AND COALESCE(st NOT IN ({codes}), true) THEN 'bad_state'
+            WHEN level IS NOT NULL AND level <> '' AND level NOT IN ('entry', 'mid', 'senior', 'executive')
+                 THEN 'bad_level' END AS error,
+       m AS where_mode, CASE WHEN m <> 'address' AND NOT r_ok THEN '25' ELSE r END AS radius_value,
+       CASE WHEN m IN ('state', 'anywhere') THEN NULL ELSE la END AS lat,
+       CASE WHEN m IN ('state', 'anywhere') THEN NULL ELSE ln END AS lng,
+       CASE WHEN m IN ('state', 'anywhere') THEN NULL ELSE loc END AS location_name,
+       CASE WHEN m IN ('address', 'anywhere') THEN NULL ELSE st END AS state_code,
+       level,
+       CASE WHEN alert_level IN ('off', 'digest', 'realtime') THEN alert_level ELSE 'realtime' END AS alert_level
+FROM s2
+""".replace("{codes}", ", ".join(f"'{c}'" for c in rules.STATE_CODES))
+
+TARGET_LOCATIONS_SQL = """
+WITH a AS (
+  SELECT location_name AS raw, count(*) AS n FROM searches
+  WHERE alert_level <> 'off' AND where_mode = 'address' AND location_name IS NOT NULL
+    AND trim(location_name, ' ') <> '' GROUP BY 1
+), c AS (
+  SELECT 0 AS tier_rank, raw, n, 'address' AS tier,
+         regexp_replace(regexp_replace(raw, '(?i),\\s*(USA|United States|United States of America)\\s*$', ''),
+                        '^\\s+|\\s+$', '', 'g') AS place
+  FROM a
+  UNION ALL
+  SELECT 1, s.state_code, count(*), 'state', t.title FROM searches s JOIN (VALUES {titles}) AS t(code, title)
+    ON t.code = s.state_code
+  WHERE s.alert_level <> 'off' AND s.where_mode = 'state' GROUP BY s.state_code, t.title
+), firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY lower(place) ORDER BY tier_rank, n DESC, raw) AS k
+  FROM c WHERE place <> ''
+)
+SELECT row_number() OVER (ORDER BY tier_rank, n DESC, raw) AS rank, place, tier, n AS searches
+FROM firsts WHERE k = 1 ORDER BY tier_rank, n DESC, raw LIMIT 3
+""".replace("{titles}", ", ".join(f"('{c}', '{n.title()}')" for n, c in rules.STATE_NAME_TO_CODE))

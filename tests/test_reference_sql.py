@@ -46,6 +46,8 @@ CASES = {
     "watched_companies": (TJ.watched_companies_job, searches.WATCHED_COMPANIES_SQL),
     "load_table": (TJ.load_table_job, searches.LOAD_TABLE_SQL),
     "employer_directory": (TJ.employer_directory_job, employers.EMPLOYER_DIRECTORY_SQL),
+    "validate_searches": (TJ.validate_searches_job, searches.VALIDATE_SEARCHES_SQL),
+    "target_locations": (TJ.target_locations_job, searches.TARGET_LOCATIONS_SQL),
 }
 
 
