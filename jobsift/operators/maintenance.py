@@ -171,7 +171,7 @@ def erase_users(users: DataFrame, notifications: DataFrame, searches: DataFrame,
     }
 
 
-def purge_jobs(jobs: DataFrame, matches: DataFrame, source: str = "adzuna", prefix: str = "wake island"
+def purge_jobs(jobs: DataFrame, matches: DataFrame, source: str = rules.AGGREGATOR, prefix: str = "wake island"
                ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Delete one feed's postings whose lowered location starts with `prefix`
     (taken literally), and their matches. NULL locations stay.

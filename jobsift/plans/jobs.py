@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import rules
 from ..operators import matching, ranking, reports
 from ..sources.tables import read_table
 
@@ -102,7 +103,7 @@ def notification_feed_job(spark: SparkSession, tables_dir: str, k: int = 100) ->
     return ranking.notification_feed(_t(spark, tables_dir, "notifications"), _t(spark, tables_dir, "searches"), k)
 
 
-RECENT_JOBS_CASES = [("all", None, None), ("federal", None, "usajobs")]
+RECENT_JOBS_CASES = [("all", None, None), ("federal", None, rules.FEDERAL)]
 
 
 def recent_jobs_job(spark: SparkSession, tables_dir: str, cases=tuple(RECENT_JOBS_CASES), limit: int = 20) -> DataFrame:
@@ -141,7 +142,7 @@ def freshness_buckets_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     return reports.freshness_buckets(_t(spark, tables_dir, "jobs"), as_of)
 
 
-STATE_BREAKDOWN_CASES = [("all", None, None), ("adzuna_it", "it", "adzuna")]
+STATE_BREAKDOWN_CASES = [("all", None, None), ("adzuna_it", "it", rules.AGGREGATOR)]
 
 
 def state_breakdown_job(spark: SparkSession, tables_dir: str, cases=tuple(STATE_BREAKDOWN_CASES)) -> DataFrame:

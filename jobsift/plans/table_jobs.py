@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import rules
 from ..operators import employers as emp
 from ..operators import maintenance, normalize, searches as search_ops
 from ..sources import geocoder
@@ -202,7 +203,7 @@ def erase_users_job(spark: SparkSession, tables_dir: str, ids: DataFrame | None
     return maintenance.removal_counts(written)
 
 
-def purge_jobs_job(spark: SparkSession, tables_dir: str, source: str = "adzuna", prefix: str = "remote",
+def purge_jobs_job(spark: SparkSession, tables_dir: str, source: str = rules.AGGREGATOR, prefix: str = "remote",
                    store: str | None = None) -> DataFrame:
     """Delete one feed's postings whose location starts with a prefix, with their matches."""
     next_j, next_m, gone_j, gone_m = maintenance.purge_jobs(
