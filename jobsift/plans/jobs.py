@@ -127,18 +127,22 @@ def list_searches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jobs_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored postings per feed."""
     return reports.jobs_by_source(_t(spark, tables_dir, "jobs"))
 
 
 def sector_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per feed and sector."""
     return reports.sector_breakdown(_t(spark, tables_dir, "jobs"))
 
 
 def geo_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings with coordinates per feed."""
     return reports.geo_coverage(_t(spark, tables_dir, "jobs"))
 
 
 def freshness_buckets_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cumulative counts of postings fetched within 1 hour, 1, 3 and 7 days."""
     return reports.freshness_buckets(_t(spark, tables_dir, "jobs"), as_of)
 
 
@@ -146,6 +150,7 @@ STATE_BREAKDOWN_CASES = [("all", None, None), ("adzuna_it", "it", rules.AGGREGAT
 
 
 def state_breakdown_job(spark: SparkSession, tables_dir: str, cases=tuple(STATE_BREAKDOWN_CASES)) -> DataFrame:
+    """Postings per state, largest first, per filter case."""
     jobs = _t(spark, tables_dir, "jobs")
     parts = [
         reports.state_breakdown(jobs, sector, source).select(F.lit(case).alias("case_id"), "state", "n", "rank")
@@ -155,14 +160,17 @@ def state_breakdown_job(spark: SparkSession, tables_dir: str, cases=tuple(STATE_
 
 
 def signup_metrics_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Account signup figures over users.created_at."""
     return reports.signup_metrics(_t(spark, tables_dir, "users"), "created_at", as_of)
 
 
 def signup_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Signup figures for all accounts and for this product's users."""
     return reports.signup_report(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "signups"), as_of)
 
 
 def platform_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures in one row."""
     return reports.platform_totals(
         _t(spark, tables_dir, "users"), _t(spark, tables_dir, "searches"), _t(spark, tables_dir, "jobs"),
         _t(spark, tables_dir, "matches"),
@@ -170,10 +178,12 @@ def platform_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_ownership_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, archived and total searches per account."""
     return reports.search_ownership(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "searches"))
 
 
 def inspect_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ingest diagnostics as tagged rows."""
     return reports.inspect_report(_t(spark, tables_dir, "jobs"), as_of)
 
 
