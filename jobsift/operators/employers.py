@@ -25,15 +25,20 @@ def logo_url(domain: Column) -> Column:
     return F.concat(F.lit(rules.LOGO_URL_PREFIX), domain, F.lit(rules.LOGO_URL_SUFFIX))
 
 
-def employer_directory(employers: DataFrame) -> DataFrame:
+def merge_directory(employers: DataFrame) -> DataFrame:
     """Merge directory layers by key: the last values win, the first position stays;
-    NULL sectors become empty; logo links added; sort_rank by lower-cased name."""
+    NULL sectors become empty; logo links added."""
     last = F.max_by(F.struct("name", "url", "domain", "keywords", "sectors"), F.col("ordinal"))
     merged = employers.groupBy("key").agg(F.min("ordinal").alias("position"), last.alias("v")).select(
         "key", F.col("position").cast("int").alias("position"), "v.*")
     merged = merged.withColumn("sectors", F.coalesce(F.col("sectors"), F.array().cast("array<string>")))
-    merged = merged.withColumn("logo_url", logo_url(F.col("domain")))
-    ranked = sequence.ordinal(merged, [F.lower(F.col("name")), F.col("position")], "sort_rank")
+    return merged.withColumn("logo_url", logo_url(F.col("domain")))
+
+
+def employer_directory(employers: DataFrame) -> DataFrame:
+    """The merged directory with sort_rank, its position when sorted by lower-cased
+    name (ties by position)."""
+    ranked = sequence.ordinal(merge_directory(employers), [F.lower(F.col("name")), F.col("position")], "sort_rank")
     return ranked.withColumn("sort_rank", F.col("sort_rank").cast("int"))
 
 

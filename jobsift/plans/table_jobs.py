@@ -230,12 +230,12 @@ def employer_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_employers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = _t(spark, tables_dir, "jobs").select(F.col("company").alias("name")).filter(F.col("name").isNotNull())
-    return emp.resolve_employers(names, emp.employer_directory(_t(spark, tables_dir, "employers")))
+    return emp.resolve_employers(names, emp.merge_directory(_t(spark, tables_dir, "employers")))
 
 
 def careers_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = _t(spark, tables_dir, "jobs").select(F.col("company").alias("name")).filter(F.col("name").isNotNull())
-    return emp.careers_links(names, emp.employer_directory(_t(spark, tables_dir, "employers")))
+    return emp.careers_links(names, emp.merge_directory(_t(spark, tables_dir, "employers")))
 
 
 
