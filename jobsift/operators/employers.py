@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.columns import py_strip
 from ..functions.text import strip_legal_suffix
-from . import sequence
+from . import joins, sequence
 
 
 def logo_url(domain: Column) -> Column:
@@ -100,9 +100,10 @@ def careers_links(names: DataFrame, directory: DataFrame) -> DataFrame:
     base = names.select("name").distinct().select("name", py_strip(F.col("name")).alias("_clean"))
     base = base.filter(F.col("_clean") != "")
     resolved = resolve_employers(base.select(F.col("_clean").alias("name")), directory).withColumnRenamed("name", "_clean")
-    out = base.join(resolved, "_clean", "left").join(
-        directory.select("key", F.col("name").alias("d_name"), F.col("url").alias("d_url"), F.col("domain").alias("d_domain")),
-        "key", "left")
+    entries = directory.select(F.col("key").alias("_d_key"), F.col("name").alias("d_name"), F.col("url").alias("d_url"),
+                               F.col("domain").alias("d_domain"))
+    # Most names may resolve to no entry; their NULL keys are spread, not piled up.
+    out = joins.left_join_spread_nulls(base.join(resolved, "_clean", "left"), entries, "key", "_d_key")
     hit = F.col("key").isNotNull()
     search_url = F.concat(F.lit(rules.SEARCH_URL_PREFIX), percent_encode(F.concat(F.col("_clean"), F.lit(" careers"))))
     return out.select(

@@ -23,7 +23,7 @@ from ..functions.columns import (
 )
 from ..session import ensure_checkpoint_dir
 from ..sources import feeds
-from . import sequence
+from . import joins, sequence
 
 POSTING_COLUMNS = [
     "source", "external_id", "title", "company", "sector", "level", "location_name", "lat", "lng", "state",
@@ -218,8 +218,8 @@ def board_fields(items: DataFrame, gazetteer: DataFrame | None = None) -> DataFr
     if gazetteer is None:
         out = _select(out, {"lat": "CAST(NULL AS DOUBLE)", "lng": "CAST(NULL AS DOUBLE)"})
     else:
-        g = gazetteer.select(F.col("place_key"), F.col("lat").alias("_g_lat"), F.col("lng").alias("_g_lng"))
-        out = out.join(g, "place_key", "left").withColumnRenamed("_g_lat", "lat").withColumnRenamed("_g_lng", "lng")
+        g = gazetteer.select(F.col("place_key").alias("_g_key"), F.col("lat").alias("lat"), F.col("lng").alias("lng"))
+        out = joins.left_join_spread_nulls(out, g, "place_key", "_g_key")
     return _finish(out.drop("_loc", "_content"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import geo
 from ..functions.columns import epoch_micros
-from . import matching, sequence
+from . import joins, matching, sequence
 
 
 def _dedupe_key() -> list[Column]:
@@ -91,8 +91,9 @@ def notification_feed(notifications: DataFrame, searches: DataFrame, k: int = 10
         notifications, ["user_id"],
         [F.col("created_at").desc_nulls_first(), F.col("notification_id").asc()], k,
     )
-    names = searches.select(F.col("search_id").alias("watchlist_id"), F.col("name").alias("_name"))
-    out = ranked.join(names, "watchlist_id", "left")
+    names = searches.select(F.col("search_id").alias("_sid"), F.col("name").alias("_name"))
+    # Alerts of other products often have no search; spread those instead of piling them up.
+    out = joins.left_join_spread_nulls(ranked, names, "watchlist_id", "_sid")
     return out.select(
         "user_id", F.col("rank").cast("int").alias("rank"), "notification_id", "message", "created_at",
         "watchlist_id", F.coalesce(F.col("source_type"), F.lit("")).alias("source_type"), "source_ref_id",

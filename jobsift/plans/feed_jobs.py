@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import classify, location, rules, text
 from ..functions.columns import py_strip, vtext
-from ..operators import normalize
+from ..operators import joins, normalize
 from ..sources import feeds, geocoder
 from ..sources.tables import read_table
 from ..session import ensure_checkpoint_dir
@@ -189,10 +189,11 @@ def attach_coordinates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board postings' coordinates from the gazetteer, and which places were never looked up."""
     jobs = read_table(spark, tables_dir, "jobs").filter(F.col("source") == rules.BOARD)
     g = gazetteer_of(spark, tables_dir).select(
-        "place_key", F.col("lat").alias("g_lat"), F.col("lng").alias("g_lng"), F.lit(True).alias("known"))
+        F.col("place_key").alias("_g_key"), F.col("lat").alias("g_lat"), F.col("lng").alias("g_lng"),
+        F.lit(True).alias("known"))
     needs = (py_strip(F.col("location_name")) != "") & (F.col("is_remote") == F.lit(False))
     keyed = jobs.select("job_id", F.when(needs, normalize.place_key(F.col("location_name"))).alias("place_key"))
-    out = keyed.join(g, "place_key", "left")
+    out = joins.left_join_spread_nulls(keyed, g, "place_key", "_g_key")
     lookup = (
         F.when(F.col("place_key").isNull(), F.lit("skipped"))
         .when(F.col("known").isNull(), F.lit("unknown"))
