@@ -89,3 +89,44 @@ def test_geocode_retries(spark, folder):
     got = sorted(r.place_key for r in FJ.geocode_retries_job(spark, folder).collect())
     want = sorted(k for k, (lat, lng) in gazetteer(folder).items() if lat is None or lng is None)
     assert got == want
+
+
+def test_attach_coordinates(spark, folder):
+    import pandas as pd
+    from feed_reference import gazetteer
+
+    gaz = gazetteer(folder)
+    jobs = pd.read_parquet(f"{folder}/jobs.parquet")
+    want = []
+    for _, r in jobs[jobs.source == "greenhouse"].iterrows():
+        place = r["location_name"]
+        if place is None or not place.strip() or r["is_remote"]:
+            want.append((r["job_id"], None, "skipped", None, None))
+            continue
+        key = place.strip().lower()
+        if key not in gaz:
+            want.append((r["job_id"], key, "unknown", None, None))
+        elif gaz[key][0] is None:
+            want.append((r["job_id"], key, "miss", None, None))
+        else:
+            want.append((r["job_id"], key, "hit", *gaz[key]))
+    got = [(r.job_id, r.place_key, r.lookup, r.lat, r.lng) for r in FJ.attach_coordinates_job(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_places_to_geocode(spark, folder):
+    from collections import Counter
+
+    from feed_reference import gazetteer
+
+    gaz = gazetteer(folder)
+    want = Counter()
+    for r in normalized(folder):
+        if r["source"] != "greenhouse" or r["reason"] is not None:
+            continue
+        if r["location_name"] and not r["is_remote"]:
+            key = r["location_name"].strip().lower()
+            if key not in gaz:
+                want[key] += 1
+    got = {r.place_key: r.postings for r in FJ.places_to_geocode_job(spark, folder).collect()}
+    assert got == dict(want)
