@@ -130,3 +130,20 @@ def test_places_to_geocode(spark, folder):
                 want[key] += 1
     got = {r.place_key: r.postings for r in FJ.places_to_geocode_job(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_rule_jobs_over_all_items(spark, folder):
+    ref = {(r["source"], r["pull_id"], r["scope_rank"], r["page"], r["pos"]): r
+           for r in normalized(folder) if r["reason"] != "bad_record"}
+    key = ["source", "pull_id", "scope_rank", "page", "pos"]
+    remote = {tuple(r[k] for k in key): r.is_remote for r in FJ.flag_remote_job(spark, folder).collect()}
+    pay = {tuple(r[k] for k in key): (r.salary_min, r.salary_max) for r in FJ.annualize_salary_job(spark, folder).collect()}
+    desc = {tuple(r[k] for k in key): r.description for r in FJ.clean_descriptions_job(spark, folder).collect()}
+    coords = {tuple(r[k] for k in key): (r.lat, r.lng) for r in FJ.clean_coordinates_job(spark, folder).collect()}
+    assert set(ref) <= set(remote) and set(ref) <= set(desc)
+    for k, r in ref.items():
+        assert remote[k] == r["is_remote"], k
+        assert desc[k] == r["description"], k
+        if r["source"] != "greenhouse":
+            assert tuple(norm(x) for x in pay[k]) == (norm(r["salary_min"]), norm(r["salary_max"])), k
+            assert tuple(norm(x) for x in coords[k]) == (norm(r["lat"]), norm(r["lng"])), k
