@@ -358,3 +358,12 @@ WITH a AS (
 SELECT row_number() OVER (ORDER BY tier_rank, n DESC, raw) AS rank, place, tier, n AS searches
 FROM firsts WHERE k = 1 ORDER BY tier_rank, n DESC, raw LIMIT 3
 """.replace("{titles}", ", ".join(f"('{c}', '{n.title()}')" for n, c in rules.STATE_NAME_TO_CODE))
+
+CREATE_SEARCHES_SQL = """
+WITH v AS (""" + VALIDATE_SEARCHES_SQL + """)
+SELECT request_id,
+       CASE WHEN error IS NULL THEN (SELECT max(search_id) FROM searches)
+            + row_number() OVER (PARTITION BY error IS NULL ORDER BY request_id) END AS search_id,
+       error
+FROM v
+"""

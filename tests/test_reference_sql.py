@@ -48,6 +48,7 @@ CASES = {
     "employer_directory": (TJ.employer_directory_job, employers.EMPLOYER_DIRECTORY_SQL),
     "validate_searches": (TJ.validate_searches_job, searches.VALIDATE_SEARCHES_SQL),
     "target_locations": (TJ.target_locations_job, searches.TARGET_LOCATIONS_SQL),
+    "create_searches": (TJ.create_searches_job, searches.CREATE_SEARCHES_SQL),
 }
 
 
