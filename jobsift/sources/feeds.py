@@ -24,8 +24,18 @@ ITEM_COLUMNS = ["source", "pull_id", "scope", "scope_rank", "page", "pos", "fetc
 
 
 def landed(feed_responses: DataFrame) -> DataFrame:
-    """Responses with re-landed copies dropped, partitioned by (source, pull_id)."""
-    return feed_responses.repartition("source", "pull_id").dropDuplicates()
+    """Responses with re-landed copies dropped, partitioned by (source, pull_id).
+
+    Each page is tagged with the shuffle partition it landed in. The tag is not
+    deterministic, so Spark keeps the per-feed `source` filters above it instead
+    of pushing them into the scan; the feeds' identical scan-and-shuffle subtrees
+    can then be reused (the executed plan shows a reused exchange) instead of
+    the landed table being read once per feed.
+    """
+    deduped = feed_responses.repartition("source", "pull_id").dropDuplicates()
+    tagged = deduped.withColumn("_landing_part", F.spark_partition_id())
+    # The tag is read (by a condition that always holds) so that it is not pruned away.
+    return tagged.filter(F.col("_landing_part") >= 0).drop("_landing_part")
 
 
 def _paged(pages: DataFrame, group: list[str], items: Column, count: Column, page_size: int, cap: Column) -> DataFrame:
