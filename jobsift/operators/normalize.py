@@ -21,7 +21,7 @@ from ..functions.columns import (
     STRIP_RE, first_truthy_sql, is_array_sql, is_object_sql, py_strip_sql, q, sql, text_or_empty_sql, truthy_sql,
     vfield_sql, vtext_sql,
 )
-from ..session import ensure_checkpoint_dir
+from ..session import checkpointed
 from ..sources import feeds
 from . import joins, sequence
 
@@ -297,11 +297,5 @@ def normalize_feed_pages(feed_responses: DataFrame, gazetteer: DataFrame | None
     The accepted postings are checkpointed once, so the page offsets and the final
     rows read the same materialized items instead of normalizing twice.
     """
-    fields = accepted(feed_fields(feed_responses, gazetteer)).drop("item_v").transform(_checkpointed)
+    fields = accepted(feed_fields(feed_responses, gazetteer)).drop("item_v").transform(checkpointed)
     return with_arrival_order(fields)
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize `df` once in the shared checkpoint folder, cutting its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -16,7 +16,7 @@ from ..functions.columns import py_strip, vtext
 from ..operators import joins, normalize
 from ..sources import feeds, geocoder
 from ..sources.tables import read_table
-from ..session import ensure_checkpoint_dir
+from ..session import checkpointed
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def rejected_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def union_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag union of the accepted postings of all feeds, in arrival order."""
-    accepted = normalize.accepted(_fields(spark, tables_dir)).drop("item_v").transform(_checkpointed)
+    accepted = normalize.accepted(_fields(spark, tables_dir)).drop("item_v").transform(checkpointed)
     return normalize.with_arrival_order(accepted).select(
         "seq", "source", "external_id", "pull_id", "title", "company", "sector", "level", "state", "is_remote",
         "posted_at")
@@ -213,11 +213,6 @@ def places_to_geocode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wanted.join(known, "place_key", "left_anti").groupBy("place_key").agg(F.count(F.lit(1)).alias("postings"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize `df` once in the shared checkpoint folder, cutting its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def geocode_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places whose latest stored geocoder lookup gave no coordinates, to look up again."""
