@@ -29,7 +29,7 @@ def landed(feed_responses: DataFrame) -> DataFrame:
     Each page is tagged with the shuffle partition it landed in. The tag is not
     deterministic, so Spark keeps the per-feed `source` filters above it instead
     of pushing them into the scan; the feeds' identical scan-and-shuffle subtrees
-    can then be reused (the executed plan shows a reused exchange) instead of
+    are then reused (the executed plan shows one scan and reused exchanges) instead of
     the landed table being read once per feed.
     """
     deduped = feed_responses.repartition("source", "pull_id").dropDuplicates()

@@ -88,10 +88,14 @@ def load_table(df: DataFrame, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     defaults = DEFAULTS.get(name, {})
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name in present:
+        if present.get(field.name) == field.dataType:
+            # Plain references keep the read's plan identical wherever the table is used,
+            # so Spark can reuse one scan and shuffle of it.
+            cols.append(F.col(field.name))
+        elif field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
