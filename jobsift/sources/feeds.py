@@ -32,10 +32,13 @@ def landed(feed_responses: DataFrame) -> DataFrame:
     are then reused (the executed plan shows one scan and reused exchanges) instead of
     the landed table being read once per feed.
     """
-    deduped = feed_responses.repartition("source", "pull_id").dropDuplicates()
-    tagged = deduped.withColumn("_landing_part", F.spark_partition_id())
+    # Identical copies share (source, pull_id), so they land in the same partition and
+    # get the same tag; dropping duplicates with the tag included is unchanged, and
+    # each feed's filter then sits below its own dedupe, above the shared shuffle.
+    tagged = feed_responses.repartition("source", "pull_id").withColumn("_landing_part", F.spark_partition_id())
+    deduped = tagged.dropDuplicates()
     # The tag is read (by a condition that always holds) so that it is not pruned away.
-    return tagged.filter(F.col("_landing_part") >= 0).drop("_landing_part")
+    return deduped.filter(F.col("_landing_part") >= 0).drop("_landing_part")
 
 
 def _paged(pages: DataFrame, group: list[str], items: Column, count: Column, page_size: int, cap: Column) -> DataFrame:
