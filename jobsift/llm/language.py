@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import read_corpus, split_hash
+from .text import limit_batches, read_corpus, split_hash
 
 REFERENCE_DOCS = 100  # labelled documents taken per language
-REFERENCE_CHARS = 400  # characters taken from each
+REFERENCE_CHARS = 200  # characters taken from each
 UNKNOWN = "und"
 SEGMENT = 512  # characters parsed in a row; a phrase ends where a segment does
 SPACE, ABSENT, PADDING = 0, 1, 2  # symbols before those of the letters
@@ -70,7 +70,7 @@ def suffix_automaton(symbols: list[int], size: int) -> np.ndarray:
     return np.array(moves, np.int32)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parsers(references: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     """The alphabet of all references, and for each a flat table of (next state << 1 | a phrase starts here)."""
     seen = sorted({c for _, text in references for c in text.lower() if c.isalpha()})
@@ -121,6 +121,7 @@ def reference_texts(labelled: DataFrame, docs: int = REFERENCE_DOCS, chars: int
     Takes the first `chars` characters of at most `docs` documents a language, chosen by a hash of their id,
     so what reaches the driver is bounded by the number of languages. Null texts and languages are left out.
     """
+    limit_batches(labelled.sparkSession)
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "excerpt")
     chosen = known.select("lang", "doc_id", F.substring("text", 1, chars).alias("excerpt")) \

@@ -24,7 +24,7 @@ WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating
 SHARE = 1.5  # words of the mix, as a multiple of the words of all sources
 MOST_PASSES = 2  # how often a document may be taken
 BLOCK_WORDS = 1 << 14
-SHARD_BLOCKS = 1 << 11
+SHARD_BLOCKS = 1 << 8
 SEED = 42
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 from . import golay
 from .components import connected_components
-from .text import read_corpus, split_words
+from .text import limit_batches, read_corpus, split_words
 
 SHINGLE_WORDS = 4
 MAX_BITS = golay.MAX_DISTANCE
@@ -52,6 +52,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows["doc_id"], "print": [simhash(t, shingle_words) for t in rows["text"]]})
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(of, "doc_id long, print long")
 
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import NULL_ID, read_corpus, split_words
+from .text import NULL_ID, limit_batches, read_corpus, split_words
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -117,6 +117,7 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     never remove each other's words. Other columns pass through, but incoming columns named n_words and
     n_removed are replaced.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed")
     columns = [f"c{i}" for i in range(len(docs.columns))]  # own names, so that no other column can clash
     doc_id, text = (columns[docs.columns.index(c)] for c in ("doc_id", "text"))

@@ -12,7 +12,19 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NULL_ID = 2**63 - 1  # where a null document id sorts: after every real one
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python workers in small batches, so that their memory stays small. A session that
+    already asks for smaller batches keeps them."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
