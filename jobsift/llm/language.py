@@ -153,7 +153,8 @@ def identify(text: Column, references: tuple[tuple[str, str], ...]) -> Column:
             out.append(pd.DataFrame({"lang_pred": names[np.where(letters, best, -1)], "score": np.where(letters, 1 / odds, 0.0)}))
         return pd.concat(out) if out else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return of(text) if references else F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    # Marked so that Spark computes it once, also when a filter uses it.
+    return of.asNondeterministic()(text) if references else F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

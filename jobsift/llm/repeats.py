@@ -159,7 +159,8 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
             out.append((b" ".join(compress(words, ~gone)).decode() if n else value, len(words), n))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    judged = marked.join(_listed(owners, "owned"), "id", "left").withColumn("kept", kept(text, "single", "owned"))
+    # Marked so that Spark judges a text once, also when a filter uses the result.
+    judged = marked.join(_listed(owners, "owned"), "id", "left").withColumn("kept", kept.asNondeterministic()(text, "single", "owned"))
     return judged.select(*(F.col("kept.text" if c == text else c).alias(name) for c, name in zip(columns, docs.columns)),
                          "kept.n_words", "kept.n_removed")
 
