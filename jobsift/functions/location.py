@@ -12,6 +12,7 @@ from pyspark.sql import Column
 
 from . import rules
 from .columns import bind_sql, contains_sql, is_number_sql, is_string_sql, py_strip_sql, q, sql, vtext_sql
+from .text import DECIMAL_RE
 
 # One alternation of all state names, longest first, so that at any position the
 # longest name wins; among all names found the longest (then the earliest in table
@@ -73,7 +74,7 @@ def clean_axis_sql(v: str) -> tuple[str, str]:
         absent = (f"({x} IS NULL OR {t} = 'VOID' OR ({is_string_sql(x)} AND ({txt} = '' OR {txt} = '0')) "
                   f"OR ({is_number_sql(x)} AND {num} = 0) OR ({t} = 'BOOLEAN' AND {txt} = 'false'))")
         value = (f"(CASE WHEN {is_number_sql(x)} THEN {num} "
-                 f"WHEN {is_string_sql(x)} THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
+                 f"WHEN {is_string_sql(x)} AND {txt} RLIKE {q(DECIMAL_RE)} THEN try_cast({py_strip_sql(txt)} AS DOUBLE) END)")
         return (f"named_struct('v', CASE WHEN {absent} THEN CAST(NULL AS DOUBLE) ELSE {value} END, "
                 f"'bad', NOT {absent} AND {value} IS NULL)")
 

@@ -125,7 +125,7 @@ def strip_legal_suffix(name: Column) -> Column:
 def slug_candidates(company: Column) -> Column:
     """Up to three ordered board keys for a company: words joined by '-', words run
     together, and the first word, without repeats. Empty when nothing is left."""
-    s = py_strip(F.regexp_replace(strip_legal_suffix(company), r"(?U)[^\w\s\-]", ""))
+    s = py_strip(F.regexp_replace(strip_legal_suffix(company), r"(?U)[^\p{L}\p{N}_\s\-]", ""))
     hyphen = F.regexp_replace(s, r"(?U)\s+", "-")
     concat = F.regexp_replace(s, r"(?U)\s+", "")
     first = F.element_at(F.split(s, r"(?U)\s+"), 1)

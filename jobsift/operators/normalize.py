@@ -39,15 +39,6 @@ def _reject_reason_sql(external_id: str, date_text: str) -> str:
             f"WHEN NOT {text.posted_at_valid_sql(date_text)} THEN 'bad_date' END)")
 
 
-def _with_page_rank(df: DataFrame) -> DataFrame:
-    """Rank of each accepted item among the accepted items of its page. The window
-    groups by a superset of (source, pull_id), the keys the landed pages are
-    already partitioned by, so it needs no shuffle."""
-    ok = F.col("reject_reason").isNull()
-    w = Window.partitionBy("source", "pull_id", "scope_rank", "page", ok).orderBy("pos")
-    return df.withColumn("_page_rank", F.when(ok, F.row_number().over(w)))
-
-
 def _finish(df: DataFrame) -> DataFrame:
     """Columns shared by every feed, computed from the per-feed fields."""
     return df.select(
@@ -114,8 +105,8 @@ def federal_fields(items: DataFrame) -> DataFrame:
         "description": text.cut_description_sql("_description"),
         "reject_reason": _reject_reason_sql("external_id", "date_text"),
     })
-    return _finish(_with_page_rank(out.drop(*[c for c in out.columns if c.startswith("_") and c.endswith("_v")
-                                               or c.startswith("_v_") or c in ("_has_rem", "_description")])))
+    return _finish(out.drop(*[c for c in out.columns if c.startswith("_") and c.endswith("_v")
+                                               or c.startswith("_v_") or c in ("_has_rem", "_description")]))
 
 
 def aggregator_fields(items: DataFrame) -> DataFrame:
@@ -154,8 +145,8 @@ def aggregator_fields(items: DataFrame) -> DataFrame:
         "description": text.cut_description_sql("_description"),
         "reject_reason": _reject_reason_sql("external_id", "date_text"),
     })
-    return _finish(_with_page_rank(out.drop(*[c for c in out.columns if c.startswith("_v_") or c.endswith("_v")
-                                               or c in ("_company", "_description")])))
+    return _finish(out.drop(*[c for c in out.columns if c.startswith("_v_") or c.endswith("_v")
+                                               or c in ("_company", "_description")]))
 
 
 def _office_names_sql() -> str:
@@ -211,7 +202,6 @@ def board_fields(items: DataFrame, gazetteer: DataFrame | None = None) -> DataFr
         "state_hint": "CAST(NULL AS STRING)",
     })
     out = out.withColumn("description", text.clean_description(F.col("_content"), markup=True))
-    out = _with_page_rank(out)
     out = _select(out, {"place_key": f"CASE WHEN location_name != '' AND NOT is_remote "
                                      f"THEN {place_key_sql('location_name')} END"})
     out = out.withColumnRenamed("company", "company_queried").withColumnRenamed("_company", "company")
@@ -267,20 +257,21 @@ def arrival_key() -> Column:
     return F.struct("pull_id", "scope_rank", "page", "pos")
 
 
-def with_arrival_order(postings: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def with_arrival_order(postings: DataFrame) -> DataFrame:
     """Add seq, the 1-based arrival ordinal by (pull_id, scope_rank, page, pos).
 
-    seq = (accepted items on all earlier pages) + (rank within the page). The
-    page offsets come from a table with one row per page, broadcast only when its
-    row count is within `broadcast_rows`.
+    Feeds and companies can share a pull id; their postings at the same position
+    follow in the order of source and company asked for. seq = (postings on all
+    earlier pages) + (rank within the page), so only the table of pages, one row
+    each, is ordered as a whole. A page holds a few hundred postings at most.
     """
-    if "_page_rank" not in postings.columns:
-        return sequence.ordinal(postings, PAGE_KEY + ["pos"], "seq")
-    pages = postings.groupBy(*PAGE_KEY).agg(F.max("_page_rank").alias("_n"))
-    offsets = sequence.prefix_offsets(pages, PAGE_KEY, "_n", "_page_off").select(*PAGE_KEY, "_page_off")
-    small = offsets.count() <= broadcast_rows
-    out = postings.join(F.broadcast(offsets) if small else offsets, PAGE_KEY, "inner")
-    return out.withColumn("seq", (F.col("_page_off") + F.col("_page_rank")).cast("long")).drop("_page_off", "_page_rank")
+    asker = [F.coalesce("company_queried", F.lit(""))] if "company_queried" in postings.columns else []
+    page = Window.partitionBy(*PAGE_KEY)
+    ranked = postings.withColumn("_rank", F.row_number().over(page.orderBy("pos", "source", *asker)))
+    pages = postings.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sequence.prefix_offsets(pages, PAGE_KEY, "_n", "_before").select(*PAGE_KEY, "_before")
+    return ranked.join(offsets, PAGE_KEY).withColumn("seq", (F.col("_before") + F.col("_rank")).cast("long")) \
+        .drop("_before", "_rank")
 
 
 def union_feeds(*normalized: DataFrame) -> DataFrame:

@@ -16,11 +16,14 @@ from ..functions.columns import py_strip, vtext
 from ..operators import joins, normalize
 from ..sources import feeds, geocoder
 from ..sources.tables import read_table
+from .store import Snapshots
 from ..session import checkpointed
 
 
-def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_responses")
+def _responses(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """The landed responses; with `source`, the scan reads that feed's bodies only."""
+    landed = read_table(spark, tables_dir, "feed_responses")
+    return landed if source is None else landed.where(F.col("source") == source)
 
 
 def gazetteer_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,22 +42,28 @@ ITEM_KEY = ["source", "pull_id", "scope_rank", "page", "pos"]
 
 def scan_federal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per item of the federal pages each pull read."""
-    return feeds.scan_federal(_responses(spark, tables_dir))
+    return feeds.scan_federal(_responses(spark, tables_dir, rules.FEDERAL))
 
 
 def scan_aggregator_job(spark: SparkSession, tables_dir: str, stop_on: str = "normalized") -> DataFrame:
     """One row per item of the aggregator pages each (pull, place) read."""
-    return feeds.scan_aggregator(_responses(spark, tables_dir), stop_on)
+    return feeds.scan_aggregator(_responses(spark, tables_dir, rules.AGGREGATOR), stop_on)
 
 
 def scan_boards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per posting of each watched company's usable board response."""
-    return feeds.scan_boards(_responses(spark, tables_dir))
+    return feeds.scan_boards(_responses(spark, tables_dir, rules.BOARD))
 
 
 def resolve_boards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first slug per board request whose response is a board object."""
-    return feeds.resolve_boards(_responses(spark, tables_dir))
+    return feeds.resolve_boards(_responses(spark, tables_dir, rules.BOARD))
+
+
+def unreadable_responses_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Write the quarantine of landed responses that can't be read, each with its reason."""
+    found = feeds.unreadable_responses(_responses(spark, tables_dir))
+    return Snapshots(spark, store).write(found, "unreadable_responses")
 
 
 # --- normalizers -------------------------------------------------------------------------
@@ -65,21 +74,21 @@ _COMMON = ["source", "external_id", "title", "company", "sector", "level", "loca
 
 def normalize_federal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Federal items in the common posting schema."""
-    f = normalize.accepted(normalize.federal_fields(feeds.federal_items(_responses(spark, tables_dir))))
+    f = normalize.accepted(normalize.federal_fields(feeds.federal_items(_responses(spark, tables_dir, rules.FEDERAL))))
     return f.select("pull_id", "page", "pos", *_COMMON, "salary_min", "salary_max", "salary_currency", "description",
                     "url", "posted_at")
 
 
 def normalize_aggregator_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aggregator items in the common posting schema."""
-    f = normalize.accepted(normalize.aggregator_fields(feeds.aggregator_items(_responses(spark, tables_dir))))
+    f = normalize.accepted(normalize.aggregator_fields(feeds.aggregator_items(_responses(spark, tables_dir, rules.AGGREGATOR))))
     return f.select("pull_id", "scope_rank", "page", "pos", *_COMMON, "salary_min", "salary_max", "description",
                     "url", "posted_at")
 
 
 def normalize_boards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board postings in the common posting schema, with gazetteer coordinates."""
-    f = normalize.accepted(normalize.board_fields(feeds.board_items(_responses(spark, tables_dir)),
+    f = normalize.accepted(normalize.board_fields(feeds.board_items(_responses(spark, tables_dir, rules.BOARD)),
                                                   gazetteer_of(spark, tables_dir)))
     return f.select("pull_id", "company_queried", "pos", *_COMMON, "description", "url", "posted_at")
 
@@ -107,25 +116,25 @@ def normalize_feed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_by_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = feeds.federal_items(_responses(spark, tables_dir))
+    items = feeds.federal_items(_responses(spark, tables_dir, rules.FEDERAL))
     codes = items.select(vtext("item_v", "$.MatchedObjectDescriptor.JobCategory[0].Code").alias("code")).distinct()
     return codes.select("code", classify.sector_by_series("code").alias("sector"))
 
 
 def sector_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = feeds.aggregator_items(_responses(spark, tables_dir))
+    items = feeds.aggregator_items(_responses(spark, tables_dir, rules.AGGREGATOR))
     tags = items.select(vtext("item_v", "$.category.tag").alias("tag")).distinct()
     return tags.select("tag", classify.sector_by_tag("tag").alias("sector"))
 
 
 def sector_by_department_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = feeds.board_items(_responses(spark, tables_dir))
+    items = feeds.board_items(_responses(spark, tables_dir, rules.BOARD))
     depts = items.select(vtext("item_v", "$.departments[0].name").alias("department")).distinct()
     return depts.select("department", classify.sector_by_department("department").alias("sector"))
 
 
 def level_by_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = feeds.federal_items(_responses(spark, tables_dir))
+    items = feeds.federal_items(_responses(spark, tables_dir, rules.FEDERAL))
     titles = items.select(vtext("item_v", "$.MatchedObjectDescriptor.PositionTitle").alias("title")).distinct()
     return titles.select("title", classify.level_by_grade("title").alias("level"))
 
@@ -181,8 +190,9 @@ def geocode_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geocoder.geocode_candidates(read_table(spark, tables_dir, "geocode_responses"))
 
 
-def build_gazetteer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gazetteer_of(spark, tables_dir)
+def build_gazetteer_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Write the gazetteer table."""
+    return Snapshots(spark, store).write(gazetteer_of(spark, tables_dir), "gazetteer")
 
 
 def attach_coordinates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +217,7 @@ def attach_coordinates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def places_to_geocode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board places postings need that the gazetteer has never looked up."""
-    items = normalize.accepted(normalize.board_fields(feeds.board_items(_responses(spark, tables_dir))))
+    items = normalize.accepted(normalize.board_fields(feeds.board_items(_responses(spark, tables_dir, rules.BOARD))))
     wanted = items.filter(F.col("place_key").isNotNull())
     known = gazetteer_of(spark, tables_dir).select("place_key")
     return wanted.join(known, "place_key", "left_anti").groupBy("place_key").agg(F.count(F.lit(1)).alias("postings"))
@@ -215,5 +225,5 @@ def places_to_geocode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geocode_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places whose latest stored geocoder lookup gave no coordinates, to look up again."""
-    return geocoder.failed_lookups(gazetteer_of(spark, tables_dir))
+    """Places whose latest stored geocoder lookup failed, to look up again."""
+    return geocoder.failed_lookups(read_table(spark, tables_dir, "geocode_responses"))

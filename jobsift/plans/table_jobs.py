@@ -35,7 +35,7 @@ def _gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted postings of all landed responses, with their arrival order."""
     fields = normalize.feed_fields(_t(spark, tables_dir, "feed_responses"), _gazetteer(spark, tables_dir))
-    return normalize.accepted(fields).drop("item_v", "_page_rank").withColumn("_arrival", normalize.arrival_key())
+    return normalize.accepted(fields).drop("item_v").withColumn("_arrival", normalize.arrival_key())
 
 
 # --- postings, matches, alerts -------------------------------------------------------------

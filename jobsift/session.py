@@ -36,6 +36,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last value winning, as JSON parsers commonly do. By default Spark reads
+    no part of a body that holds such an object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`), else a
     folder under the SQL warehouse, which a cluster keeps on shared storage."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.columns import is_object_sql, sql, truthy_sql, vfield_sql
+from ..session import accept_repeated_keys
 
 ITEM_COLUMNS = ["source", "pull_id", "scope", "scope_rank", "page", "pos", "fetched_at", "company", "item_v"]
 
@@ -32,6 +33,7 @@ def landed(feed_responses: DataFrame) -> DataFrame:
     are then reused (the executed plan shows one scan and reused exchanges) instead of
     the landed table being read once per feed.
     """
+    accept_repeated_keys(feed_responses.sparkSession)
     # Identical copies share (source, pull_id), so they land in the same partition and
     # get the same tag; dropping duplicates with the tag included is unchanged, and
     # each feed's filter then sits below its own dedupe, above the shared shuffle.
@@ -112,6 +114,18 @@ def board_items(feed_responses: DataFrame) -> DataFrame:
     return _explode_items(chosen.withColumn("page", F.coalesce(F.col("page"), F.lit(1))))
 
 
+def unreadable_responses(feed_responses: DataFrame) -> DataFrame:
+    """Responses whose body is not a JSON object, each with a reason; copies landed again count once."""
+    accept_repeated_keys(feed_responses.sparkSession)
+    # The parser ignores text after a value. Inside a list such text is an error, and a whole value is its only element.
+    listed = sql("try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>')")
+    parsed = feed_responses.dropDuplicates().withColumn("_list", listed).withColumn("_v", sql("CASE WHEN array_size(_list) = 1 THEN _list[0] END"))
+    reason = F.when(F.col("body").isNull(), "no_body").when(F.col("_v").isNull(), "bad_json") \
+        .when(~sql(is_object_sql("_v")), "not_object")
+    return parsed.withColumn("reason", reason).where("reason IS NOT NULL").select(
+        "source", "pull_id", "scope", "scope_rank", "page", "company", "fetched_at", "reason", "body")
+
+
 def all_items(feed_responses: DataFrame) -> DataFrame:
     """Items of all three feeds in one internal frame."""
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_object_sql, py_strip, sql, vtext_sql
+from ..session import accept_repeated_keys
 
 GEO_LAT = "$.geometry.location.lat"
 GEO_LNG = "$.geometry.location.lng"
@@ -22,6 +23,7 @@ def geocode_candidates(responses: DataFrame, max_results: int = 5) -> DataFrame:
     The first `max_results` results are taken and only then those without
     coordinates are dropped; ZERO_RESULTS gives no row.
     """
+    accept_repeated_keys(responses.sparkSession)
     df = responses.select("query", "fetched_at", py_strip(F.col("query")).alias("_q"),
                           F.try_parse_json("body").alias("_v"))
     status = vtext_sql("_v", "$.status")
@@ -51,22 +53,28 @@ def geocode_candidates(responses: DataFrame, max_results: int = 5) -> DataFrame:
     return cands.unionByName(errors)
 
 
-def build_gazetteer(responses: DataFrame) -> DataFrame:
-    """One row per place key (query stripped and lowered): coordinates of the first
-    result of the latest response, or NULLs for a remembered miss."""
+def _latest(responses: DataFrame) -> DataFrame:
+    """The latest response for each place key, parsed as _v."""
+    accept_repeated_keys(responses.sparkSession)
     df = responses.select(F.lower(py_strip(F.col("query"))).alias("place_key"), "fetched_at", "body").filter(
         F.col("place_key").isNotNull() & (F.col("place_key") != ""))
-    # Latest response per key; ties go to a present body, then the larger body text.
+    # Ties go to a present body, then the larger body text.
     order = F.struct(F.col("fetched_at"), F.col("body").isNotNull(), F.col("body"))
-    latest = df.groupBy("place_key").agg(F.max_by(F.col("body"), order).alias("body"))
-    latest = latest.withColumn("_v", F.try_parse_json("body"))
-    lat = f"try_variant_get(_v, '$.results[0].geometry.location.lat', 'double')"
-    lng = f"try_variant_get(_v, '$.results[0].geometry.location.lng', 'double')"
+    return df.groupBy("place_key").agg(F.max_by(F.col("body"), order).alias("body")).withColumn("_v", F.try_parse_json("body"))
+
+
+def build_gazetteer(responses: DataFrame) -> DataFrame:
+    """One row per place key (query stripped and lowered): coordinates of the first
+    result of the latest response, or NULLs for a remembered miss."""
+    lat = "try_variant_get(_v, '$.results[0].geometry.location.lat', 'double')"
+    lng = "try_variant_get(_v, '$.results[0].geometry.location.lng', 'double')"
     hit = f"({vtext_sql('_v', '$.status')} = 'OK' AND {lat} IS NOT NULL AND {lng} IS NOT NULL)"
-    return latest.select("place_key", sql(f"CASE WHEN {hit} THEN {lat} END").alias("lat"),
-                         sql(f"CASE WHEN {hit} THEN {lng} END").alias("lng"))
+    return _latest(responses).select("place_key", sql(f"CASE WHEN {hit} THEN {lat} END").alias("lat"),
+                                     sql(f"CASE WHEN {hit} THEN {lng} END").alias("lng"))
 
 
-def failed_lookups(gazetteer: DataFrame) -> DataFrame:
-    """Places whose latest lookup gave no coordinates, for a retry."""
-    return gazetteer.filter(F.col("lat").isNull() | F.col("lng").isNull()).select("place_key")
+def failed_lookups(responses: DataFrame) -> DataFrame:
+    """Places whose latest lookup failed, to look up again. A place the geocoder answered
+    for, with or without results, is not asked for again."""
+    status = f"coalesce({vtext_sql('_v', '$.status')}, '')"
+    return _latest(responses).where(sql(f"{status} NOT IN ('OK', 'ZERO_RESULTS')")).select("place_key")

@@ -43,6 +43,23 @@ def test_level_by_grade(spark):
     assert got == ["entry", "mid", "executive", "senior", "executive", "senior", "mid"]
 
 
+def test_grade_edges(spark):
+    cases = {"Clerk GS-7": "entry", "Clerk GS-8": "mid", "Clerk gs 12": "mid", "Engineer GS-14": "senior", "Counsel GS-15": "executive",
+             "Analyst ES-340": "executive", "Program Manager SES": "executive", "Adviser ES": "executive", "Nurse": "mid", "": "mid"}
+    assert one_col(spark, list(cases), classify.level_by_grade) == list(cases.values())
+
+
+def test_state_edges(spark):
+    cases = {"Boise,ID": "ID", "Paris, FR": None, "  ": None, "new york city": "NY", "Kansas City, Missouri": "MO",
+             "Arkansas": "AR", "Miami, fl": None, "Newark, NJ, USA": "NJ", "Georgian Bay": None}
+    assert one_col(spark, list(cases), location.state_from_text) == list(cases.values())
+
+
+def test_markup_edges(spark):
+    cases = {"a<br>b": "a b", "&amp;lt;": "&lt;", " x \n\t y ": "x y", "1 < 2": "1 < 2", "<p>caf&eacute;</p>": "café"}
+    assert one_col(spark, list(cases), lambda c: text.clean_description(F.col(c), markup=True)) == list(cases.values())
+
+
 def test_level_by_keywords(spark):
     got = one_col(spark, ["Senior Internal Auditor", "Line Cook", "Team Lead", "CEO", "Staff Designer", ""],
                   classify.level_by_keywords)
@@ -101,9 +118,10 @@ def test_coordinates_and_pay(spark):
         {"id": "2", "latitude": "0.0", "longitude": 5, "salary_min": 20.0, "salary_max": None},
         {"id": "3", "latitude": 5, "longitude": "x"},
         {"id": "4", "latitude": "0", "longitude": ""},
+        {"id": "5", "latitude": "12d", "longitude": 5},
     ]
     out = normalize.aggregator_fields(_items(spark, "adzuna", items)).orderBy("pos").collect()
-    assert [(r.lat, r.lng) for r in out] == [(None, 5.0), (0.0, 5.0), (None, None), (None, None)]
+    assert [(r.lat, r.lng) for r in out] == [(None, 5.0), (0.0, 5.0), (None, None), (None, None), (None, None)]
     assert [(r.salary_min, r.salary_max) for r in out[:2]] == [(20.0, None), (20.0, None)]
     # Federal: one bad bound nulls both; hourly pay is annualized.
     fed = [

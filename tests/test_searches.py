@@ -5,6 +5,8 @@ All rows below are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from jobsift.operators import employers, searches
@@ -152,3 +154,17 @@ def test_watched_companies_trim_spaces_only(spark):
     ])
     got = sorted(r.company for r in searches.watched_companies(base).collect())
     assert got == ["\tLumen", "Lumen", "lumen"]
+
+
+@pytest.mark.parametrize("patch, want", [
+    ({"where_mode": " STATE ", "state_code": " tx "}, ("state", "25", None, None, "TX")),
+    ({"where_mode": " Anywhere "}, ("anywhere", "25", None, None, None)),
+    ({"radius_value": "10"}, ("address", "10", 39.5, "Reno", None)),
+    ({"radius_value": "11"}, ("address", "25", 39.5, "Reno", None)),
+    ({"where_mode": "nowhere", "name": "x"}, ("address", "25", 39.5, "Reno", None)),
+    ({"state_code": "ZZ"}, ("address", "25", 39.5, "Reno", None)),
+])
+def test_single_patches(spark, patch, want):
+    base = _searches(spark, [(2, 7, "b", None, None, None, "Reno", 39.5, -119.8, "25", "address", None, "realtime", False, False, T0)])
+    row = searches.apply_search_patches(base, _patch(spark, [{"search_id": 2, "user_id": 7, "seq": 1, **patch}]))[0].first()
+    assert (row.where_mode, row.radius_value, row.lat, row.location_name, row.state_code) == want
