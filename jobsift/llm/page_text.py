@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sequence import grouped_ordinal
-from .text import read_corpus
+from .text import limit_batches, read_corpus
 
 # Elements whose content is code or can't be seen; they end at their first end tag.
 RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|math"
@@ -111,23 +111,25 @@ def aligned(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return found
 
 
-def _parsed(pages: pd.Series) -> pd.DataFrame:
-    out = []
-    for lines, in_article in map(text_lines, pages):
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines))
-        out.append(("\n".join(lines), bytes(in_article), hashes.tobytes()))
-    return pd.DataFrame(out, columns=["lines", "article", "hashes"])
+def _line_hashes(lines: list[str]) -> bytes:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).tobytes()
+
 
+def _hashed(pages: pd.Series) -> pd.Series:
+    return pd.Series([_line_hashes(text_lines(page)[0]) for page in pages], dtype=object)
 
-def _own_text(lines: pd.Series, article: pd.Series, hashes: pd.Series, path: pd.Series,
-              path_before: pd.Series, hashes_before: pd.Series, path_after: pd.Series, hashes_after: pd.Series) -> pd.Series:
+
+def _own_text(pages: pd.Series, path: pd.Series, path_before: pd.Series, hashes_before: pd.Series,
+              path_after: pd.Series, hashes_after: pd.Series) -> pd.Series:
     out = []
-    for text, kept, own, at, *beside in zip(lines, article, hashes, path, path_before, hashes_before, path_after, hashes_after):
-        neighbours = [(len(commonprefix((at, near))), other) for near, other in zip(beside[::2], beside[1::2]) if other is not None]
+    for page, at, *beside in zip(pages, path, path_before, hashes_before, path_after, hashes_after):
+        lines, in_article = text_lines(page)
+        own = _line_hashes(lines)
+        # A copy of the same page says nothing about the template.
+        neighbours = [(len(commonprefix((at, near))), other) for near, other in zip(beside[::2], beside[1::2]) if other not in (None, own)]
         _, other = max(neighbours, key=lambda n: n[0], default=(0, b""))
         shared = aligned(np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64))
-        stays = np.frombuffer(kept, bool) | ~shared
-        out.append(" ".join(line for line, stay in zip(text.split("\n"), stays) if stay))
+        out.append(" ".join(line for line, kept, gone in zip(lines, in_article, shared) if kept or not gone))
     return pd.Series(out, dtype=object)
 
 
@@ -135,23 +137,27 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of `pages` (page_id, url, html).
 
     Each page is compared with that neighbour in path order, on its host, whose path begins most like its own.
+    Only hashes of lines are ordered and exchanged between neighbours; the pages themselves move once.
+
     Null or empty pages have an empty text. Pages without a readable host count as one host; a page alone on its
     host loses only what its markup marks. Repeated rows come back as often as they came.
     """
-    parse = F.pandas_udf(_parsed, "lines string, article binary, hashes binary")
-    own_text = F.pandas_udf(_own_text, "string")
+    limit_batches(pages.sparkSession)
     site = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
-    parsed = pages.select("page_id", "url", F.lower(F.regexp_extract(url, site, 1)).alias("host"), F.regexp_extract(url, site, 2).alias("path"),
-                          parse("html").alias("page")).select("page_id", "url", "host", "path", "page.*")
-    ranked = grouped_ordinal(parsed, ["host"], ["path", "url", "page_id"], "place")
+    host, path = F.lower(F.regexp_extract(url, site, 1)), F.regexp_extract(url, site, 2)
+    hashed = pages.select("page_id", "url", F.pandas_udf(_hashed, "binary")("html").alias("hashes"))
+    once = hashed.groupBy("page_id", "url").agg(F.max("hashes").alias("hashes")).withColumns({"host": host, "path": path})
+    ranked = grouped_ordinal(once, ["host"], ["path", "url", "page_id"], "place")
 
     def neighbour(name: str, step: int) -> DataFrame:
         return ranked.select("host", (F.col("place") + step).alias("place"), F.col("path").alias(f"path_{name}"), F.col("hashes").alias(f"hashes_{name}"))
 
-    beside = ranked.join(neighbour("before", 1), ["host", "place"], "left").join(neighbour("after", -1), ["host", "place"], "left")
-    return beside.select("page_id", "url", own_text(
-        "lines", "article", "hashes", "path", "path_before", "hashes_before", "path_after", "hashes_after").alias("text"))
+    beside = ranked.drop("hashes", "path").join(neighbour("before", 1), ["host", "place"], "left") \
+        .join(neighbour("after", -1), ["host", "place"], "left").withColumnsRenamed({"page_id": "own_id", "url": "own_url"})
+    same = F.col("page_id").eqNullSafe(F.col("own_id")) & F.col("url").eqNullSafe(F.col("own_url"))
+    text = F.pandas_udf(_own_text, "string")("html", path, "path_before", "hashes_before", "path_after", "hashes_after")
+    return pages.select("page_id", "url", "html").join(beside, same, "left").select("page_id", "url", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
