@@ -112,7 +112,8 @@ def aligned(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _line_hashes(lines: list[str]) -> bytes:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64, len(lines)).tobytes()
+    """32 bits a line: enough, as only the lines of two neighbouring pages are ever compared."""
+    return np.fromiter(map(xxhash.xxh32_intdigest, lines), np.uint32, len(lines)).tobytes()
 
 
 def _hashed(pages: pd.Series) -> pd.Series:
@@ -128,7 +129,7 @@ def _own_text(pages: pd.Series, path: pd.Series, path_before: pd.Series, hashes_
         # A copy of the same page says nothing about the template.
         neighbours = [(len(commonprefix((at, near))), other) for near, other in zip(beside[::2], beside[1::2]) if other not in (None, own)]
         _, other = max(neighbours, key=lambda n: n[0], default=(0, b""))
-        shared = aligned(np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64))
+        shared = aligned(np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32))
         out.append(" ".join(line for line, kept, gone in zip(lines, in_article, shared) if kept or not gone))
     return pd.Series(out, dtype=object)
 
