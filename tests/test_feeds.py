@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 from feed_reference import normalized, scan_aggregator, scan_boards, scan_federal, with_seq
 from helpers import norm, rows_of
@@ -84,11 +85,14 @@ def test_rejected_items(spark, folder):
 
 
 def test_geocode_retries(spark, folder):
-    from feed_reference import gazetteer
-
-    got = sorted(r.place_key for r in FJ.geocode_retries_job(spark, folder).collect())
-    want = sorted(k for k, (lat, lng) in gazetteer(folder).items() if lat is None or lng is None)
-    assert got == want
+    lookups = pd.read_parquet(f"{folder}/geocode_responses.parquet")
+    latest = {}
+    for query, at, body in zip(lookups["query"], lookups["fetched_at"], lookups["body"]):
+        if key := query.strip().lower():
+            latest[key] = max(latest.get(key, (at, False, "")), (at, body is not None, body or ""))
+    answered = ('"status": "OK"', '"status": "ZERO_RESULTS"', '"status":"OK"', '"status":"ZERO_RESULTS"')
+    want = sorted(key for key, (_, _, body) in latest.items() if not any(status in body for status in answered))
+    assert sorted(r.place_key for r in FJ.geocode_retries_job(spark, folder).collect()) == want
 
 
 def test_attach_coordinates(spark, folder):
