@@ -94,7 +94,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     passes = placed.withColumn("pass", F.explode(F.array(*map(F.lit, range(MOST_PASSES))))) \
         .withColumn("at", F.col("place") - F.col("starts") + F.col("pass") * F.col("source_size")) \
         .withColumn("taken", F.least("words", F.round("target").cast("long") - F.col("at"))) \
-        .withColumn("block", F.when(F.col("taken") > 0, F.expr(f"at div {BLOCK_WORDS}")))
+        .withColumn("block", F.when(F.col("taken") > 0, F.expr(f"at div {BLOCK_WORDS}"))
+                    .otherwise(-1 - F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))))  # no such block: spreads the rows left out
     draw = F.struct("shard", F.expr("taken div copies").alias("words"), F.xxhash64("doc_id", "pass").alias("position"))
     return passes.join(dealt_blocks, ["source_no", "block"], "left") \
         .groupBy("doc_id", "source", "size", "copies", "source_size", "target") \
