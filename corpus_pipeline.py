@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.language import UNKNOWN, identify, reference_texts
 from jobsift.llm.mixing import mix_documents
-from jobsift.llm.near_copies import near_copy_groups
+from jobsift.llm.near_copies import document_key, near_copy_groups
 from jobsift.llm.packing import pack
 from jobsift.llm.repeats import remove_repeats
-from jobsift.llm.text import read_corpus
+from jobsift.llm.text import NULL_ID, read_corpus
 from jobsift.plans.store import Snapshots
 
 
@@ -31,9 +31,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies, once."""
-    first = near_copy_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near copies, once: the one with the smallest doc_id. Different texts
+    stay even if they share a doc_id or have none."""
+    groups = near_copy_groups(docs)
+    first = groups.where("is_first").select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id"), "text_hash").distinct()
+    rows = docs.select(*document_key(), F.struct("*").alias("doc"))
+    return rows.join(first, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]).select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from . import golay
 from .components import connected_components
-from .text import limit_batches, read_corpus, split_words
+from .text import NULL_ID, limit_batches, read_corpus, split_words
 
 SHINGLE_WORDS = 4
 MAX_BITS = golay.MAX_DISTANCE
@@ -46,14 +46,19 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def document_key() -> tuple[Column, Column]:
+    """What tells documents apart, even if their doc_id is null or repeated: doc_id (NULL_ID if null) and text_hash."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) for every row of `docs`; other columns are not read."""
+    """(doc_id, text_hash, print) for every row of `docs`; a null doc_id becomes NULL_ID; other columns are not read."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "print": [simhash(t, shingle_words) for t in rows["text"]]})
+            yield rows[["doc_id", "text_hash"]].assign(print=[simhash(t, shingle_words) for t in rows["text"]])
 
     limit_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(of, "doc_id long, print long")
+    return docs.select(*document_key(), "text").mapInPandas(of, "doc_id long, text_hash long, print long")
 
 
 def near_prints(prints: DataFrame) -> DataFrame:
@@ -75,21 +80,26 @@ def near_prints(prints: DataFrame) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of `docs`.
+    """(doc_id, fingerprint, component_id, text_hash, is_first) for every row of `docs`.
 
     `fingerprint` is written as 16 hexadecimal digits. `component_id` is the smallest doc_id that links of at
-    most 4 differing bits reach. Equal fingerprints are joined once, not pair by pair. Null and empty texts
-    share fingerprint 0 and link like any others; a null doc_id never names a group unless it is alone;
-    repeated rows come back as often as they came; an empty table gives an empty result.
+    most 4 differing bits reach. Equal fingerprints are joined once, not pair by pair. `is_first` marks one
+    document of each group, by doc_id and the hash of its text. Null and empty texts share fingerprint 0 and link
+    like any others; a null doc_id never names a group unless it is alone; repeated rows come back as often as
+    they came, all of them first or none; an empty table gives an empty result.
     """
     found = checkpointed(fingerprints(docs, shingle_words))
-    prints = checkpointed(found.groupBy("print").agg(F.min("doc_id").alias("least")))
+    prints = checkpointed(found.groupBy("print").agg(F.min(F.struct("doc_id", "text_hash")).alias("least")))
     groups = checkpointed(connected_components(near_prints(prints.select("print"))))
     linked = prints.join(groups, F.col("print") == F.col("node"))
-    names = linked.groupBy("component").agg(F.min("least").alias("linked_id"))
-    named = linked.join(names, "component").select("print", "linked_id")
-    known = prints.join(named, "print", "left").select("print", F.coalesce("linked_id", "least").alias("component_id"))
-    return found.join(known, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    names = linked.groupBy("component").agg(F.min("least").alias("linked"))
+    named = linked.join(names, "component").select("print", "linked")
+    known = prints.join(named, "print", "left").select("print", F.coalesce("linked", "least").alias("first"))
+    real_id = lambda doc_id: F.nullif(F.col(doc_id), F.lit(NULL_ID))
+    return found.join(known, "print").select(
+        real_id("doc_id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        real_id("first.doc_id").alias("component_id"), "text_hash",
+        (F.struct("doc_id", "text_hash") == F.col("first")).alias("is_first"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
