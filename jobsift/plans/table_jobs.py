@@ -110,12 +110,14 @@ def validate_searches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_ops.validation_report(search_ops.validate_searches(_t(spark, tables_dir, "search_requests")))
 
 
-def create_searches_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Store valid requests as new searches; one outcome row per request."""
+def create_searches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Store valid requests as new searches and load the postings landed for their places; one outcome row per request."""
     outcomes, next_searches, _ = search_ops.create_searches(
         _t(spark, tables_dir, "search_requests"), _t(spark, tables_dir, "searches"))
     snaps = Snapshots(spark, store)
     snaps.write(next_searches, "searches")
+    cycle.seed_locations(_t(spark, tables_dir, "search_requests"), _t(spark, tables_dir, "feed_responses"),
+                         _t(spark, tables_dir, "jobs"), as_of, snaps)
     return snaps.write(outcomes, "search_request_outcomes")
 
 

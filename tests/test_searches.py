@@ -10,6 +10,7 @@ import pytest
 import datetime as dt
 
 from jobsift.operators import employers, searches
+from jobsift.plans import table_jobs as TJ
 from jobsift.sources.tables import SEARCH_PATCHES, SEARCH_REQUESTS, SEARCHES
 
 T0 = dt.datetime(2025, 1, 1)
@@ -168,3 +169,12 @@ def test_single_patches(spark, patch, want):
     base = _searches(spark, [(2, 7, "b", None, None, None, "Reno", 39.5, -119.8, "25", "address", None, "realtime", False, False, T0)])
     row = searches.apply_search_patches(base, _patch(spark, [{"search_id": 2, "user_id": 7, "seq": 1, **patch}]))[0].first()
     assert (row.where_mode, row.radius_value, row.lat, row.location_name, row.state_code) == want
+
+
+def test_creating_searches_loads_postings_for_their_places(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    seeded = {r.job_id for r in TJ.seed_search_locations_job(spark, folder, store=str(tmp_path / "seeded")).collect() if r.is_new}
+    TJ.create_searches_job(spark, folder, store=str(tmp_path / "created"))
+    stored = spark.read.parquet(str(tmp_path / "created" / "run=*" / "jobs")).select("job_id")
+    before = spark.read.parquet(f"{folder}/jobs.parquet").select("job_id")
+    assert seeded and {r.job_id for r in stored.subtract(before).collect()} == seeded
