@@ -23,8 +23,8 @@ exactly one key, so no deduplication is needed. The company pattern and the
 exact distance are residual filters on the candidate pairs.
 
 The search side is broadcast only after its size is measured; otherwise both
-sides are shuffled on the keys, with the hot geo keys ALL and REMOTE salted so
-that one key's postings spread over many tasks.
+sides are shuffled on the keys. A key that holds many postings, be it ALL, REMOTE,
+a large state or a city's cell, is split so that they spread over many tasks.
 """
 
 from __future__ import annotations
@@ -39,12 +39,11 @@ from ..functions import geo
 ANY = "*"
 GEO_ALL = "ALL"
 GEO_REMOTE = "REMOTE"
-HOT_GEO_KEYS = [GEO_ALL, GEO_REMOTE]
 
 # Search-side key tables larger than this are shuffled instead of broadcast.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# Tasks a hot key's postings are spread over when the join is shuffled.
-DEFAULT_SALTS = 32
+# When the join is shuffled, a key with more postings than this is split into parts of about this size.
+DEFAULT_PART_ROWS = 250_000
 
 
 # --- single-predicate filters ---------------------------------------------------
@@ -155,9 +154,22 @@ def _fits_broadcast(df: DataFrame, limit_bytes: int) -> bool:
     return est <= limit_bytes
 
 
+def join_in_parts(left: DataFrame, right: DataFrame, on: list[str], row_id: str, part_rows: int) -> DataFrame:
+    """Inner equi-join that splits the crowded keys of `left`.
+
+    The left rows of a key with over `part_rows` of them are dealt into parts by a hash of `row_id`, and the right
+    rows of that key are repeated for each part. The table of crowded keys is broadcast: it has at most one row
+    for every `part_rows` rows of `left`.
+    """
+    crowded = F.broadcast(left.groupBy(*on).agg(F.ceil(F.count("*") / part_rows).alias("_parts")).where("_parts > 1"))
+    dealt = left.join(crowded, on, "left").withColumn("_part", F.expr(f"pmod(xxhash64({row_id}), coalesce(_parts, 1))"))
+    repeated = right.join(crowded, on, "left").withColumn("_part", F.explode(F.expr("sequence(0L, coalesce(_parts, 1) - 1)")))
+    return dealt.drop("_parts").join(repeated.drop("_parts"), [*on, "_part"]).drop("_part")
+
+
 def keyed_join(postings: DataFrame, searches: DataFrame, attrs: bool = True,
                cell_m: float = geo.DEFAULT_CELL_M, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-               salts: int = DEFAULT_SALTS) -> DataFrame:
+               part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
     """Candidate (posting, search) pairs meeting on a blocking key; `_gk` is the
     geo key they met on.
 
@@ -176,50 +188,46 @@ def keyed_join(postings: DataFrame, searches: DataFrame, attrs: bool = True,
     on = ["_sk", "_lk", "_gk"]
     if _fits_broadcast(skeys, broadcast_bytes):
         return pkeys.join(F.broadcast(skeys), on, "inner").drop("_sk", "_lk")
-    hot = f"_gk IN ({', '.join(repr(k) for k in HOT_GEO_KEYS)})"
-    pkeys = pkeys.withColumn("_salt", F.expr(f"CASE WHEN {hot} THEN pmod(xxhash64(job_id), {salts}) ELSE 0 END"))
-    skeys = skeys.withColumn(
-        "_salt", F.explode(F.expr(f"CASE WHEN {hot} THEN sequence(0, {salts - 1}) ELSE array(0) END")))
-    return pkeys.join(skeys, on + ["_salt"], "inner").drop("_sk", "_lk", "_salt")
+    return join_in_parts(pkeys, skeys, on, "job_id", part_rows).drop("_sk", "_lk")
 
 
 def match_pairs(postings: DataFrame, searches: DataFrame, attrs: bool = True,
                 cell_m: float = geo.DEFAULT_CELL_M, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                salts: int = DEFAULT_SALTS) -> DataFrame:
+                part_rows: int = DEFAULT_PART_ROWS, distance: bool = True) -> DataFrame:
     """Every (posting, search) pair where the posting passes the search's filters.
 
     `postings` needs job_id, company, sector, level, lat, lng, state, is_remote;
     `searches` needs search_id, company, sector, level, where_mode, lat, lng,
     radius_value, state_code. Other posting columns are carried through; the
     result adds search_id and distance_mi (unrounded, NULL unless both sides
-    have coordinates).
+    have coordinates). With `distance` off it adds the search's point instead
+    (s_lat, s_lng), for callers that show the distance of few pairs only.
     """
     s = searches.select(
         F.col("search_id").alias("s_search_id"), F.col("company").alias("s_company"),
         "sector", "level", "where_mode", "lat", "lng", "radius_value", "state_code",
     )
-    pairs = keyed_join(postings, s, attrs, cell_m, broadcast_bytes, salts)
-    pairs = pairs.withColumn("_dist_m", F.expr(geo.geodesic_m_sql("lat", "lng", "s_lat", "s_lng")))
+    pairs = keyed_join(postings, s, attrs, cell_m, broadcast_bytes, part_rows)
+    metres = geo.geodesic_m_sql("lat", "lng", "s_lat", "s_lng")
     company_ok = f"(s_company IS NULL OR {company_matches_sql('company', 's_company')})"
     radius_m = f"({geo.radius_miles_sql('s_radius_value')} * {geo.METRES_PER_MILE})"
-    near_ok = f"(NOT startswith(_gk, 'c:') OR coalesce(_dist_m <= {radius_m}, false))"
-    return (
-        pairs.filter(F.expr(f"{company_ok} AND {near_ok}"))
-        .withColumn("search_id", F.col("s_search_id"))
-        .withColumn("distance_mi", F.col("_dist_m") / geo.METRES_PER_MILE)
-        .drop("s_search_id", "s_company", "s_lat", "s_lng", "s_radius_value", "s_where_mode", "_dist_m", "_gk")
-    )
+    near_ok = f"(NOT startswith(_gk, 'c:') OR coalesce({metres} <= {radius_m}, false))"
+    found = pairs.filter(F.expr(f"{company_ok} AND {near_ok}")).withColumn("search_id", F.col("s_search_id")) \
+        .drop("s_search_id", "s_company", "s_radius_value", "s_where_mode", "_gk")
+    if not distance:
+        return found
+    return found.withColumn("distance_mi", F.expr(metres) / geo.METRES_PER_MILE).drop("s_lat", "s_lng")
 
 
 def radius_join(points: DataFrame, fences: DataFrame, cell_m: float = geo.DEFAULT_CELL_M,
-                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
     """Spatial range join: each point (job_id, lat, lng) against each fence
     (search_id, lat, lng, radius_value) whose geodesic distance is at most the
     fence's radius in miles, boundary included. Rows without coordinates never join.
 
     Both sides meet on ECEF cells: a point has one cell, a fence every cell its
-    radius box touches. A cell holds at most the postings of an 80 km cube, and
-    AQE splits a skewed one.
+    radius box touches. Fences too many to broadcast are shuffled, and the
+    cells of dense cities split.
     """
     p = points.select("job_id", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"))
     p = p.withColumn("_gk", F.expr(geo.cell_key_sql("p_lat", "p_lng", cell_m))).filter(F.col("_gk").isNotNull())
@@ -228,8 +236,8 @@ def radius_join(points: DataFrame, fences: DataFrame, cell_m: float = geo.DEFAUL
         F.expr(f"{geo.radius_miles_sql('radius_value')} * {geo.METRES_PER_MILE}").alias("_radius_m"),
     )
     f = f.withColumn("_gk", F.explode(F.expr(geo.covering_cells_sql("f_lat", "f_lng", "_radius_m", cell_m))))
-    right = F.broadcast(f) if _fits_broadcast(f, broadcast_bytes) else f
-    pairs = p.join(right, "_gk", "inner").withColumn(
+    near = p.join(F.broadcast(f), "_gk") if _fits_broadcast(f, broadcast_bytes) else join_in_parts(p, f, ["_gk"], "job_id", part_rows)
+    pairs = near.withColumn(
         "_d", F.expr(geo.geodesic_m_sql("p_lat", "p_lng", "f_lat", "f_lng")))
     return pairs.filter(F.col("_d") <= F.col("_radius_m")).select(
         "job_id", "search_id", (F.col("_d") / geo.METRES_PER_MILE).alias("distance_mi"))

@@ -68,12 +68,12 @@ def search_results_detail(jobs: DataFrame, searches: DataFrame, as_of, k: int =
         "job_id", "source", "title", "company", "sector", "level", "location_name", "lat", "lng", "state",
         "is_remote", "posted_at",
     )
-    pairs = matching.match_pairs(postings, searches, **join_opts)
+    pairs = matching.match_pairs(postings, searches, distance=False, **join_opts)
     payload = ["job_id", "source", "title", "company", "location_name", "is_remote", "posted_at", "lat", "lng",
-               "distance_mi"]
+               "s_lat", "s_lng"]
     survivors = dedupe(pairs.select("search_id", *payload), within=["search_id"], payload=payload)
     ranked = top_k(survivors, ["search_id"], [F.col("posted_at").desc_nulls_last(), F.col("job_id").asc()], k)
-    return ranked.withColumn("distance_mi", F.bround(F.col("distance_mi"), 1))
+    return ranked.withColumn("distance_mi", F.bround(geo.geodesic_mi("lat", "lng", "s_lat", "s_lng"), 1)).drop("s_lat", "s_lng")
 
 
 def search_results(jobs: DataFrame, searches: DataFrame, as_of, k: int = 50, **join_opts) -> DataFrame:

@@ -1,5 +1,5 @@
 """The keyed matching join against a plain theta join on small made-up rows,
-through both the broadcast path and the salted shuffle path."""
+through both the broadcast path and the split shuffle path."""
 
 from __future__ import annotations
 
@@ -61,25 +61,47 @@ def _theta(postings, searches):
 @pytest.mark.parametrize("broadcast_bytes", [matching.DEFAULT_BROADCAST_BYTES, 0])
 def test_keyed_join_equals_theta_join(spark, broadcast_bytes):
     postings, searches = _postings(spark), _searches(spark)
-    got = matching.match_pairs(postings, searches, broadcast_bytes=broadcast_bytes, salts=4)
+    got = matching.match_pairs(postings, searches, broadcast_bytes=broadcast_bytes, part_rows=40)
     got_pairs = sorted((r.job_id, r.search_id) for r in got.select("job_id", "search_id").collect())
     want = sorted((r.job_id, r.search_id) for r in _theta(postings, searches).collect())
     assert got_pairs == want
     assert len(got_pairs) == len(set(got_pairs))
 
 
-def test_salted_plan_shuffles_without_nested_loop(spark):
-    got = matching.match_pairs(_postings(spark), _searches(spark), broadcast_bytes=0, salts=4)
+def test_split_plan_shuffles_without_nested_loop(spark):
+    got = matching.match_pairs(_postings(spark), _searches(spark), broadcast_bytes=0, part_rows=40)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_radius_join_equals_theta_join(spark):
+@pytest.mark.parametrize("broadcast_bytes", [matching.DEFAULT_BROADCAST_BYTES, 0])
+def test_radius_join_equals_theta_join(spark, broadcast_bytes):
     postings = _postings(spark).filter("lat IS NOT NULL")
     fences = _searches(spark).filter("where_mode = 'address' AND lat IS NOT NULL")
-    got = sorted((r.job_id, r.search_id) for r in matching.radius_join(postings, fences).collect())
+    got = sorted((r.job_id, r.search_id) for r in matching.radius_join(
+        postings, fences, broadcast_bytes=broadcast_bytes, part_rows=40).collect())
     s = fences.select(*[F.col(c).alias("s_" + c) for c in fences.columns])
     d = geo.geodesic_m_sql("lat", "lng", "s_lat", "s_lng")
     cond = f"{d} <= {geo.radius_miles_sql('s_radius_value')} * {geo.METRES_PER_MILE}"
     want = sorted((r.job_id, r.s_search_id) for r in postings.crossJoin(s).filter(F.expr(cond)).collect())
     assert got == want
+
+
+def test_crowded_keys_are_split_without_losing_pairs(spark):
+    postings = spark.range(1000).selectExpr("concat('p', id) AS job_id", "IF(id < 900, 'TX', concat('S', id)) AS state")
+    searches = spark.createDataFrame([(1, "TX"), (2, "TX"), (3, "S950"), (4, "none")], "search_id long, state string")
+    got = matching.join_in_parts(postings, searches, ["state"], "job_id", 100)
+    pairs = sorted((r.job_id, r.search_id) for r in got.collect())
+    assert pairs == sorted([(f"p{i}", s) for i in range(900) for s in (1, 2)] + [("p950", 3)])
+
+
+def test_distance_of_matched_pairs(spark):
+    """One degree of latitude at the equator is 110,574 m on the WGS 84 ellipsoid, one of longitude 111,319 m."""
+    postings = _postings(spark).limit(1).selectExpr("job_id", "company", "sector", "level", "state", "false AS is_remote",
+                                                    "explode(array(struct(1D AS lat, 0D AS lng), struct(0D AS lat, 1D AS lng), null)) AS at") \
+        .selectExpr("*", "at.lat", "at.lng").drop("at")
+    anywhere = spark.createDataFrame([(1, None, None, None, "anywhere", 0.0, 0.0, None, None)], _searches(spark).schema)
+    got = matching.match_pairs(postings, anywhere).select("lat", "distance_mi").collect()
+    metres = {r.lat: r.distance_mi and r.distance_mi * 1609.344 for r in got}
+    assert metres[None] is None
+    assert metres[1.0] == pytest.approx(110574.4, abs=1) and metres[0.0] == pytest.approx(111319.5, abs=1)
