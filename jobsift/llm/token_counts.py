@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=4)
-def _encoding(path: str) -> tiktoken.Encoding:
+def load_encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -36,7 +36,7 @@ def bpe_counter(path: str) -> Callable[[Column], Column]:
     """Counts tokens by the rank file at `path`, which every executor must be able to open. Null has none."""
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encoding = _encoding(path)
+        encoding = load_encoding(path)
         return pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
 
     return count

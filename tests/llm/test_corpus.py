@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from itertools import combinations
 
@@ -20,6 +21,10 @@ def prose(rng, lang, n):
     return " ".join(rng.choice(WORDS[lang].split()) for _ in range(n)).capitalize() + "."
 
 
+def token_length(text):
+    return len(token_counts.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)).encode_ordinary(text))
+
+
 @pytest.fixture
 def docs(spark):
     rng = random.Random(1)
@@ -76,13 +81,19 @@ def test_bucket_lengths_are_optimal():
     assert waste(packing.bucket_lengths(lengths, counts, 4)) == best
 
 
-def test_pack_round_trip(docs):
-    rows = packing.pack(docs, max_words=64, buckets=4, batch_words=256).collect()
+def test_pack_round_trip(spark, docs):
+    # Made-up texts without spaces, whose characters take one to four tokens.
+    odd = spark.createDataFrame([(1001, "äb漢🙂x" * 300), (1002, "一" * 500 + " and so on" * 90 + "\n\n \t" * 80)], "doc_id long, text string")
+    docs = docs.select("doc_id", "text").union(odd)
+    rows = packing.pack(docs, max_tokens=64, buckets=4, batch_tokens=256).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
-    for doc_id in (10, 11, 999):
-        assert "".join(r.text for r in sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.first_word)) == texts[doc_id]
-    assert all(len(r.text.split()) == r.n_words <= r.bucket for r in rows)
+    for doc_id in (10, 11, 999, 1001, 1002):
+        own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.first_token)
+        assert "".join(r.text for r in own) == texts[doc_id]
+        assert [r.first_token for r in own] == [sum(r.n_tokens for r in own[:i]) for i in range(len(own))]
+    assert all(token_length(r.text) == r.n_tokens <= r.bucket <= 64 for r in rows)
     assert len({(r.batch, r.slot) for r in rows}) == len(rows) and all((r.slot + 1) * r.bucket <= 256 for r in rows)
+    assert {r.doc_id for r in rows} == {i for i, text in texts.items() if (text or "").split()}
     assert packing.pack(docs.limit(0)).count() == 0
 
 

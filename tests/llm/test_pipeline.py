@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 import corpus_pipeline
+from jobsift.llm.packing import VOCABULARY
+from jobsift.llm.token_counts import load_encoding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, words string, id string"  # the last three clash with names used inside
 WORDS = {"en": "the of and house river stone green walk thing other", "de": "der und nicht strasse zwischen grün gehen schnell wäre auch"}
@@ -55,7 +58,8 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, docs):
 def test_whole_pipeline(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert rows and all(len(r.text.split()) == r.n_words <= r.bucket for r in rows)
+    encode = load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).encode_ordinary
+    assert rows and all(len(encode(r.text)) == r.n_tokens <= r.bucket for r in rows)
     assert len({(r.batch, r.slot) for r in rows}) == len(rows)
     docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
