@@ -4,8 +4,8 @@ Pages of a host are ordered by path, so that each stands next to the page it mos
 likely shares a template with. Their text lines are aligned by a longest common
 subsequence, and the lines both pages hold are taken for template text and deleted.
 The markup adds what a comparison can't see: elements that are never part of a text
-(menus, adverts, forms and so on), which go even if unique, and the article element,
-whose lines stay even if another page repeats them.
+(menus, adverts, forms and so on), which go even if unique unless they hold an article,
+and the article element, whose lines stay even if another page repeats them.
 """
 
 from __future__ import annotations
@@ -33,20 +33,47 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTENT = frozenset(("article", "main"))
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
-# Words in a class, id or role that mark an element beside the text.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+# Names in a class, id or role that mark an element beside the text. A name counts as a whole: "site-footer" marks a
+# footer, but "has-sidebar" marks what stands next to a sidebar.
+ASIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)")
+ASIDE_NAME = re.compile(
+    rf"(?:(?:site|page|global|main|top|bottom|primary|secondary)[_-]+)?{ASIDE_WORD}(?:[_-]+(?:{ASIDE_WORD}|\d+|bar|box|buttons|form|links|list|slot))*",
     re.IGNORECASE)
-NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 def _beside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element stands beside the text. A header inside an article belongs to it."""
-    if tag in ASIDE or (tag == "header" and not in_article) or HIDDEN.search(attributes):
+    if tag in ASIDE or (tag == "header" and not in_article):
         return True
-    return tag not in ("html", "body", *CONTENT) and any(ASIDE_NAMES.search("".join(found)) for found in NAMED.findall(attributes))
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or (name == "style" and UNSEEN.search(value)):
+            return True
+        if name in ("class", "id", "role") and tag not in ("html", "body") and any(map(ASIDE_NAME.fullmatch, value.split())):
+            return True
+    return False
+
+
+def _holding_content(tokens: list[re.Match[str]]) -> set[int]:
+    """The start tags, by their place in `tokens`, of elements around an article or main element."""
+    opened: dict[str, list[tuple[int, int]]] = {}
+    found, contents = set(), 0
+    for i, token in enumerate(tokens):
+        tag = (token[3] or "").lower()
+        if not tag or tag in VOID:
+            continue
+        if not token[2]:
+            opened.setdefault(tag, []).append((i, contents))
+            contents += tag in CONTENT
+        elif opened.get(tag):
+            start, before = opened[tag].pop()
+            if contents > before:
+                found.add(start)
+    return found | {start for places in opened.values() for start, before in places if contents > before}
 
 
 def text_lines(page: str | None) -> tuple[list[str], list[bool]]:
@@ -61,7 +88,9 @@ def text_lines(page: str | None) -> tuple[list[str], list[bool]]:
         words.clear()
 
     page = page or ""
-    for token in TOKEN.finditer(page):
+    tokens = list(TOKEN.finditer(page))
+    holding_content = _holding_content(tokens)
+    for i, token in enumerate(tokens):
         if not skipped:
             words.append(page[at:token.start()])
         at = token.end()
@@ -76,7 +105,7 @@ def text_lines(page: str | None) -> tuple[list[str], list[bool]]:
             close()
         if tag in CONTENT:
             article = max(0, article + (-1 if token[2] else 1))
-        elif not token[2] and tag not in VOID and _beside(tag, token[4], article > 0):
+        elif not token[2] and tag not in VOID and i not in holding_content and _beside(tag, token[4], article > 0):
             skipped, depth = tag, 1
     if not skipped:
         words.append(page[at:])

@@ -141,6 +141,21 @@ def test_page_text(spark):
     assert len(got) == 7 and [texts[i] for i in range(1, 6)] == ["First text & more", "Second text", "Alone Head Same", "Another Same", ""]
 
 
+@pytest.mark.parametrize("start", [
+    '<div class="layout has-sidebar">', '<div class="content no-sidebar">', '<div aria-label="The hidden cost of coal">', "<div data-note='a class=ad b'>",
+    '<div class="sidebar">', "<form>", "<div hidden>"])
+def test_wrappers_of_an_article_stay(start):
+    end = f"</{start[1:].split()[0].strip('>')}>"
+    assert page_text.text_lines(f"{start}<article><p>Text</p></article>{end}")[0] == ["Text"]
+    beside = start in ('<div class="sidebar">', "<form>", "<div hidden>")
+    assert page_text.text_lines(f"{start}<p>Text</p>{end}<p>More</p>")[0] == (["More"] if beside else ["Text", "More"])
+
+
+@pytest.mark.parametrize("attributes", ['class="x ad"', "id=site-footer", 'class="cookie-banner"', "role='navigation'", "hidden=''", 'style="display: none"'])
+def test_elements_beside_the_text_go(attributes):
+    assert page_text.text_lines(f"<p>Text</p><div {attributes}><div>Gone</div></div><p>More</p>")[0] == ["Text", "More"]
+
+
 def test_token_ledger(spark, tmp_path):
     count = lambda text: F.coalesce(F.length(text), F.lit(0))
     doc = "struct<source string, lang string, text string>"
