@@ -1,7 +1,8 @@
 """The main text of web pages, found by comparing neighbouring pages of a site.
 
 Pages of a host are ordered by path, so that each stands next to the page it most
-likely shares a template with. Their text lines are aligned by a longest common
+likely shares a template with. Near copies say nothing about a template, so each page is
+compared with the next one that is no near copy. Their text lines are aligned by a longest common
 subsequence, and the lines both pages hold are taken for template text and deleted.
 The markup adds what a comparison can't see: elements that are never part of a text
 (menus, adverts, forms and so on), which go even if unique unless they hold an article,
@@ -22,9 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sequence import grouped_ordinal
+from ..operators.sequence import grouped_ordinal, prefix_offsets
 from .text import limit_batches, read_corpus
 
+NEAR_COPY = 0.8  # share of a page's characters on lines of another page from which it is a near copy of that page
 # Elements whose content is code or can't be seen; they end at their first end tag.
 RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|math"
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
@@ -145,8 +147,24 @@ def _line_hashes(lines: list[str]) -> bytes:
     return np.fromiter(map(xxhash.xxh32_intdigest, lines), np.uint32, len(lines)).tobytes()
 
 
-def _hashed(pages: pd.Series) -> pd.Series:
-    return pd.Series([_line_hashes(text_lines(page)[0]) for page in pages], dtype=object)
+def _line_sizes(lines: list[str]) -> np.ndarray:
+    return np.fromiter((min(len(line), 65535) for line in lines), np.uint16, len(lines))
+
+
+def _hashed(pages: pd.Series) -> pd.DataFrame:
+    found = [text_lines(page)[0] for page in pages]
+    return pd.DataFrame({"hashes": [_line_hashes(lines) for lines in found], "sizes": [_line_sizes(lines).tobytes() for lines in found]})
+
+
+def _near_copy(shared: np.ndarray, sizes: np.ndarray) -> bool:
+    """Whether the lines that a page shares with another, flagged in `shared`, make up nearly all of it."""
+    return bool(sizes[shared].sum() >= NEAR_COPY * sizes.sum())
+
+
+def _starts_run(hashes: pd.Series, sizes: pd.Series, hashes_before: pd.Series) -> pd.Series:
+    """1 for a page that is no near copy of the page before it, or has none before it, else 0."""
+    return pd.Series([int(before is None or not _near_copy(aligned(np.frombuffer(own, np.uint32), np.frombuffer(before, np.uint32)), np.frombuffer(size, np.uint16)))
+                      for own, size, before in zip(hashes, sizes, hashes_before)], dtype="int64")
 
 
 def _own_text(pages: pd.Series, path: pd.Series, path_before: pd.Series, hashes_before: pd.Series,
@@ -154,19 +172,23 @@ def _own_text(pages: pd.Series, path: pd.Series, path_before: pd.Series, hashes_
     out = []
     for page, at, *beside in zip(pages, path, path_before, hashes_before, path_after, hashes_after):
         lines, in_article = text_lines(page)
-        own = _line_hashes(lines)
-        # A copy of the same page says nothing about the template.
-        neighbours = [(len(commonprefix((at, near))), other) for near, other in zip(beside[::2], beside[1::2]) if other not in (None, own)]
-        _, other = max(neighbours, key=lambda n: n[0], default=(0, b""))
-        shared = aligned(np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32))
-        out.append(" ".join(line for line, kept, gone in zip(lines, in_article, shared) if kept or not gone))
+        own, sizes = np.frombuffer(_line_hashes(lines), np.uint32), _line_sizes(lines)
+        neighbours = [(len(commonprefix((at, near))), other) for near, other in zip(beside[::2], beside[1::2]) if other is not None]
+        template = np.zeros(len(lines), bool)
+        for _, other in sorted(neighbours, key=lambda n: -n[0]):
+            shared = aligned(own, np.frombuffer(other, np.uint32))
+            if not _near_copy(shared, sizes):
+                template = shared
+                break
+        out.append(" ".join(line for line, kept, gone in zip(lines, in_article, template) if kept or not gone))
     return pd.Series(out, dtype=object)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of `pages` (page_id, url, html).
 
-    Each page is compared with that neighbour in path order, on its host, whose path begins most like its own.
+    Each page is compared with the nearest pages before and after it in path order, on its host, that are no near
+    copies, and of these with the one whose path begins most like its own. If there is none, no line is template text.
     Only hashes of lines are ordered and exchanged between neighbours; the pages themselves move once.
 
     Null or empty pages have an empty text. Pages without a readable host count as one host; a page alone on its
@@ -176,15 +198,24 @@ def main_texts(pages: DataFrame) -> DataFrame:
     site = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
     host, path = F.lower(F.regexp_extract(url, site, 1)), F.regexp_extract(url, site, 2)
-    hashed = pages.select("page_id", "url", F.pandas_udf(_hashed, "binary")("html").alias("hashes"))
-    once = hashed.groupBy("page_id", "url").agg(F.max("hashes").alias("hashes")).withColumns({"host": host, "path": path})
+    hashed = pages.select("page_id", "url", F.pandas_udf(_hashed, "hashes binary, sizes binary")("html").alias("lines"))
+    once = hashed.groupBy("page_id", "url").agg(F.max("lines").alias("lines")) \
+        .select("page_id", "url", "lines.*", host.alias("host"), path.alias("path"))
     ranked = grouped_ordinal(once, ["host"], ["path", "url", "page_id"], "place")
 
-    def neighbour(name: str, step: int) -> DataFrame:
-        return ranked.select("host", (F.col("place") + step).alias("place"), F.col("path").alias(f"path_{name}"), F.col("hashes").alias(f"hashes_{name}"))
+    # Neighbours that are near copies form runs. The pages to compare with stand before and after a page's run.
+    before = ranked.select("host", (F.col("place") + 1).alias("place"), F.col("hashes").alias("hashes_before"))
+    starts = ranked.select("host", "place", "hashes", "sizes").join(before, ["host", "place"], "left") \
+        .select("host", "place", F.pandas_udf(_starts_run, "long")("hashes", "sizes", "hashes_before").alias("starts"))
+    runs = prefix_offsets(starts, ["host", "place"], "starts", "run").select("host", "place", (F.col("run") + F.col("starts")).alias("run"))
+    edges = runs.groupBy("run").agg((F.min("place") - 1).alias("place_before"), (F.max("place") + 1).alias("place_after"))
+
+    def neighbour(name: str) -> DataFrame:
+        return ranked.select("host", F.col("place").alias(f"place_{name}"), F.col("path").alias(f"path_{name}"), F.col("hashes").alias(f"hashes_{name}"))
 
-    beside = ranked.drop("hashes", "path").join(neighbour("before", 1), ["host", "place"], "left") \
-        .join(neighbour("after", -1), ["host", "place"], "left").withColumnsRenamed({"page_id": "own_id", "url": "own_url"})
+    beside = ranked.select("host", "place", "page_id", "url").join(runs.join(edges, "run"), ["host", "place"]) \
+        .join(neighbour("before"), ["host", "place_before"], "left").join(neighbour("after"), ["host", "place_after"], "left") \
+        .select(F.col("page_id").alias("own_id"), F.col("url").alias("own_url"), "path_before", "hashes_before", "path_after", "hashes_after")
     same = F.col("page_id").eqNullSafe(F.col("own_id")) & F.col("url").eqNullSafe(F.col("own_url"))
     text = F.pandas_udf(_own_text, "string")("html", path, "path_before", "hashes_before", "path_after", "hashes_after")
     return pages.select("page_id", "url", "html").join(beside, same, "left").select("page_id", "url", text.alias("text"))

@@ -141,6 +141,16 @@ def test_page_text(spark):
     assert len(got) == 7 and [texts[i] for i in range(1, 6)] == ["First text & more", "Second text", "Alone Head Same", "Another Same", ""]
 
 
+def test_near_copies_of_a_page_keep_their_text(spark):
+    story = lambda name, edit="": [f"Paragraph {i} of the {name} story{edit if i == 3 else ''}." for i in range(12)]
+    bodies = {f"/a/{i}": story("first", f", edition {i}") for i in range(5)} | {"/b/1": story("second"), "/b/2": story("second"), "/c": story("third")}
+    rows = [(i, f"http://{host}.example{path}", "".join(f"<p>{line}</p>" for line in ["Our slogan", *body, "All about us"]))
+            for host, pages in (("many", bodies), ("copies", {k: v for k, v in bodies.items() if k < "/b"})) for i, (path, body) in enumerate(pages.items(), len(host) * 10)]
+    texts = {r.url: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {url: text for url, text in texts.items() if "many" in url} == {f"http://many.example{path}": " ".join(body) for path, body in bodies.items()}
+    assert all(text == " ".join(["Our slogan", *bodies[url[len("http://copies.example"):]], "All about us"]) for url, text in texts.items() if "copies" in url)
+
+
 @pytest.mark.parametrize("start", [
     '<div class="layout has-sidebar">', '<div class="content no-sidebar">', '<div aria-label="The hidden cost of coal">', "<div data-note='a class=ad b'>",
     '<div class="sidebar">', "<form>", "<div hidden>"])
