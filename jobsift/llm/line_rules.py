@@ -25,7 +25,9 @@ MAX_LOST = 0.5  # share of words on removed lines
 MAX_SYMBOLS = 0.3  # symbols per word of a line
 MAX_SHOUTS = 0.3  # exclamation and question marks per word of a line
 LONG_LINE = 40  # words after which a line must hold a sentence end
-SENTENCE_END = re.compile(r"[.!?:;…。！？]")
+# Latin, Greek and Chinese marks, then Armenian, Hebrew, Arabic and Urdu, Syriac, Indic, Burmese, Ethiopic, Khmer, Mongolian and Tibetan ones.
+SENTENCE_END = re.compile(
+    r"[.!?:;…。！？．：；｡\u037E\u0589\u05C3\u061B\u061F\u06D4\u0700-\u0702\u0964\u0965\u104A\u104B\u1362\u1367\u1368\u17D4\u17D5\u1803\u1809\u0F0D\u0F0E]")
 SEPARATORS = re.compile(r"(?:^|\s)[|»›>•·/](?:\s|$)")
 MAX_SEPARATORS = 0.2  # menu separators per word of a line
 # Phrases found on pages around a text, not in it.

@@ -128,6 +128,13 @@ def test_line_rules(spark, docs):
     assert line_rules.clean_lines(docs).count() == docs.count()
 
 
+@pytest.mark.parametrize("words, end", [("यह नदी के पास का पुराना घर है", "।"), ("یہ دریا کے پاس پرانا گھر ہے", "\u06d4")])
+def test_long_lines_of_hindi_and_urdu_prose_stay(words, end):
+    line = " ".join([words] * 7)  # made up for the test
+    n = len(line.split())
+    assert n > line_rules.LONG_LINE and line_rules.line_fails(line, n) and not line_rules.line_fails(line + end, n)
+
+
 def test_page_text(spark):
     page = lambda slogan, body, tail="": f"<html><head><title>t</title></head><body><nav>Menu</nav><div>{slogan}</div>{body}{tail}</body>"
     rows = [
