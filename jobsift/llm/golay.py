@@ -16,7 +16,6 @@ import numpy as np
 GENERATOR = 0xC75  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 MAX_DISTANCE = 4  # the bit distance up to which block_keys promises a shared key
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # (lowest bit, width); each fits one 23-bit word
-ANY, LEFT, RIGHT = 0, 1, 2  # with which other keys a key may meet: any equal one, or left with right only
 
 
 @lru_cache(maxsize=1)
@@ -47,29 +46,29 @@ def codewords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (words[:, None] ^ errors[syndrome]) >> 11, valid[syndrome]
 
 
-def block_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join keys of fingerprints (int64): (row, key, side) arrays, at most 108 keys each.
+def block_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of fingerprints (int64): (row, key) arrays, at most 102 different keys for each fingerprint.
 
-    Two fingerprints within 4 bits share a key on matching sides. Their at most 4 differing bits fall into
-    three segments. If some segment is equal, another differs in 2 bits at most: the key holds the equal
-    segment and a codeword of the other. Otherwise the segments differ in 1, 1 and 2 bits: of the two with
-    one bit, half of the first is equal, and each side's nearest codeword is among the other side's codewords.
+    Two fingerprints within 4 bits share a key. Their at most 4 differing bits fall into three segments. If
+    some segment is equal, another differs in 2 bits at most: the key holds the equal segment and a codeword
+    of the other. Otherwise the segments differ in 1, 1 and 2 bits: of the two with one bit, half of the first
+    is equal, and each side's nearest codeword is among the other side's codewords.
     """
     values = [(prints >> low) & ((1 << width) - 1) for low, width in SEGMENTS]
     near = [codewords(v) for v in values]
-    rows, keys, sides = [], [], []
+    rows, keys = [], []
 
-    def add(tag: int, side: int, exact: np.ndarray, first: np.ndarray, second: np.ndarray, valid: np.ndarray) -> None:
+    def add(tag: int, exact: np.ndarray, first: np.ndarray, second: np.ndarray, valid: np.ndarray) -> None:
         key = (((exact[:, None] << 12 | first) << 12) | second) << 5 | tag
         rows.append(np.nonzero(valid)[0])
         keys.append(key[valid])
-        sides.append(np.full(len(keys[-1]), side, np.int8))
 
     for tag, (i, j) in enumerate(permutations(range(3), 2)):
-        add(tag, ANY, values[i], np.zeros((1, 1), np.int64), *near[j])
+        add(tag, values[i], np.zeros((1, 1), np.int64), *near[j])
     for n, (i, j) in enumerate(combinations(range(3), 2)):
+        (first, first_valid), (second, second_valid) = near[i], near[j]
         for half, exact in enumerate((values[i] & 2047, values[i] >> 11)):
             tag = 6 + 2 * n + half
-            add(tag, LEFT, exact, near[i][0][:, :1], *near[j])
-            add(tag, RIGHT, exact, near[i][0], near[j][0][:, :1], near[i][1])
-    return np.concatenate(rows), np.concatenate(keys), np.concatenate(sides)
+            add(tag, exact, first[:, :1], second, second_valid)
+            add(tag, exact, first[:, 1:], second[:, :1], first_valid[:, 1:])
+    return np.concatenate(rows), np.concatenate(keys)

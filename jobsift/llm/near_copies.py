@@ -1,8 +1,8 @@
 """Near-duplicate documents: SimHash fingerprints joined through Golay-code keys.
 
 Each whole text gets a 64-bit fingerprint of its word shingles. Distinct
-fingerprints within a few bits of each other are found by an equi-join on fuzzy
-hash keys, checked exactly, and gathered into groups.
+fingerprints within a few bits of each other meet under fuzzy hash keys, are
+checked exactly, and are gathered into groups.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
@@ -23,6 +23,7 @@ from .text import NULL_ID, limit_batches, read_corpus, split_words
 SHINGLE_WORDS = 4
 MAX_BITS = golay.MAX_DISTANCE
 HASH_SEED = 42
+CROWDED = 1 << 12  # fingerprints with one key from which the key is divided
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -61,22 +62,75 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select(*document_key(), "text").mapInPandas(of, "doc_id long, text_hash long, print long")
 
 
+def _forest(prints: np.ndarray) -> list[np.ndarray]:
+    """Links, at most one for each print, that connect distinct prints wherever steps of at most 4 bits do.
+
+    Each print is compared only with those that nothing has reached yet, so a dense group costs little.
+    """
+    left, reached, links = prints[1:], [prints[:1]], []
+    while reached:
+        for one in reached.pop():
+            near = np.bitwise_count(left ^ one) <= MAX_BITS
+            if near.any():
+                links.append(np.stack((np.full(near.sum(), one), left[near])))
+                reached.append(left[near])
+                left = left[~near]
+        if not reached and len(left):
+            reached, left = [left[:1]], left[1:]
+    return links
+
+
+def connect(prints: np.ndarray) -> list[np.ndarray]:
+    """Links that connect the prints of one key. Of a crowded key only prints that agree in a fifth of the bits in which any differ are
+    compared: at most 4 differing bits leave one fifth equal."""
+    if len(prints) <= CROWDED:
+        return _forest(prints)
+    differing = np.flatnonzero([np.any((prints ^ prints[0]) >> b & 1) for b in range(64)])
+    links = []
+    for fifth in np.array_split(differing, MAX_BITS + 1):
+        values = prints & np.bitwise_or.reduce(np.left_shift(1, fifth), initial=0)
+        order = np.argsort(values, kind="stable")
+        for group in np.split(prints[order], np.flatnonzero(np.diff(values[order])) + 1):
+            links += _forest(group)
+    return links
+
+
+def _connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links among the prints of each key, for rows in the order of the keys; a key may go on in the next batch."""
+    def linked(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        key, prints = (np.concatenate([rows[c] for rows in parts]) for c in ("key", "print"))
+        groups = np.split(prints, np.flatnonzero(np.diff(key)) + 1)
+        links = np.concatenate([np.zeros((2, 0), np.int64), *(link for group in groups for link in connect(group))], axis=1)
+        return pd.DataFrame({"a": links.max(0), "b": links.min(0)}).drop_duplicates()
+
+    held: list[pd.DataFrame] = []
+    for rows in batches:
+        last = rows["key"] == rows["key"].iat[-1]
+        if not last.all() or (held and held[-1]["key"].iat[-1] != rows["key"].iat[0]):
+            yield linked([*held, rows[~last]])
+            held = []
+        held.append(rows[last])
+    if held:
+        yield linked(held)
+
+
 def near_prints(prints: DataFrame) -> DataFrame:
-    """Links (a, b) between distinct fingerprints of column `print` that differ in at most 4 bits."""
+    """Links (a, b), a > b, that connect the distinct fingerprints of column `print` as all pairs within 4 bits would.
+
+    Fingerprints within 4 bits share a key. The rows are sorted by key, and each key gives at most a few links for each of its
+    fingerprints, however many of them are near each other. A task holds the fingerprints of one key at a time, 16 bytes each.
+    """
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), 5000):
                 own = rows["print"].to_numpy(np.int64)[at:at + 5000]
-                row, key, side = golay.block_keys(own)
-                yield pd.DataFrame({"key": key, "print": own[row], "side": side})
+                row, key = golay.block_keys(own)
+                yield pd.DataFrame({"key": key, "print": own[row]})
 
-    keyed = prints.mapInPandas(keys, "key long, print long, side byte")
-    a, b = keyed.alias("a"), keyed.alias("b")
-    meets = F.expr(f"(a.side = {golay.ANY} AND b.side = {golay.ANY} AND a.print < b.print) "
-                   f"OR (a.side = {golay.LEFT} AND b.side = {golay.RIGHT} AND a.print <> b.print)")
-    close = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= MAX_BITS
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & meets & close)
-    return pairs.select(F.greatest("a.print", "b.print").alias("a"), F.least("a.print", "b.print").alias("b")).distinct()
+    in_key = Window.partitionBy("key").orderBy("print")
+    alone = F.lag("print").over(in_key).isNull() & F.lead("print").over(in_key).isNull()
+    shared = prints.mapInPandas(keys, "key long, print long").withColumn("alone", alone).where("NOT alone").select("key", "print")
+    return shared.mapInPandas(_connected, "a long, b long").distinct()
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -90,7 +144,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     """
     found = checkpointed(fingerprints(docs, shingle_words))
     prints = checkpointed(found.groupBy("print").agg(F.min(F.struct("doc_id", "text_hash")).alias("least")))
-    groups = checkpointed(connected_components(near_prints(prints.select("print"))))
+    links = checkpointed(near_prints(prints.select("print")))
+    groups = checkpointed(connected_components(links))
     linked = prints.join(groups, F.col("print") == F.col("node"))
     names = linked.groupBy("component").agg(F.min("least").alias("linked"))
     named = linked.join(names, "component").select("print", "linked")

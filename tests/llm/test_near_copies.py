@@ -6,9 +6,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from jobsift.llm import golay
+from jobsift.llm import golay, near_copies
 from jobsift.llm.components import connected_components
 from jobsift.llm.near_copies import near_copy_groups, simhash
 from jobsift.llm.repeats import remove_repeats
@@ -41,6 +42,16 @@ def test_close_words_share_codewords():
         assert shared.any((1, 2)).all()
 
 
+def test_close_fingerprints_share_a_key():
+    rng = np.random.default_rng(4)
+    prints = rng.integers(-2**63, 2**63 - 1, 3000)
+    flipped = prints ^ np.bitwise_xor.reduce(np.left_shift(1, rng.integers(0, 64, (4, len(prints)))), axis=0)
+    (row, key), (other_row, other_key) = golay.block_keys(prints), golay.block_keys(flipped)
+    own = set(zip(row.tolist(), key.tolist()))
+    assert len(own) == len(row)
+    assert {r for r, k in zip(other_row.tolist(), other_key.tolist()) if (r, k) in own} == set(range(len(prints)))
+
+
 def test_groups_equal_brute_force(spark):
     texts = made_up_texts(3, 60)
     prints = [simhash(t) for t in texts]
@@ -53,6 +64,37 @@ def test_groups_equal_brute_force(spark):
     assert got == {i: (p % 2**64, g) for i, (p, g) in enumerate(zip(prints, group))}
 
 
+@pytest.mark.parametrize("crowded", [1 << 12, 5])
+def test_many_near_copies_that_differ_need_few_links(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near_copies, "CROWDED", crowded)
+    rng = np.random.default_rng(8)
+    flips = lambda most: int(np.bitwise_xor.reduce(np.left_shift(1, rng.integers(0, 64, rng.integers(0, most + 1))), initial=0))
+    centres = rng.integers(-2**63, 2**63 - 1, 12).tolist()
+    prints = np.array(sorted({centre ^ flips(3) for centre in centres[:2] for _ in range(700)} | {centre ^ flips(9) for centre in centres for _ in range(60)}))
+    close = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    want = np.arange(len(prints))
+    while (want != (want := np.where(close, want, len(prints)).min(1))).any():
+        pass
+    links = near_copies.near_prints(spark.createDataFrame([(int(p),) for p in prints], "print long")).collect()
+    assert all((r.a ^ r.b).bit_count() <= 4 or ((r.a ^ r.b) & (2**64 - 1)).bit_count() <= 4 for r in links)
+    place, got = {int(p): i for i, p in enumerate(prints)}, np.arange(len(prints))
+    for _ in range(len(prints)):
+        before = got.copy()
+        for r in links:
+            got[place[r.a]] = got[place[r.b]] = min(got[place[r.a]], got[place[r.b]])
+        if (before == got).all():
+            break
+    assert (got == want).all() and len(links) < close.sum() / 2
+
+
+def test_a_key_may_span_batches():
+    rows = pd.DataFrame({"key": [1, 1, 2, 2, 2, 2, 2, 3, 3], "print": [0, 1, 0, 3, 7, 8, 1 << 40, 5, 4]})
+    whole = {(a, b) for part in near_copies._connected(iter([rows])) for a, b in part.itertuples(index=False)}
+    for size in (1, 2, 3, 5):
+        cut = near_copies._connected(iter([rows[at:at + size] for at in range(0, len(rows), size)]))
+        assert {(a, b) for part in cut for a, b in part.itertuples(index=False)} == whole
+
+
 def test_chains_stars_and_loops_become_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200), (None, 3), (130, 129)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
