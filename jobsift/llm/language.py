@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import limit_batches, read_corpus, split_hash
+from .text import excerpts, limit_batches, read_corpus, split_hash
 
 REFERENCE_DOCS = 100  # labelled documents taken per language
-REFERENCE_CHARS = 200  # characters taken from each
+REFERENCE_CHARS, REFERENCE_PIECES = 200, 4  # characters taken from each, in pieces from all over the text
 UNKNOWN = "und"
 SEGMENT = 512  # characters parsed in a row; a phrase ends where a segment does
 SPACE, ABSENT, PADDING = 0, 1, 2  # symbols before those of the letters
@@ -118,13 +118,13 @@ def count_phrases(texts: list[str], references: tuple[tuple[str, str], ...]) ->
 def reference_texts(labelled: DataFrame, docs: int = REFERENCE_DOCS, chars: int = REFERENCE_CHARS) -> tuple[tuple[str, str], ...]:
     """(language, reference text) learned from columns doc_id, text and lang, in the order of the languages.
 
-    Takes the first `chars` characters of at most `docs` documents a language, chosen by a hash of their id,
-    so what reaches the driver is bounded by the number of languages. Null texts and languages are left out.
+    Takes `chars` characters from all over the texts of at most `docs` documents a language, chosen by a hash of their
+    id, so what reaches the driver is bounded by the number of languages. Null texts and languages are left out.
     """
     limit_batches(labelled.sparkSession)
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "excerpt")
-    chosen = known.select("lang", "doc_id", F.substring("text", 1, chars).alias("excerpt")) \
+    chosen = known.select("lang", "doc_id", excerpts(F.col("text"), chars, REFERENCE_PIECES).alias("excerpt")) \
         .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs)
     found: dict[str, list[str]] = {}
     for row in sorted(chosen.collect(), key=lambda r: (r["lang"], r["nth"])):

@@ -148,7 +148,7 @@ def _line_hashes(lines: list[str]) -> bytes:
 
 
 def _line_sizes(lines: list[str]) -> np.ndarray:
-    return np.fromiter((min(len(line), 65535) for line in lines), np.uint16, len(lines))
+    return np.fromiter(map(len, lines), np.uint32, len(lines))
 
 
 def _hashed(pages: pd.Series) -> pd.DataFrame:
@@ -163,7 +163,7 @@ def _near_copy(shared: np.ndarray, sizes: np.ndarray) -> bool:
 
 def _starts_run(hashes: pd.Series, sizes: pd.Series, hashes_before: pd.Series) -> pd.Series:
     """1 for a page that is no near copy of the page before it, or has none before it, else 0."""
-    return pd.Series([int(before is None or not _near_copy(aligned(np.frombuffer(own, np.uint32), np.frombuffer(before, np.uint32)), np.frombuffer(size, np.uint16)))
+    return pd.Series([int(before is None or not _near_copy(aligned(np.frombuffer(own, np.uint32), np.frombuffer(before, np.uint32)), np.frombuffer(size, np.uint32)))
                       for own, size, before in zip(hashes, sizes, hashes_before)], dtype="int64")
 
 

@@ -15,13 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import read_corpus, split_hash
+from .text import excerpts, read_corpus, split_hash
 
 SAMPLE_DOCS = 2000  # labelled documents taken per class: half for the dictionary, half for the curve
-SAMPLE_CHARS = 2000  # characters taken from each
+SAMPLE_CHARS, SAMPLE_PIECES = 2000, 8  # characters taken from each, in pieces from all over the text
 DICTIONARY_BYTES = 1 << 16
 CHUNK_BYTES = 1 << 11  # compressed on their own, so that the dictionary matters as much in long texts
 THRESHOLD = 0.3
@@ -64,15 +64,17 @@ def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model | None:
     """A model from the texts of `docs` and the column `quality` (1 good, 0 bad) of `labels`, joined on doc_id.
 
-    Takes at most `sample_docs` documents of each class, chosen by a hash of their id; the curve keeps the
-    classes' true proportion. Null texts and labels are left out. None if a class has fewer than 16 texts.
+    Takes at most `sample_docs` documents of each class, chosen by a hash of their id, and of each at most SAMPLE_CHARS
+    characters from all over its text; the curve keeps the classes' true proportion. Null texts and labels are left
+    out. Rows that share a doc_id count as one text. None if a class has fewer than 16 texts.
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_docs)
-    rows = docs.where("text IS NOT NULL").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(chosen, "doc_id").collect()
-    texts = {q: [r["text"] for r in sorted(rows, key=lambda r: r["nth"]) if r["quality"] == q] for q in (1, 0)}
+    place = F.xxhash64("doc_id").alias("place")
+    good, bad = (known.where(F.col("quality") == q).select("quality", "doc_id", place).distinct().orderBy("place", "doc_id").limit(sample_docs) for q in (1, 0))
+    found = docs.where("text IS NOT NULL").join(good.union(bad), "doc_id").groupBy("quality", "place", "doc_id") \
+        .agg(F.min(excerpts(F.col("text"), SAMPLE_CHARS, SAMPLE_PIECES)).alias("text")).collect()
+    texts = {q: [r["text"] for r in sorted(found) if r["quality"] == q] for q in (1, 0)}
     if min(map(len, texts.values())) < 16:
         return None
     good, bad = (zstandard.train_dictionary(DICTIONARY_BYTES, [t.encode() for t in texts[q][::2]]).as_bytes() for q in (1, 0))

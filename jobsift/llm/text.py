@@ -41,3 +41,10 @@ def word_count(text: Column) -> Column:
 def split_hash(doc_id: Column, parts: int) -> Column:
     """Which of `parts` folds a document falls in, from its id alone."""
     return F.crc32(doc_id.cast("string")) % parts
+
+
+def excerpts(text: Column, chars: int, pieces: int) -> Column:
+    """At most `chars` characters of a text, in `pieces` pieces spread evenly over all of it; a text that is no longer comes back whole."""
+    start = lambda i: F.floor(F.length(text).cast("long") * i / pieces).cast("int")
+    piece = lambda i: F.substring(text, start(i) + 1, F.least(start(i + 1) - start(i), F.lit(chars // pieces)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), piece), " "))
