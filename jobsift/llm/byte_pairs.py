@@ -30,8 +30,8 @@ from .token_counts import SPLIT_PATTERN, load_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MOST_STATES = 1 << 17  # states kept at a time; a full table is emptied and built again as texts need it
-MOST_WORDS = 1 << 16  # encoded words kept at a time
-LONGEST_KEPT_WORD = 64  # bytes
+MOST_WORDS = 1 << 18  # encoded words kept at a time, the latest used
+LONGEST_KEPT_WORD = 64  # characters
 DECODED_AT_ONCE = 1 << 12  # tokens
 
 
@@ -123,19 +123,15 @@ class Codec:
         self._words = regex.compile(pattern)
         self._transducer = Transducer(Merges(ranks))
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._known: dict[str, list[int]] = {}
+        self._known_word = lru_cache(maxsize=MOST_WORDS)(self._word)
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        return tuple(self._transducer.encode(word.encode()))
 
     def encode(self, text: str) -> list[int]:
-        out, known = [], self._known
+        out: list[int] = []
         for word in self._words.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self._transducer.encode(word.encode())
-                if len(word) <= LONGEST_KEPT_WORD:
-                    if len(known) >= MOST_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out += ids
+            out += self._known_word(word) if len(word) <= LONGEST_KEPT_WORD else self._word(word)
         return out
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
