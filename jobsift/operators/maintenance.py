@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.columns import ts_lit
+from ..functions.columns import epoch_micros, ts_lit
 from ..sources.tables import JOBS, MATCHES, NOTIFICATIONS
 
 JOB_ATTRS = [f.name for f in JOBS.fields if f.name not in ("job_id", "source", "external_id", "fetched_at")]
@@ -83,6 +83,17 @@ def build_alerts(matches: DataFrame, jobs: DataFrame, searches: DataFrame, new_i
     )
 
 
+def daily_digests(notifications: DataFrame, searches: DataFrame) -> DataFrame:
+    """One digest for each search set to 'digest' and each day on which its owner got job alerts from it, with all of the
+    day's messages, newest first. Alerts without a time are in no digest."""
+    wanted = searches.where("alert_level = 'digest'").select("search_id", "user_id", "name")
+    alerts = notifications.where((F.col("source_type") == rules.ALERT_SOURCE_TYPE) & F.col("created_at").isNotNull()) \
+        .select(F.col("watchlist_id").alias("search_id"), "user_id", "created_at", "notification_id", "message")
+    entry = F.struct((-epoch_micros(F.col("created_at"))).alias("newest"), "notification_id", "message")
+    return alerts.join(wanted, ["search_id", "user_id"]).groupBy("search_id", F.to_date("created_at").alias("day"), "user_id", "name") \
+        .agg(F.count("*").alias("alerts"), F.sort_array(F.collect_list(entry))["message"].alias("messages"))
+
+
 def record_alerts(matches: DataFrame, notifications: DataFrame, alerts: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Append alerts as notifications and stamp their matches as alerted.
 
@@ -227,6 +238,14 @@ FROM matches m JOIN jobs j ON j.job_id = m.job_id JOIN searches s ON s.search_id
 WHERE m.alerted_at IS NULL
 """
 
+DAILY_DIGESTS_SQL = """
+SELECT s.search_id, CAST(n.created_at AS DATE) AS day, s.user_id, s.name, count(*) AS alerts,
+       list(n.message ORDER BY n.created_at DESC, n.notification_id) AS messages
+FROM notifications n JOIN searches s ON s.search_id = n.watchlist_id AND s.user_id = n.user_id
+WHERE n.source_type = 'pv_job' AND n.created_at IS NOT NULL AND s.alert_level = 'digest'
+GROUP BY ALL
+"""
+
 DELETE_NOTIFICATIONS_SQL = """
 SELECT notification_id, user_id FROM notifications WHERE notification_id % 10 = 0
 """

@@ -252,9 +252,9 @@ PAGE_KEY = ["pull_id", "scope_rank", "page"]
 
 
 def arrival_key() -> Column:
-    """Arrival order of an item as one comparable value; enough wherever only the
+    """Arrival order of an item as one comparable value, the same order as `seq`; enough wherever only the
     order matters (the last repeat of a key wins), without numbering every row."""
-    return F.struct("pull_id", "scope_rank", "page", "pos")
+    return F.struct("pull_id", "scope_rank", "page", "pos", "source", F.coalesce("company_queried", F.lit("")).alias("company_queried"))
 
 
 def with_arrival_order(postings: DataFrame) -> DataFrame:

@@ -85,6 +85,26 @@ def search_results(jobs: DataFrame, searches: DataFrame, as_of, k: int = 50, **j
     )
 
 
+def search_coverage(jobs: DataFrame, searches: DataFrame, as_of, fresh_days: int = 3, **join_opts) -> DataFrame:
+    """Per search, its fresh matching postings and how many of them are distinct, as `dedupe` counts them; 0 and 0 if none match.
+
+    Searches whose filters amount to the same are evaluated once and share the counts. The location columns that a
+    search's mode doesn't read play no part in that.
+    """
+    reads = lambda column, mode: F.when(F.col("where_mode") == mode, F.col(column)).alias(column)
+    place = [reads("lat", "address"), reads("lng", "address"), reads("radius_value", "address"), reads("state_code", "state")]
+    asked = searches.select("search_id", F.struct("company", "sector", "level", "where_mode", *place).alias("asks"))
+    filters = asked.groupBy("asks").agg(F.min("search_id").alias("filter_id"))
+    postings = matching.fresh_jobs(jobs, as_of, fresh_days).select(
+        "job_id", "title", "company", "sector", "level", "location_name", "lat", "lng", "state", "is_remote")
+    pairs = matching.match_pairs(postings, filters.select(F.col("filter_id").alias("search_id"), "asks.*"), distance=False, **join_opts)
+    groups = pairs.groupBy(F.col("search_id").alias("filter_id"), *_dedupe_key()).agg(F.count("*").alias("copies"))
+    counts = groups.groupBy("filter_id").agg(F.sum("copies").alias("matching"), F.count("*").alias("distinct_postings"))
+    shared = filters.join(counts, "filter_id", "left").select("asks", "matching", "distinct_postings")
+    return asked.join(shared, "asks").select(
+        "search_id", F.coalesce("matching", F.lit(0)).alias("matching"), F.coalesce("distinct_postings", F.lit(0)).alias("distinct_postings"))
+
+
 def notification_feed(notifications: DataFrame, searches: DataFrame, k: int = 100) -> DataFrame:
     """Each user's k newest notifications (undated first) with the raising search's name."""
     ranked = top_k(
@@ -191,6 +211,19 @@ WHERE rank <= 50
 """
 
 
+# Fresh postings per search before and after deduplication, by testing every pair.
+SEARCH_COVERAGE_SQL = SEARCH_RESULTS_SQL[:SEARCH_RESULTS_SQL.index("), dedup AS (")] + """)
+SELECT s.search_id, count(k.job_id) AS matching,
+       count(DISTINCT CASE WHEN k.job_id IS NOT NULL
+             THEN {'t': lower(k.title), 'c': lower(COALESCE(k.company, '')), 'p': COALESCE(k.location_name, '')} END) AS distinct_postings
+FROM searches s LEFT JOIN kept k ON k.search_id = s.search_id GROUP BY s.search_id
+"""
+
+
+def search_coverage_sql(as_of: str = "2025-07-01 00:00:00") -> str:
+    return SEARCH_COVERAGE_SQL.replace("{dist}", geo.geodesic_m_plain_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace("{as_of}", as_of)
+
+
 def search_results_sql(as_of: str = "2025-07-01 00:00:00") -> str:
     return SEARCH_RESULTS_SQL.replace("{dist}", geo.geodesic_m_plain_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace(
         "{as_of}", as_of)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ts_lit
+from . import ranking, sequence
 
 NULL_LABEL = "(null)"
 
@@ -117,6 +118,28 @@ def search_ownership(users: DataFrame, searches: DataFrame) -> DataFrame:
                       (active + archived).alias("total"))
 
 
+def pay_benchmark(jobs: DataFrame) -> DataFrame:
+    """Median annual pay per sector and level over the postings that state pay in dollars, near copies counted once.
+
+    Medians come from counts: equal amounts are counted first, and running totals over the ordered amounts show which
+    hold the middle places. So a sector with most of the postings is ordered by many tasks, not gathered in one.
+    """
+    paid = jobs.where("(salary_min IS NOT NULL OR salary_max IS NOT NULL) AND coalesce(salary_currency, 'USD') = 'USD'")
+    once = ranking.dedupe(paid.select("job_id", "title", "company", "location_name", "posted_at", "sector", "level", "salary_min", "salary_max"))
+    group = ["sector", "level"]
+    labelled = once.select(*(F.coalesce(c, F.lit(NULL_LABEL)).alias(c) for c in group), "salary_min", "salary_max")
+    pay = lambda kind, amount: F.struct(F.lit(kind).alias("kind"), amount.cast("double").alias("amount"))
+    amounts = labelled.select(*group, F.explode(F.array(pay("rows", F.lit(None)), pay("min", F.col("salary_min")), pay("max", F.col("salary_max")))).alias("pay")) \
+        .select(*group, "pay.*").where("kind = 'rows' OR amount IS NOT NULL")
+    counted = amounts.groupBy(*group, "kind", "amount").agg(F.count("*").alias("n"))
+    placed = sequence.prefix_offsets(counted, [*group, "kind", "amount"], "n", "before")
+    totals = placed.groupBy(*group, "kind").agg(F.min("before").alias("start"), F.sum("n").alias("total"))
+    middle = placed.join(totals, [*group, "kind"]).where("before - start <= total div 2 AND before - start + n > (total - 1) div 2")
+    of = lambda kind: (F.min(F.when(F.col("kind") == kind, F.col("amount"))) + F.max(F.when(F.col("kind") == kind, F.col("amount")))) / 2
+    return middle.groupBy(*group).agg(F.max(F.when(F.col("kind") == "rows", F.col("total"))).alias("postings"),
+                                      of("min").alias("median_min"), of("max").alias("median_max"))
+
+
 def inspect_report(jobs: DataFrame, as_of) -> DataFrame:
     """Ingest diagnostics as tagged rows: per source and sector, coordinates per
     source, cumulative freshness counts, and postings per state."""
@@ -220,3 +243,12 @@ FROM (VALUES ('1h', INTERVAL 1 HOUR), ('1d', INTERVAL 1 DAY), ('3d', INTERVAL 3
 UNION ALL
 SELECT 'state', COALESCE(state, '(null)'), NULL, count(*) FROM jobs GROUP BY 2
 """
+
+PAY_BENCHMARK_SQL = """
+SELECT COALESCE(sector, '(null)') AS sector, COALESCE(level, '(null)') AS level, count(*) AS postings,
+       median(salary_min) AS median_min, median(salary_max) AS median_max
+FROM (SELECT DISTINCT ON (lower(title), lower(COALESCE(company, '')), COALESCE(location_name, '')) *
+      FROM jobs WHERE (salary_min IS NOT NULL OR salary_max IS NOT NULL) AND COALESCE(salary_currency, 'USD') = 'USD'
+      ORDER BY lower(title), lower(COALESCE(company, '')), COALESCE(location_name, ''), posted_at DESC NULLS FIRST, job_id)
+GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import classify, location, rules, text
 from ..functions.columns import py_strip, vtext
-from ..operators import joins, normalize
+from ..operators import history, joins, normalize
 from ..sources import feeds, geocoder
 from ..sources.tables import read_table
 from .store import Snapshots
@@ -112,6 +112,13 @@ def normalize_feed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", "job_id", *[c for c in normalize.POSTING_COLUMNS])
 
 
+def posting_history_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Write every version of each announced posting, which the postings table overwrites."""
+    items = normalize.accepted(_fields(spark, tables_dir)).withColumn("arrival", normalize.arrival_key())
+    kept = items.select("job_id", "fetched_at", "arrival", *history.VERSIONED)
+    return Snapshots(spark, store).write(history.posting_history(kept, order="arrival"), "posting_history")
+
+
 # --- per-rule jobs -----------------------------------------------------------------------
 
 

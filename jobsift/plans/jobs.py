@@ -31,6 +31,11 @@ def search_results_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return ranking.search_results(_t(spark, tables_dir, "jobs"), _t(spark, tables_dir, "searches"), as_of, k)
 
 
+def search_coverage_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per saved search, how many fresh postings match it before and after deduplication: too few, or too many to read."""
+    return ranking.search_coverage(_t(spark, tables_dir, "jobs"), _t(spark, tables_dir, "searches"), as_of)
+
+
 def radius_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every posting with coordinates against every address search's circle."""
     jobs = _t(spark, tables_dir, "jobs").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
@@ -187,6 +192,11 @@ def inspect_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return reports.inspect_report(_t(spark, tables_dir, "jobs"), as_of)
 
 
+def pay_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical annual pay per sector and seniority."""
+    return reports.pay_benchmark(_t(spark, tables_dir, "jobs"))
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

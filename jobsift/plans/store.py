@@ -46,3 +46,9 @@ class Snapshots:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path).select(*df.columns)
+
+    def replace_parts(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+        """Write `df` into table `name`, replacing only the partitions that `df` has rows for, and read the table back."""
+        path = self.path(name)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)

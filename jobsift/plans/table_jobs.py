@@ -85,6 +85,19 @@ def record_alerts_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return snaps.write(recorded, "recorded_alerts")
 
 
+def daily_digest_job(spark: SparkSession, tables_dir: str, day: str | None = None, store: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
+    """Gather the alerts of searches set to 'digest' into one digest per search and day.
+
+    The digests table has a folder for each day. With `day`, only that day is made anew, in the run given by `run_id`;
+    other days stay as they are. Returns the whole table.
+    """
+    notes = _t(spark, tables_dir, "notifications")
+    if day:
+        notes = notes.where(F.to_date("created_at") == F.lit(day).cast("date"))
+    return Snapshots(spark, store, run_id).replace_parts(maintenance.daily_digests(notes, _t(spark, tables_dir, "searches")), "digests", ["day"])
+
+
 def ingest_cycle_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """One ingest cycle over all landed responses; returns per-feed counts."""
     tables = cycle.CycleTables(

@@ -48,6 +48,9 @@ CASES = {
     "employer_directory": (TJ.employer_directory_job, employers.EMPLOYER_DIRECTORY_SQL),
     "validate_searches": (TJ.validate_searches_job, searches.VALIDATE_SEARCHES_SQL),
     "target_locations": (TJ.target_locations_job, searches.TARGET_LOCATIONS_SQL),
+    "search_coverage": (J.search_coverage_job, ranking.search_coverage_sql()),
+    "pay_benchmark": (J.pay_benchmark_job, reports.PAY_BENCHMARK_SQL),
+    "daily_digest": (TJ.daily_digest_job, maintenance.DAILY_DIGESTS_SQL),
     "create_searches": (TJ.create_searches_job, searches.CREATE_SEARCHES_SQL),
 }
 
