@@ -191,3 +191,25 @@ def ts_lit(value) -> Column:
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp (no time zone involved)."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+# --- whole JSON documents ----------------------------------------------------------------
+
+
+def whole_json_sql(body: str) -> str:
+    """The VARIANT value of a text that is exactly one JSON value, else NULL.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the only element of a
+    list that is followed by a hash of the text: whatever comes after the first value then breaks the list, or adds to it.
+    """
+    parsed = f"try_parse_json(concat('[[', {body}, '],', xxhash64({body}), ']'))"
+    alone = f"try_variant_get(l, '$[1]', 'bigint') = xxhash64({body}) AND size(try_variant_get(l, '$[0]', 'array<variant>')) = 1"
+    return f"element_at(transform(array({parsed}), l -> CASE WHEN {alone} THEN try_variant_get(l, '$[0]', 'array<variant>')[0] END), 1)"
+
+
+def large_json_sql(body: str, schema: str) -> str:
+    """The fields of `schema` from a text that is exactly one JSON object, however large, else NULL. Each VARIANT in the schema is
+    built on its own, so only a single such value must fit one."""
+    parsed = (f"from_json(concat('{{\"page\":[', {body}, '],\"end\":', xxhash64({body}), '}}'), 'struct<page:array<{schema}>,end:bigint>', "
+              "map('maxStringLen', '2147483647'))")
+    return f"element_at(transform(array({parsed}), l -> CASE WHEN l.end = xxhash64({body}) AND size(l.page) = 1 THEN l.page[0] END), 1)"

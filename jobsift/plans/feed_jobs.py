@@ -106,10 +106,17 @@ def union_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "posted_at")
 
 
-def normalize_feed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All landed responses as one table of postings in arrival order."""
-    out = normalize.normalize_feed_pages(_responses(spark, tables_dir), gazetteer_of(spark, tables_dir))
-    return out.select("seq", "job_id", *[c for c in normalize.POSTING_COLUMNS])
+def normalize_feed_pages_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """All landed responses as one table of postings in arrival order.
+
+    What can't become a posting is stored beside it with a reason: items in `rejected_items`, bodies in
+    `unreadable_responses`. Every item is normalized once, into the table `items`.
+    """
+    snapshots, responses = Snapshots(spark, store), _responses(spark, tables_dir)
+    items = snapshots.write(normalize.for_storage(normalize.feed_fields(responses, gazetteer_of(spark, tables_dir))), "items")
+    snapshots.write(normalize.rejected_items(items), "rejected_items")
+    snapshots.write(feeds.unreadable_responses(responses), "unreadable_responses")
+    return normalize.with_arrival_order(normalize.accepted(items)).select("seq", "job_id", *normalize.POSTING_COLUMNS)
 
 
 def posting_history_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

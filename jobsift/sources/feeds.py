@@ -3,7 +3,7 @@
 `feed_responses` holds one landed HTTP response per requested page (see
 `tables.FEED_RESPONSES`). A pull is one nationwide or per-place sequence of
 pages, or the slug attempts for one watched company. Each body is parsed once
-into a VARIANT; items stay VARIANT values (`item_v`) so that later field access
+into a VARIANT, or item by item if it is too large for one; items stay VARIANT values (`item_v`) so that later field access
 needs no re-parse, and scans also return the item as JSON text.
 
 The responses are hash-partitioned once by `(source, pull_id)`. Dropping
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.columns import is_object_sql, sql, truthy_sql, vfield_sql
+from ..functions.columns import is_object_sql, large_json_sql, sql, truthy_sql, vfield_sql, whole_json_sql
 from ..session import accept_repeated_keys
 
 ITEM_COLUMNS = ["source", "pull_id", "scope", "scope_rank", "page", "pos", "fetched_at", "company", "item_v"]
@@ -43,6 +43,20 @@ def landed(feed_responses: DataFrame) -> DataFrame:
     return deduped.filter(F.col("_landing_part") >= 0).drop("_landing_part")
 
 
+_LISTS = "struct<SearchResult:struct<SearchResultItems:array<variant>>,results:array<variant>,jobs:array<variant>>"
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Add `_page`, the body as a VARIANT, and `_large`, the lists of items of a body that doesn't fit one. Both are NULL for a
+    body that is not exactly one JSON value."""
+    parsed = pages.withColumn("_page", sql(whole_json_sql("body")))
+    return parsed.withColumn("_large", sql(f"CASE WHEN _page IS NULL AND body IS NOT NULL THEN {large_json_sql('body', _LISTS)} END"))
+
+
+def _items(path: str) -> Column:
+    return sql(f"CASE WHEN _page IS NOT NULL THEN try_variant_get(_page, '$.{path}', 'array<variant>') ELSE _large.{path} END")
+
+
 def _paged(pages: DataFrame, group: list[str], items: Column, count: Column, page_size: int, cap: Column) -> DataFrame:
     """Keep the pages a pull actually read: pages 1..cap in order, stopping at the
     first missing, failed or empty page; a short page is kept and ends the pull."""
@@ -64,9 +78,8 @@ def _explode_items(pages: DataFrame) -> DataFrame:
 
 def federal_items(feed_responses: DataFrame) -> DataFrame:
     """Items of the federal pages each pull read (internal form, item as VARIANT)."""
-    pages = landed(feed_responses).filter(F.col("source") == rules.FEDERAL)
-    items = sql("try_variant_get(try_parse_json(body), '$.SearchResult.SearchResultItems', 'array<variant>')")
-    kept = _paged(pages, ["pull_id"], items, sql("array_size(_items)"), rules.FEDERAL_PAGE_SIZE,
+    pages = _parsed(landed(feed_responses).filter(F.col("source") == rules.FEDERAL))
+    kept = _paged(pages, ["pull_id"], _items("SearchResult.SearchResultItems"), sql("array_size(_items)"), rules.FEDERAL_PAGE_SIZE,
                   F.lit(rules.FEDERAL_MAX_PAGES))
     return _explode_items(kept)
 
@@ -82,46 +95,37 @@ def aggregator_items(feed_responses: DataFrame, stop_on: str = "normalized") ->
     (`stop_on='raw'`, seeding) when testing for a short or empty page."""
     if stop_on not in ("normalized", "raw"):
         raise ValueError("stop_on must be 'normalized' or 'raw'")
-    pages = landed(feed_responses).filter(F.col("source") == rules.AGGREGATOR)
-    items = sql("try_variant_get(try_parse_json(body), '$.results', 'array<variant>')")
+    pages = _parsed(landed(feed_responses).filter(F.col("source") == rules.AGGREGATOR))
     count = sql("array_size(_items)" if stop_on == "raw" else f"array_size(filter(_items, x -> {has_item_id_sql('x')}))")
     cap = F.when(F.col("scope").isNull(), F.lit(rules.AGGREGATOR_MAX_PAGES_NATIONWIDE)).otherwise(
         F.lit(rules.AGGREGATOR_MAX_PAGES_PLACE))
-    kept = _paged(pages, ["pull_id", "scope"], items, count, rules.AGGREGATOR_PAGE_SIZE, cap)
+    kept = _paged(pages, ["pull_id", "scope"], _items("results"), count, rules.AGGREGATOR_PAGE_SIZE, cap)
     return _explode_items(kept)
 
 
 def board_responses(feed_responses: DataFrame) -> DataFrame:
     """Per (pull_id, company), the first slug attempt (by scope_rank) whose body is
     a JSON object with a 'jobs' key, whatever its value; others are passed over."""
-    pages = landed(feed_responses).filter(F.col("source") == rules.BOARD)
-    pages = pages.withColumn("_v", F.try_parse_json("body"))
-    pages = pages.filter(sql(f"{is_object_sql('_v')} AND {vfield_sql('_v', '$.jobs')} IS NOT NULL"))
+    pages = _parsed(landed(feed_responses).filter(F.col("source") == rules.BOARD))
+    is_board = f"({is_object_sql('_page')} AND {vfield_sql('_page', '$.jobs')} IS NOT NULL) OR _large.jobs IS NOT NULL"
+    pages = pages.filter(sql(is_board)).withColumn("_items", _items("jobs"))
     # Slug positions are distinct within a request, so the smallest one is the first try.
-    first = F.min_by(F.struct("scope_rank", "scope", "page", "fetched_at", "_v"), F.col("scope_rank")).alias("_first")
-    chosen = pages.groupBy("source", "pull_id", "company").agg(first)
-    return chosen.select(
-        "source", "pull_id", "company", F.col("_first.scope").alias("scope"),
-        F.col("_first.scope_rank").alias("scope_rank"), F.col("_first.page").alias("page"),
-        F.col("_first.fetched_at").alias("fetched_at"), F.col("_first._v").alias("_v"),
-    )
+    first = F.min_by(F.struct("scope_rank", "scope", "page", "fetched_at", "_items"), F.col("scope_rank")).alias("_first")
+    return pages.groupBy("source", "pull_id", "company").agg(first).select("source", "pull_id", "company", "_first.*")
 
 
 def board_items(feed_responses: DataFrame) -> DataFrame:
     """Postings of each watched company's chosen board response; no paging."""
     chosen = board_responses(feed_responses)
-    chosen = chosen.withColumn("_items", sql("try_variant_get(_v, '$.jobs', 'array<variant>')"))
     return _explode_items(chosen.withColumn("page", F.coalesce(F.col("page"), F.lit(1))))
 
 
 def unreadable_responses(feed_responses: DataFrame) -> DataFrame:
     """Responses whose body is not a JSON object, each with a reason; copies landed again count once."""
     accept_repeated_keys(feed_responses.sparkSession)
-    # The parser ignores text after a value. Inside a list such text is an error, and a whole value is its only element.
-    listed = sql("try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>')")
-    parsed = feed_responses.dropDuplicates().withColumn("_list", listed).withColumn("_v", sql("CASE WHEN array_size(_list) = 1 THEN _list[0] END"))
-    reason = F.when(F.col("body").isNull(), "no_body").when(F.col("_v").isNull(), "bad_json") \
-        .when(~sql(is_object_sql("_v")), "not_object")
+    parsed = _parsed(feed_responses.dropDuplicates())
+    reason = F.when(F.col("body").isNull(), "no_body").when(F.col("_page").isNull() & F.col("_large").isNull(), "bad_json") \
+        .when(F.col("_page").isNotNull() & ~sql(is_object_sql("_page")), "not_object")
     return parsed.withColumn("reason", reason).where("reason IS NOT NULL").select(
         "source", "pull_id", "scope", "scope_rank", "page", "company", "fetched_at", "reason", "body")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_object_sql, py_strip, sql, vtext_sql
+from ..functions.columns import is_object_sql, py_strip, sql, vtext_sql, whole_json_sql
 from ..session import accept_repeated_keys
 
 GEO_LAT = "$.geometry.location.lat"
@@ -25,7 +25,7 @@ def geocode_candidates(responses: DataFrame, max_results: int = 5) -> DataFrame:
     """
     accept_repeated_keys(responses.sparkSession)
     df = responses.select("query", "fetched_at", py_strip(F.col("query")).alias("_q"),
-                          F.try_parse_json("body").alias("_v"))
+                          sql(whole_json_sql("body")).alias("_v"))
     status = vtext_sql("_v", "$.status")
     df = df.withColumn("_status", sql(status))
     df = df.withColumn("error", sql(
@@ -60,7 +60,7 @@ def _latest(responses: DataFrame) -> DataFrame:
         F.col("place_key").isNotNull() & (F.col("place_key") != ""))
     # Ties go to a present body, then the larger body text.
     order = F.struct(F.col("fetched_at"), F.col("body").isNotNull(), F.col("body"))
-    return df.groupBy("place_key").agg(F.max_by(F.col("body"), order).alias("body")).withColumn("_v", F.try_parse_json("body"))
+    return df.groupBy("place_key").agg(F.max_by(F.col("body"), order).alias("body")).withColumn("_v", sql(whole_json_sql("body")))
 
 
 def build_gazetteer(responses: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def spark() -> SparkSession:
     builder = (
         SparkSession.builder.master("local[4]").appName("jobsift-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

@@ -36,6 +36,37 @@ def test_unreadable_responses(spark):
         (0, "no_body"), (1, "bad_json"), (2, "bad_json"), (3, "not_object"), (4, "bad_json")]
 
 
+BROKEN = ['{"results": [{"id": 1}]} trailing', '{"results": [{"id": 1}]}] junk', '{"results": [{"id": 1}]}, {"results": []}', '{"results": [{"id": 1}']
+
+
+@pytest.mark.parametrize("body", BROKEN)
+def test_a_body_is_read_whole_or_not_at_all(spark, body):
+    for source, scan in (("adzuna", feeds.scan_aggregator), ("usajobs", feeds.scan_federal), ("greenhouse", feeds.scan_boards)):
+        rows = responses(spark, [(source, 1, "Acme", body.replace("results", "jobs") if source == "greenhouse" else body)])
+        assert scan(rows).count() == 0 and [r.reason for r in feeds.unreadable_responses(rows).collect()] == ["bad_json"]
+    lookup = spark.createDataFrame([("Rome", AT, '{"status": "OK"} x')], "query string, fetched_at timestamp_ntz, body string")
+    assert [r.error for r in geocoder.geocode_candidates(lookup).collect()] == ["lookup_failed"]
+
+
+@pytest.mark.parametrize("items, size", [(140, 1_000_000), (2, 40_000_000)])
+def test_pages_of_any_size_give_all_their_items(spark, tmp_path, items, size):
+    text = f"array_join(transform(sequence(1, {items}), i -> concat('{{\"id\":', i, ',\"text\":\"', repeat('x', {size} * page), '\"}}')), ',')"
+    page = responses(spark, [("adzuna", 1, None, None)]).withColumn("body", F.expr(f"concat('{{\"results\":[', {text}, ']}}')"))
+    page.write.parquet(str(tmp_path / "landed"))
+    page = spark.read.parquet(str(tmp_path / "landed"))
+    got = feeds.scan_aggregator(page).agg(F.count("*"), F.min(F.length("item")), F.max("pos")).first()
+    assert got[0] == items and got[1] > size and got[2] == items - 1
+    assert feeds.unreadable_responses(page).count() == 0
+
+
+def test_quarantine_is_stored(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.01"
+    FJ.normalize_feed_pages_job(spark, tables, str(tmp_path))
+    stored = lambda name: spark.read.parquet(f"{tmp_path}/run=*/{name}")
+    assert stored("rejected_items").count() == FJ.rejected_items_job(spark, tables).count() > 0
+    assert stored("unreadable_responses").count() == FJ.unreadable_responses_job(spark, tables).count() > 0
+
+
 def test_shared_pull_id_gives_each_posting_its_own_seq(spark):
     board = '{"jobs": [{"id": %d, "title": "t"}, {"id": %d, "title": "t"}]}'
     rows = [("adzuna", 7, None, '{"results": [{"id": "a"}, {"id": "b"}]}'),
