@@ -1,9 +1,9 @@
 """Table maintenance: upserts, appends, alerts, deletions and erasure.
 
-Plain Parquet has no MERGE, UPDATE or DELETE, so each operator returns the
-next version of the tables it changes; the caller writes them to a new folder
-(`plans.store`). Deletions are anti-joins, appends are anti-join + union, and
-updates are a left join with `coalesce`.
+Plain Parquet has no MERGE, UPDATE or DELETE. Inserts and updates are therefore kept as
+the changed rows alone, and `replaced` puts them in the place of the stored ones, so that
+what a job writes grows with its batch, not with the table. Deletions return the next
+version of the whole table, an anti-join, because deleted rows must not stay in storage.
 """
 
 from __future__ import annotations
@@ -19,30 +19,32 @@ JOB_ATTRS = [f.name for f in JOBS.fields if f.name not in ("job_id", "source", "
 KEY = ["source", "external_id"]
 
 
-def upsert_jobs(jobs: DataFrame, batch: DataFrame, as_of, order: str = "seq") -> DataFrame:
-    """Merge a batch of normalized postings into jobs by (source, external_id).
+def replaced(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The next version of a table: `changes` in the place of the stored rows with the same key, and new keys added."""
+    return stored.join(changes.select(*key), key, "left_anti").select(*stored.columns).unionByName(changes.select(*stored.columns))
+
+
+def upserted_jobs(jobs: DataFrame, batch: DataFrame, as_of, order: str = "seq") -> DataFrame:
+    """The rows that a batch of normalized postings changes in jobs, by (source, external_id), or adds to it.
 
     The batch row with the largest `order` value (arrival order) per key wins,
     combined map-side so a key repeated many times never gathers in one task; it
-    overwrites every
-    attribute (NULLs included) of a stored posting, which keeps its job_id; a
-    new key is inserted once as source:external_id. Touched rows get
-    fetched_at = as_of. Adds is_new (true only for inserted keys).
+    overwrites every attribute (NULLs included) of a stored posting, which keeps
+    its job_id; a new key is inserted once as source:external_id. The rows get
+    fetched_at = as_of, and is_new is true for inserted keys.
     """
     attrs = [c for c in JOB_ATTRS if c in batch.columns]
     winners = batch.groupBy(*KEY).agg(F.max_by(F.struct(*attrs), F.col(order)).alias("w")).select(*KEY, "w.*")
-    stored = jobs.select(*KEY, F.col("job_id").alias("_old_id"))
-    touched = winners.join(stored, KEY, "left")
-    touched = touched.select(
+    touched = winners.join(jobs.select(*KEY, F.col("job_id").alias("_old_id")), KEY, "left").select(
         F.coalesce(F.col("_old_id"), F.concat(F.col("source"), F.lit(":"), F.col("external_id"))).alias("job_id"),
         *KEY, *attrs, ts_lit(as_of).alias("fetched_at"), F.col("_old_id").isNull().alias("is_new"),
-    )
-    for c in JOB_ATTRS:
-        if c not in attrs:
-            touched = touched.withColumn(c, F.lit(None).cast(JOBS[c].dataType))
-    untouched = jobs.join(winners.select(*KEY), KEY, "left_anti").withColumn("is_new", F.lit(False))
-    cols = [f.name for f in JOBS.fields] + ["is_new"]
-    return untouched.select(*cols).unionByName(touched.select(*cols))
+        *(F.lit(None).cast(JOBS[c].dataType).alias(c) for c in JOB_ATTRS if c not in attrs))
+    return touched.select(*(f.name for f in JOBS.fields), "is_new")
+
+
+def upsert_jobs(jobs: DataFrame, batch: DataFrame, as_of, order: str = "seq") -> DataFrame:
+    """The whole next jobs table after a batch, with is_new; see `upserted_jobs`."""
+    return replaced(jobs.withColumn("is_new", F.lit(False)), upserted_jobs(jobs, batch, as_of, order), KEY)
 
 
 def append_matches(matches: DataFrame, found: DataFrame, as_of) -> DataFrame:
@@ -94,25 +96,24 @@ def daily_digests(notifications: DataFrame, searches: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("alerts"), F.sort_array(F.collect_list(entry))["message"].alias("messages"))
 
 
-def record_alerts(matches: DataFrame, notifications: DataFrame, alerts: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Append alerts as notifications and stamp their matches as alerted.
+def alert_notifications(notifications: DataFrame, alerts: DataFrame, as_of) -> DataFrame:
+    """The alerts as rows to add to notifications.
 
-    Returns (next_notifications, next_matches, recorded). New notification ids
-    are unique and larger than every stored one: the largest stored id plus 1
-    plus Spark's monotonically increasing id, which needs no shuffle. Pass
-    `alerts` read back from storage so that the ids are the same in every use.
+    Their ids are unique and larger than every stored one: the largest stored id plus 1
+    plus Spark's monotonically increasing id, which needs no shuffle. Write the result once and
+    read it back, so that the ids are the same in every use.
     """
     top = notifications.agg(F.max("notification_id")).first()[0] or 0
-    new = alerts.select(
+    return alerts.select(
         (F.lit(int(top) + 1) + F.monotonically_increasing_id()).alias("notification_id"),
         "user_id", "watchlist_id", "message", "source_type", "source_ref_id", ts_lit(as_of).alias("created_at"),
-    )
-    cols = [f.name for f in NOTIFICATIONS.fields]
-    next_notifications = notifications.select(*cols).unionByName(new.select(*cols))
-    next_matches = stamp_alerted(matches, alerts, as_of)
-    recorded = new.select(F.col("source_ref_id").alias("match_id"), "user_id", "watchlist_id", "message",
-                          F.col("created_at").alias("alerted_at"))
-    return next_notifications, next_matches, recorded
+    ).select(*(f.name for f in NOTIFICATIONS.fields))
+
+
+def recorded_alerts(notes: DataFrame) -> DataFrame:
+    """Written notifications as (match_id, user_id, watchlist_id, message, alerted_at)."""
+    return notes.select(F.col("source_ref_id").alias("match_id"), "user_id", "watchlist_id", "message",
+                        F.col("created_at").alias("alerted_at"))
 
 
 def stamp_alerted(matches: DataFrame, alerts: DataFrame, as_of) -> DataFrame:

@@ -42,11 +42,11 @@ def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_jobs_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
-    """Merge all landed postings into jobs; returns the written next jobs table with is_new."""
-    snaps = Snapshots(spark, store)
-    merged = snaps.write(maintenance.upsert_jobs(_t(spark, tables_dir, "jobs"), _batch(spark, tables_dir), as_of,
-                                                 order="_arrival"), "jobs", partition_by=["source"])
-    return merged.drop("raw_payload")
+    """Merge all landed postings into jobs: writes the changed and new rows and returns the next jobs table with is_new."""
+    jobs = _t(spark, tables_dir, "jobs")
+    changed = Snapshots(spark, store).write(maintenance.upserted_jobs(jobs, _batch(spark, tables_dir), as_of, order="_arrival"),
+                                            cycle.CHANGES["jobs"])
+    return maintenance.replaced(jobs.withColumn("is_new", F.lit(False)), changed, maintenance.KEY).drop("raw_payload")
 
 
 def match_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,10 +60,10 @@ def match_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_matches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
-    """Append the pairs found for the landed batch to matches; returns the next matches table."""
-    found = match_jobs_job(spark, tables_dir)
-    snaps = Snapshots(spark, store)
-    return snaps.write(maintenance.append_matches(_t(spark, tables_dir, "matches"), found, as_of), "matches")
+    """Add the pairs found for the landed batch to matches: writes the new pairs and returns the next matches table."""
+    matches = _t(spark, tables_dir, "matches")
+    new = Snapshots(spark, store).write(maintenance.new_pairs(matches, match_jobs_job(spark, tables_dir), as_of), cycle.CHANGES["matches"])
+    return matches.unionByName(new)
 
 
 def build_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,14 +75,12 @@ def build_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_alerts_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Store the pending alerts as notifications and stamp their matches."""
-    alerts = build_alerts_job(spark, tables_dir)
-    snaps = Snapshots(spark, store)
-    alerts = snaps.write(alerts, "alerts")
-    notes, matches, recorded = maintenance.record_alerts(
-        _t(spark, tables_dir, "matches"), _t(spark, tables_dir, "notifications"), alerts, as_of)
-    snaps.write(notes, "notifications")
-    snaps.write(matches, "matches")
-    return snaps.write(recorded, "recorded_alerts")
+    matches, snaps = _t(spark, tables_dir, "matches"), Snapshots(spark, store)
+    notes = snaps.write(maintenance.alert_notifications(_t(spark, tables_dir, "notifications"), build_alerts_job(spark, tables_dir), as_of),
+                        cycle.CHANGES["notifications"])
+    alerted = matches.join(notes.select(F.col("source_ref_id").alias("match_id")), "match_id", "left_semi")
+    snaps.write(maintenance.stamp_alerted(alerted, notes, as_of), cycle.CHANGES["matches"])
+    return snaps.write(maintenance.recorded_alerts(notes), "recorded_alerts")
 
 
 def daily_digest_job(spark: SparkSession, tables_dir: str, day: str | None = None, store: str | None = None,
@@ -125,10 +123,10 @@ def validate_searches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_searches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Store valid requests as new searches and load the postings landed for their places; one outcome row per request."""
-    outcomes, next_searches, _ = search_ops.create_searches(
+    outcomes, _, created = search_ops.create_searches(
         _t(spark, tables_dir, "search_requests"), _t(spark, tables_dir, "searches"))
     snaps = Snapshots(spark, store)
-    snaps.write(next_searches, "searches")
+    snaps.write(created, "new_searches")
     cycle.seed_locations(_t(spark, tables_dir, "search_requests"), _t(spark, tables_dir, "feed_responses"),
                          _t(spark, tables_dir, "jobs"), as_of, snaps)
     return snaps.write(outcomes, "search_request_outcomes")
