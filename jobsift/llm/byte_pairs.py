@@ -30,6 +30,7 @@ from .token_counts import SPLIT_PATTERN, load_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MOST_STATES = 1 << 17  # states kept at a time; a full table is emptied and built again as texts need it
+MOST_PAIRS = 1 << 18  # pairs of tokens kept with the answer whether the second may follow the first, the latest used
 MOST_WORDS = 1 << 18  # encoded words kept at a time, the latest used
 LONGEST_KEPT_WORD = 64  # characters
 DECODED_AT_ONCE = 1 << 12  # tokens
@@ -42,6 +43,7 @@ class Merges:
         self.ranks = ranks
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves = lru_cache(maxsize=None)(self._halves)  # at most one entry for each token
+        self.follows = lru_cache(maxsize=MOST_PAIRS)(self._follows)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes `token`; None for a single byte and for a token that no merge makes."""
@@ -71,6 +73,10 @@ class Merges:
             else:
                 return True
 
+    def _follows(self, last: bytes, token: bytes) -> bool:
+        """Whether merges make `token` and leave it apart from the token before it, empty at the start of a word."""
+        return bool(len(token) == 1 or self.halves(token)) and (not last or self.apart(last, token))
+
 
 class Transducer:
     """Reads bytes and writes token ids. A state is the set of open cuts: the last whole token, the bytes after it, and
@@ -86,15 +92,17 @@ class Transducer:
         self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        cuts, merges, added = [], self.merges, bytes((byte,))
+        cuts, added = [], bytes((byte,))
+        ranks, beginnings, follows = self.merges.ranks, self.merges.beginnings, self.merges.follows
         for last, part, ids in self._states[state]:
             part += added
-            rank = merges.ranks.get(part)
-            if rank is not None and (len(part) == 1 or merges.halves(part)) and (not last or merges.apart(last, part)):
-                cuts.append((part, b"", (*ids, rank)))
-            if part in merges.beginnings:
+            if part in ranks and follows(last, part):
+                cuts.append((part, b"", (*ids, ranks[part])))
+            if part in beginnings:
                 cuts.append((last, part, ids))
-        sure = tuple(commonprefix([ids for _, _, ids in cuts]))
+        sure = cuts[0][2]
+        if sure and len(cuts) > 1:
+            sure = commonprefix([ids for _, _, ids in cuts])
         after = tuple((last, part, ids[len(sure):]) for last, part, ids in cuts) if sure else tuple(cuts)
         number = self._numbers.setdefault(after, len(self._states))
         if number == len(self._states):
