@@ -18,6 +18,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from os.path import commonprefix
 
 import pandas as pd
@@ -117,11 +118,15 @@ class Transducer:
         if len(self._states) > MOST_STATES:
             self._reset()
         state, out, moves = 0, [], self._moves
-        for byte in word:
+        for byte in word[:-1]:
             state, ids = moves.get(state << 8 | byte) or self._move(state, byte)
             if ids:
                 out += ids
-        return out + next(list(ids) for _, part, ids in self._states[state] if not part)
+        ranks, follows, end = self.merges.ranks, self.merges.follows, word[-1:]
+        for last, part, ids in self._states[state]:  # one cut ends with the word; most words end in a state of their own, not worth keeping
+            if part + end in ranks and follows(last, part + end):
+                return [*out, *ids, ranks[part + end]]
+        raise ValueError(f"the rank table lacks the byte {end!r}")
 
 
 class Codec:
@@ -137,20 +142,17 @@ class Codec:
         return tuple(self._transducer.encode(word.encode()))
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        for word in self._words.findall(text):
-            out += self._known_word(word) if len(word) <= LONGEST_KEPT_WORD else self._word(word)
-        return out
+        words = self._words.findall(text)
+        if max(map(len, words), default=0) <= LONGEST_KEPT_WORD:
+            return list(chain.from_iterable(map(self._known_word, words)))
+        return list(chain.from_iterable((self._known_word if len(word) <= LONGEST_KEPT_WORD else self._word)(word) for word in words))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """The text in pieces. Bytes that are no UTF-8 come back as U+FFFD."""
-        utf8, held = codecs.getincrementaldecoder("utf-8")("replace"), []
-        for token in ids:
-            held.append(self._tokens[token])
-            if len(held) == DECODED_AT_ONCE:
-                yield utf8.decode(b"".join(held))
-                held.clear()
-        yield utf8.decode(b"".join(held), final=True)
+        utf8, parts = codecs.getincrementaldecoder("utf-8")("replace"), map(self._tokens.__getitem__, ids)
+        while held := b"".join(islice(parts, DECODED_AT_ONCE)):
+            yield utf8.decode(held)
+        yield utf8.decode(b"", final=True)
 
 
 @lru_cache(maxsize=2)
