@@ -77,6 +77,21 @@ def resolve_employers(names: DataFrame, directory: DataFrame) -> DataFrame:
     return exact.select("name", resolved.alias("key"))
 
 
+def employer_demand(employers: DataFrame, searches: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per directory entry, how many alerting searches watch it and how many stored postings it has, zeros included.
+
+    Rows are counted per spelling of a name before names are resolved, so a large employer is one row there.
+    """
+    named = searches.where("alert_level <> 'off'").select(F.col("company").alias("name"), F.lit(1).alias("s"), F.lit(0).alias("p")) \
+        .unionByName(jobs.select(F.col("company").alias("name"), F.lit(0).alias("s"), F.lit(1).alias("p"))).where("name IS NOT NULL")
+    counts = named.groupBy("name").agg(F.sum("s").alias("s"), F.sum("p").alias("p"))
+    directory = merge_directory(employers)
+    resolved = resolve_employers(counts, directory).where("key IS NOT NULL")
+    per_key = counts.join(resolved, "name").groupBy("key").agg(F.sum("s").alias("s"), F.sum("p").alias("p"))
+    return directory.select("key", "name").join(per_key, "key", "left").select(
+        "key", "name", F.coalesce("s", F.lit(0)).alias("searches"), F.coalesce("p", F.lit(0)).alias("postings"))
+
+
 def title_case(s: Column) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest."""
     tokens = F.regexp_extract_all(s, F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)

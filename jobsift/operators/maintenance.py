@@ -24,22 +24,24 @@ def replaced(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame
     return stored.join(changes.select(*key), key, "left_anti").select(*stored.columns).unionByName(changes.select(*stored.columns))
 
 
-def upserted_jobs(jobs: DataFrame, batch: DataFrame, as_of, order: str = "seq") -> DataFrame:
+def upserted_jobs(jobs: DataFrame, batch: DataFrame, as_of, order: str = "seq", was: list[str] | None = None) -> DataFrame:
     """The rows that a batch of normalized postings changes in jobs, by (source, external_id), or adds to it.
 
     The batch row with the largest `order` value (arrival order) per key wins,
     combined map-side so a key repeated many times never gathers in one task; it
     overwrites every attribute (NULLs included) of a stored posting, which keeps
     its job_id; a new key is inserted once as source:external_id. The rows get
-    fetched_at = as_of, and is_new is true for inserted keys.
+    fetched_at = as_of, and is_new is true for inserted keys. With `was`, the column of that name
+    holds these columns of the stored row, NULL for an inserted key.
     """
     attrs = [c for c in JOB_ATTRS if c in batch.columns]
     winners = batch.groupBy(*KEY).agg(F.max_by(F.struct(*attrs), F.col(order)).alias("w")).select(*KEY, "w.*")
-    touched = winners.join(jobs.select(*KEY, F.col("job_id").alias("_old_id")), KEY, "left").select(
+    before = [F.struct(*was).alias("was")] if was else []
+    touched = winners.join(jobs.select(*KEY, F.col("job_id").alias("_old_id"), *before), KEY, "left").select(
         F.coalesce(F.col("_old_id"), F.concat(F.col("source"), F.lit(":"), F.col("external_id"))).alias("job_id"),
         *KEY, *attrs, ts_lit(as_of).alias("fetched_at"), F.col("_old_id").isNull().alias("is_new"),
-        *(F.lit(None).cast(JOBS[c].dataType).alias(c) for c in JOB_ATTRS if c not in attrs))
-    return touched.select(*(f.name for f in JOBS.fields), "is_new")
+        *(F.lit(None).cast(JOBS[c].dataType).alias(c) for c in JOB_ATTRS if c not in attrs), *(["was"] if was else []))
+    return touched.select(*(f.name for f in JOBS.fields), "is_new", *(["was"] if was else []))
 
 
 def upsert_jobs(jobs: DataFrame, batch: DataFrame, as_of, order: str = "seq") -> DataFrame:
@@ -127,7 +129,12 @@ def stamp_alerted(matches: DataFrame, alerts: DataFrame, as_of) -> DataFrame:
 def new_pairs(matches: DataFrame, found: DataFrame, as_of) -> DataFrame:
     """Found (job_id, search_id, distance_mi) pairs not yet stored, as match rows."""
     new = found.join(matches.select("job_id", "search_id"), ["job_id", "search_id"], "left_anti")
-    return new.dropDuplicates(["job_id", "search_id"]).select(
+    return match_rows(new.dropDuplicates(["job_id", "search_id"]), as_of)
+
+
+def match_rows(pairs: DataFrame, as_of) -> DataFrame:
+    """(job_id, search_id, distance_mi) pairs as rows of the matches table, alerts pending."""
+    return pairs.select(
         F.concat(F.col("job_id"), F.lit("#"), F.col("search_id").cast("string")).alias("match_id"),
         "job_id", F.col("search_id").cast("long").alias("search_id"), F.col("distance_mi").cast("double"),
         ts_lit(as_of).alias("matched_at"), F.lit(None).cast("timestamp_ntz").alias("alerted_at"),

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import geo
+from ..functions import geo, rules
 from ..functions.columns import epoch_micros
 from . import joins, matching, sequence
 
@@ -105,6 +105,44 @@ def search_coverage(jobs: DataFrame, searches: DataFrame, as_of, fresh_days: int
         "search_id", F.coalesce("matching", F.lit(0)).alias("matching"), F.coalesce("distinct_postings", F.lit(0)).alias("distinct_postings"))
 
 
+def widen_searches(jobs: DataFrame, searches: DataFrame, as_of, **join_opts) -> DataFrame:
+    """For each search that matches no fresh posting, how many would match after each single change that applies to it: dropping its
+    company, sector or level filter, the widest radius on offer, or no area at all."""
+    found = search_coverage(jobs, searches, as_of, **join_opts)
+    empty = searches.join(found.where("matching = 0"), "search_id", "left_semi")
+    narrow = (F.col("where_mode") == "address") & F.col("radius_value").isin("1", "5", "10")
+    applies = {"company": F.col("company").isNotNull(), "sector": F.col("sector").isNotNull(), "level": F.col("level").isNotNull(),
+               "radius": narrow, "anywhere": ~F.col("where_mode").eqNullSafe("anywhere")}
+    changes = F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in applies.items())))
+    widened = empty.select("*", F.explode(changes).alias("change"))
+    new = {"company": None, "sector": None, "level": None, "radius": "25", "anywhere": "anywhere"}
+    column = {"radius": "radius_value", "anywhere": "where_mode"}
+    widened = widened.withColumns({column.get(name, name): F.when(F.col("change") != name, F.col(column.get(name, name))).otherwise(F.lit(value))
+                                   for name, value in new.items()})
+    # Each changed search counts as one of its own.
+    counted = search_coverage(jobs, widened.withColumn("search_id", F.struct("search_id", "change")), as_of, **join_opts)
+    return counted.select("search_id.*", "matching")
+
+
+def repeated_alerts(notifications: DataFrame, matches: DataFrame, jobs: DataFrame, part_rows: int = matching.DEFAULT_PART_ROWS) -> DataFrame:
+    """Alerts about a posting, or a near copy of it, that the same user had already been alerted to.
+
+    The first alert of a user and group of copies is found by an aggregate that Spark combines before the shuffle; a group with
+    very many alerts is then compared with it in parts.
+    """
+    title, company, place = _dedupe_key()
+    postings = jobs.select("job_id", F.col("title").isNull().alias("_untitled"), F.coalesce(title, F.lit("")).alias("_d_title"), company, place)
+    raised = notifications.where(F.col("source_type") == rules.ALERT_SOURCE_TYPE).select(
+        "notification_id", "user_id", "created_at", F.col("source_ref_id").alias("match_id"))
+    alerts = raised.join(matches.select("match_id", "job_id"), "match_id").join(postings, "job_id").drop("match_id")
+    group = ["user_id", "_untitled", "_d_title", "_d_company", "_d_place"]
+    order = F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "notification_id", "job_id")
+    firsts = alerts.groupBy(*group).agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return matching.join_in_parts(alerts, firsts, group, "notification_id", part_rows).where("notification_id <> first.notification_id").select(
+        "notification_id", "user_id", F.col("first.notification_id").alias("first_notification_id"),
+        (F.col("job_id") == F.col("first.job_id")).alias("same_posting"))
+
+
 def notification_feed(notifications: DataFrame, searches: DataFrame, k: int = 100) -> DataFrame:
     """Each user's k newest notifications (undated first) with the raising search's name."""
     ranked = top_k(
@@ -224,6 +262,21 @@ def search_coverage_sql(as_of: str = "2025-07-01 00:00:00") -> str:
     return SEARCH_COVERAGE_SQL.replace("{dist}", geo.geodesic_m_plain_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace("{as_of}", as_of)
 
 
+def widen_searches_sql(as_of: str = "2025-07-01 00:00:00") -> str:
+    """The counts of `search_coverage_sql` for searches with one change each, of those that match nothing."""
+    coverage = search_coverage_sql(as_of)
+    changes = {"company": ("NULL AS company", "company IS NOT NULL"), "sector": ("NULL AS sector", "sector IS NOT NULL"),
+               "level": ("NULL AS level", "level IS NOT NULL"), "anywhere": ("'anywhere' AS where_mode", "where_mode <> 'anywhere'"),
+               "radius": ("'25' AS radius_value", "where_mode = 'address' AND radius_value IN ('1', '5', '10')")}
+    parts = [f"SELECT * REPLACE ({new}, search_id || ' {name}' AS search_id) FROM starved WHERE {applies}" for name, (new, applies) in changes.items()]
+    return f"""
+WITH starved AS (SELECT * FROM searches WHERE search_id IN (SELECT search_id FROM ({coverage}) WHERE matching = 0)),
+     widened AS ({" UNION ALL ".join(parts)})
+SELECT CAST(split_part(search_id, ' ', 1) AS BIGINT) AS search_id, split_part(search_id, ' ', 2) AS change, matching
+FROM ({coverage.replace("searches s", "widened s")})
+"""
+
+
 def search_results_sql(as_of: str = "2025-07-01 00:00:00") -> str:
     return SEARCH_RESULTS_SQL.replace("{dist}", geo.geodesic_m_plain_sql("j.lat", "j.lng", "s.lat", "s.lng")).replace(
         "{as_of}", as_of)
@@ -266,3 +319,13 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC
        state_code, radius_value, alert_level, is_archived, in_my_searches, created_at
 FROM searches WHERE user_id IN (SELECT user_id FROM users)
 """
+
+REPEATED_ALERTS_SQL = """
+SELECT notification_id, user_id, first_notification_id, job_id = first_job AS same_posting FROM (
+  SELECT n.notification_id, n.user_id, j.job_id, first_value(n.notification_id) OVER w AS first_notification_id, first_value(j.job_id) OVER w AS first_job
+  FROM notifications n JOIN matches m ON m.match_id = n.source_ref_id JOIN jobs j ON j.job_id = m.job_id
+  WHERE n.source_type = 'pv_job'
+  WINDOW w AS (PARTITION BY n.user_id, lower(j.title), lower(COALESCE(j.company, '')), COALESCE(j.location_name, '')
+               ORDER BY n.created_at NULLS LAST, n.notification_id))
+WHERE notification_id <> first_notification_id
+"""

@@ -118,6 +118,19 @@ def search_ownership(users: DataFrame, searches: DataFrame) -> DataFrame:
                       (active + archived).alias("total"))
 
 
+def user_retention(first_seen: DataFrame, auth_events: DataFrame, as_of, app: str = "job_alerts") -> DataFrame:
+    """Per month of first use and each month since, how many of those users registered or logged in, 0 included."""
+    month = lambda c: F.trunc(F.col(c), "month").alias("month")
+    began = first_seen.where(F.col("first_seen_at") < _ts(as_of)).select("user_id", month("first_seen_at")).withColumnRenamed("month", "cohort")
+    active = auth_events.where((F.col("app") == app) & F.col("kind").isin("register", "login") & (F.col("at") < _ts(as_of))) \
+        .select("user_id", month("at")).distinct()
+    counts = began.join(active, "user_id").groupBy("cohort", "month").agg(F.count("*").alias("active"))
+    last = F.trunc(_ago(as_of, "1 MICROSECOND"), "month")
+    months = began.groupBy("cohort").agg(F.count("*").alias("users")).select(
+        "cohort", F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("month"), "users")
+    return months.join(counts, ["cohort", "month"], "left").select("cohort", "month", "users", F.coalesce("active", F.lit(0)).alias("active"))
+
+
 def pay_benchmark(jobs: DataFrame) -> DataFrame:
     """Median annual pay per sector and level over the postings that state pay in dollars, near copies counted once.
 
@@ -252,3 +265,16 @@ FROM (SELECT DISTINCT ON (lower(title), lower(COALESCE(company, '')), COALESCE(l
       ORDER BY lower(title), lower(COALESCE(company, '')), COALESCE(location_name, ''), posted_at DESC NULLS FIRST, job_id)
 GROUP BY ALL
 """
+
+
+def user_retention_sql(first_seen_sql: str) -> str:
+    """Retention over a query giving user_id and first_seen_at (as_of 2025-07-01 00:00:00)."""
+    return f"""
+WITH began AS (SELECT user_id, CAST(date_trunc('month', first_seen_at) AS DATE) AS cohort FROM ({first_seen_sql})
+               WHERE first_seen_at < TIMESTAMP '2025-07-01 00:00:00'),
+     months AS (SELECT DISTINCT cohort, CAST(unnest(generate_series(cohort, DATE '2025-06-01', INTERVAL 1 MONTH)) AS DATE) AS month FROM began)
+SELECT m.cohort, m.month, count(*) AS users, count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM auth_events e WHERE e.user_id = b.user_id AND e.app = 'job_alerts' AND e.kind IN ('register', 'login')
+         AND date_trunc('month', e.at) = m.month AND e.at < TIMESTAMP '2025-07-01 00:00:00')) AS active
+FROM months m JOIN began b ON b.cohort = m.cohort GROUP BY 1, 2
+"""

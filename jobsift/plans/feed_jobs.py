@@ -126,6 +126,16 @@ def posting_history_job(spark: SparkSession, tables_dir: str, store: str | None
     return Snapshots(spark, store).write(history.posting_history(kept, order="arrival"), "posting_history")
 
 
+def closed_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Board postings that have closed, though searches still show them."""
+    return history.closed_postings(_responses(spark, tables_dir, rules.BOARD))
+
+
+def pull_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where reading each landed pull stopped, why, and how many landed pages were left unread."""
+    return feeds.pull_report(_responses(spark, tables_dir))
+
+
 # --- per-rule jobs -----------------------------------------------------------------------
 
 

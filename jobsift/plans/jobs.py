@@ -36,6 +36,11 @@ def search_coverage_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return ranking.search_coverage(_t(spark, tables_dir, "jobs"), _t(spark, tables_dir, "searches"), as_of)
 
 
+def widen_searches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What each search that finds nothing would find with one filter dropped or its area widened."""
+    return ranking.widen_searches(_t(spark, tables_dir, "jobs"), _t(spark, tables_dir, "searches"), as_of)
+
+
 def radius_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every posting with coordinates against every address search's circle."""
     jobs = _t(spark, tables_dir, "jobs").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
@@ -108,6 +113,11 @@ def notification_feed_job(spark: SparkSession, tables_dir: str, k: int = 100) ->
     return ranking.notification_feed(_t(spark, tables_dir, "notifications"), _t(spark, tables_dir, "searches"), k)
 
 
+def repeated_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that told a user again about a job already alerted."""
+    return ranking.repeated_alerts(_t(spark, tables_dir, "notifications"), _t(spark, tables_dir, "matches"), _t(spark, tables_dir, "jobs"))
+
+
 RECENT_JOBS_CASES = [("all", None, None), ("federal", None, rules.FEDERAL)]
 
 

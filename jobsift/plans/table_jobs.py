@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..operators import employers as emp
-from ..operators import maintenance, normalize, searches as search_ops
+from ..operators import maintenance, normalize, renewal, reports, searches as search_ops
 from ..sources import geocoder
 from ..sources.tables import load_table, read_table, table_path
 from . import cycle
@@ -106,6 +106,30 @@ def ingest_cycle_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return result.metrics
 
 
+def refresh_reports_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None,
+                        counts: DataFrame | None = None) -> DataFrame:
+    """One ingest cycle with every diagnostic and headline figure before and after it; stores the counts that the next one goes on from."""
+    tables = cycle.CycleTables(*(_t(spark, tables_dir, name) for name in ("jobs", "searches", "matches", "notifications")))
+    report, _, _ = cycle.refresh_reports(_t(spark, tables_dir, "feed_responses"), tables, _t(spark, tables_dir, "users"), as_of,
+                                         Snapshots(spark, store), _gazetteer(spark, tables_dir), counts)
+    return report
+
+
+def renormalize_jobs_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Write the next jobs table with every posting mapped anew from its kept source item."""
+    renewed = renewal.renormalize_jobs(_t(spark, tables_dir, "jobs"), _gazetteer(spark, tables_dir))
+    return Snapshots(spark, store).write(renewed, "jobs").drop("raw_payload")
+
+
+def refresh_matches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Write the next matches table, in line with current postings and searches; returns what became of each match."""
+    snaps = Snapshots(spark, store)
+    changes = snaps.write(renewal.refresh_matches(_t(spark, tables_dir, "matches"), _t(spark, tables_dir, "jobs"), _t(spark, tables_dir, "searches"), as_of),
+                          "match_changes", partition_by=["change"])
+    snaps.write(changes.where("change <> 'removed'").drop("change"), "matches")
+    return changes
+
+
 def seed_search_locations_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                               store: str | None = None) -> DataFrame:
     """Load aggregator postings for the places of new valid address searches."""
@@ -234,6 +258,12 @@ def record_first_seen_job(spark: SparkSession, tables_dir: str, store: str | Non
     return Snapshots(spark, store).write(out, "signups")
 
 
+def user_retention_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether users come back, per month of first use."""
+    first_seen = maintenance.record_first_seen(*(_t(spark, tables_dir, name) for name in ("signups", "searches", "auth_events", "users")))
+    return reports.user_retention(first_seen, _t(spark, tables_dir, "auth_events"), as_of)
+
+
 # --- employers -------------------------------------------------------------------------------
 
 
@@ -246,6 +276,11 @@ def resolve_employers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return emp.resolve_employers(names, emp.merge_directory(_t(spark, tables_dir, "employers")))
 
 
+def employer_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many searches watch each directory employer and how many postings it has: which boards to fetch first."""
+    return emp.employer_demand(_t(spark, tables_dir, "employers"), _t(spark, tables_dir, "searches"), _t(spark, tables_dir, "jobs"))
+
+
 def careers_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = _t(spark, tables_dir, "jobs").select(F.col("company").alias("name")).filter(F.col("name").isNotNull())
     return emp.careers_links(names, emp.merge_directory(_t(spark, tables_dir, "employers")))

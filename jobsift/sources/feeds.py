@@ -130,6 +130,36 @@ def unreadable_responses(feed_responses: DataFrame) -> DataFrame:
         "source", "pull_id", "scope", "scope_rank", "page", "company", "fetched_at", "reason", "body")
 
 
+def pull_report(feed_responses: DataFrame) -> DataFrame:
+    """Where reading each pull of the paged feeds stopped and why: at a page that is 'missing', 'failed', 'empty' or 'short', or at
+    the page 'cap'. Short and last allowed pages are read themselves. Pages landed above that one were not read."""
+    paged = F.col("source").isin(rules.FEDERAL, rules.AGGREGATOR)
+    federal = F.col("source") == rules.FEDERAL
+    pages = _parsed(landed(feed_responses).where(paged)).withColumn(
+        "_items", F.when(federal, _items("SearchResult.SearchResultItems")).otherwise(_items("results")))
+    elements = F.coalesce(sql("array_size(_items)"), F.lit(0))
+    counted = F.when(federal, elements).otherwise(F.coalesce(sql(f"array_size(filter(_items, x -> {has_item_id_sql('x')}))"), F.lit(0)))
+    size = F.when(federal, rules.FEDERAL_PAGE_SIZE).otherwise(rules.AGGREGATOR_PAGE_SIZE)
+    state = F.when(F.col("_page").isNull() & F.col("_large").isNull(), "failed").when(counted == 0, "empty").when(counted < size, "short").otherwise("full")
+    pull = ["source", "pull_id", "scope"]
+    read = pages.select("source", "pull_id", F.when(~federal, F.col("scope")).alias("scope"), "page", F.struct(elements.alias("items"), state.alias("state")).alias("p"))
+    read = read.groupBy(*pull, "page").agg(F.max("p").alias("p")).select(*pull, "page", "p.*")
+
+    cap = F.when(federal, rules.FEDERAL_MAX_PAGES).when(F.col("scope").isNull(), rules.AGGREGATOR_MAX_PAGES_NATIONWIDE).otherwise(rules.AGGREGATOR_MAX_PAGES_PLACE)
+    whole = Window.partitionBy(*pull)
+    placed = read.withColumn("nth", F.count_if(F.col("page") >= 1).over(whole.orderBy("page")))
+    stops = placed.withColumn("missing", F.count_if((F.col("page") >= 1) & (F.col("nth") == F.col("page"))).over(whole) + 1) \
+        .withColumn("partial", F.min(F.when((F.col("page") >= 1) & (F.col("state") != "full"), F.col("page"))).over(whole)) \
+        .withColumn("stop", F.least("missing", "partial", cap).cast("int"))
+    at_stop = F.col("page") == F.col("stop")
+    used = (F.col("page") >= 1) & ((F.col("page") < F.col("stop")) | at_stop & F.col("state").isin("short", "full"))
+    reason = F.max(F.when(at_stop, F.when(F.col("state") == "full", "cap").otherwise(F.col("state"))))
+    return stops.groupBy(*pull).agg(
+        F.count_if(used).alias("pages_used"), F.coalesce(F.sum(F.when(used, F.col("items"))), F.lit(0)).cast("long").alias("items"),
+        F.first("stop").alias("stop_page"), F.coalesce(reason, F.lit("missing")).alias("stop_reason"),
+        F.count_if(F.col("page") > F.col("stop")).alias("unread_pages"))
+
+
 def all_items(feed_responses: DataFrame) -> DataFrame:
     """Items of all three feeds in one internal frame."""
     return (

@@ -51,6 +51,9 @@ CASES = {
     "search_coverage": (J.search_coverage_job, ranking.search_coverage_sql()),
     "pay_benchmark": (J.pay_benchmark_job, reports.PAY_BENCHMARK_SQL),
     "daily_digest": (TJ.daily_digest_job, maintenance.DAILY_DIGESTS_SQL),
+    "widen_searches": (J.widen_searches_job, ranking.widen_searches_sql()),
+    "repeated_alerts": (J.repeated_alerts_job, ranking.REPEATED_ALERTS_SQL),
+    "user_retention": (TJ.user_retention_job, reports.user_retention_sql(maintenance.RECORD_FIRST_SEEN_SQL)),
     "create_searches": (TJ.create_searches_job, searches.CREATE_SEARCHES_SQL),
 }
 
