@@ -289,3 +289,10 @@ SELECT job_id, search_id, d / 1609.344 AS distance_mi FROM (
     AND j.lat IS NOT NULL AND j.lng IS NOT NULL)
 WHERE d <= r
 """
+
+
+def filter_location_sql() -> str:
+    """The location rules of the default cases: two circles of 25 miles, a state, and an address without a point."""
+    near = lambda lat, lng: f"is_remote OR lat IS NOT NULL AND lng IS NOT NULL AND {geo.geodesic_m_plain_sql('lat', 'lng', lat, lng)} <= 25 * 1609.344"
+    cases = {"a": near("36.8", "-119.4"), "b": near("40.7", "-74.0"), "c": "is_remote OR state = 'TX'", "d": "is_remote"}
+    return " UNION ALL ".join(f"SELECT '{case}' AS case_id, job_id FROM jobs WHERE {test}" for case, test in cases.items())

@@ -6,6 +6,10 @@ folders live under the cluster's shared checkpoint directory
 (`spark.checkpoint.dir`), which every executor can reach; writing a snapshot
 also cuts the lineage, so a lost executor recomputes from the written files,
 not from the raw inputs.
+
+Old versions stay until the storage's cleanup removes them. An erasure therefore lists those that
+still hold erased rows in a register of retired versions; they can't be read through this module
+any more, and the register tells the cleanup which folders to delete first.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
@@ -52,3 +57,35 @@ class Snapshots:
         path = self.path(name)
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def versions(spark: SparkSession, root: str | None = None) -> list[tuple[str, str]]:
+    """(run, table) of every version that was written whole and isn't retired."""
+    base = store_root(spark, root)
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/run=*/*/_SUCCESS")
+    files = marks.getFileSystem(spark._jsc.hadoopConfiguration())
+    written = {(f.getPath().getParent().getParent().getName()[len("run="):], f.getPath().getParent().getName()) for f in files.globStatus(marks) or []}
+    register = f"{base}/retired_versions"
+    if files.exists(spark._jvm.org.apache.hadoop.fs.Path(register)):
+        written -= {(r.run, r.table_name) for r in spark.read.schema("run string, table_name string").parquet(register).distinct().collect()}
+    return sorted(written)
+
+
+def read_version(spark: SparkSession, run_id: str, name: str, root: str | None = None) -> DataFrame:
+    """Table `name` as run `run_id` wrote it. Retired versions are refused."""
+    if (run_id, name) not in versions(spark, root):
+        raise ValueError(f"run {run_id} has no readable version of {name}")
+    return spark.read.parquet(f"{store_root(spark, root)}/run={run_id}/{name}")
+
+
+def retire_versions(spark: SparkSession, keys: DataFrame, tables: list[str], but_not: str, root: str | None = None) -> None:
+    """Retire the versions of `tables` that hold any of `keys`, a DataFrame of one bigint column that all of them have; those
+    that run `but_not` wrote stay. All versions are searched in one pass over that column."""
+    base, column = store_root(spark, root), keys.columns[0]
+    paths = [f"{base}/run={run}/{name}" for run, name in versions(spark, root) if name in tables and run != but_not]
+    if not paths:
+        return
+    part = lambda n: F.regexp_extract("_metadata.file_path", "/run=([^/]+)/([^/]+)/", n)
+    rows = spark.read.schema(f"{column} long").option("recursiveFileLookup", "true").parquet(*paths)
+    held = rows.select(column, part(1).alias("run"), part(2).alias("table_name")).join(keys.distinct(), column, "left_semi")
+    held.select("run", "table_name").distinct().coalesce(1).write.mode("append").parquet(f"{base}/retired_versions")

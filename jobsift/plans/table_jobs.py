@@ -19,7 +19,7 @@ from ..operators import maintenance, normalize, renewal, reports, searches as se
 from ..sources import geocoder
 from ..sources.tables import load_table, read_table, table_path
 from . import cycle
-from .store import Snapshots
+from .store import Snapshots, retire_versions
 
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
 
@@ -225,10 +225,16 @@ def delete_notifications_job(spark: SparkSession, tables_dir: str, keys: DataFra
     return snaps.write(removed, "removed_notifications")
 
 
+# Written tables with rows of users, and those that know them by their searches only.
+USER_TABLES = ["users", "notifications", "new_notifications", "recorded_alerts", "searches", "new_searches", "search_request_outcomes", "signups",
+               "digests", "removed_notifications", "refused_patches"]
+SEARCH_TABLES = ["matches", "new_matches", "matches_changes", "match_changes"]
+
+
 def erase_users_job(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None,
                     emails: DataFrame | None = None, store: str | None = None) -> DataFrame:
-    """Erase users by id or email with everything they own. Default keys: user ids
-    divisible by 97 and the email of the user with the smallest id."""
+    """Erase users by id or email with everything they own, and retire the versions in the store that still hold
+    them. Default keys: user ids divisible by 97 and the email of the user with the smallest id."""
     users = _t(spark, tables_dir, "users")
     if ids is None and emails is None:
         ids = users.filter(F.col("user_id") % 97 == 0).select("user_id")
@@ -237,6 +243,8 @@ def erase_users_job(spark: SparkSession, tables_dir: str, ids: DataFrame | None
                                     _t(spark, tables_dir, "matches"), _t(spark, tables_dir, "signups"), ids, emails)
     snaps = Snapshots(spark, store)
     written = {name: (snaps.write(left, name), removed) for name, (left, removed) in parts.items()}
+    retire_versions(spark, parts["users"][1].select("user_id"), USER_TABLES, snaps.run_id, store)
+    retire_versions(spark, parts["searches"][1].select("search_id"), SEARCH_TABLES, snaps.run_id, store)
     return maintenance.removal_counts(written)
 
 

@@ -34,6 +34,7 @@ CASES = {
     "search_results": (J.search_results_job, ranking.search_results_sql()),
     "fresh_jobs": (J.fresh_jobs_job, matching.FRESH_JOBS_SQL),
     "filter_jobs": (J.filter_jobs_job, matching.FILTER_JOBS_SQL),
+    "filter_location": (J.filter_location_job, matching.filter_location_sql()),
     "pair_distances": (J.pair_distances_job, matching.pair_distances_sql()),
     "radius_join": (J.radius_join_job, matching.radius_join_sql()),
     "build_alerts": (TJ.build_alerts_job, maintenance.BUILD_ALERTS_SQL),
