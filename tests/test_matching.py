@@ -105,3 +105,19 @@ def test_distance_of_matched_pairs(spark):
     metres = {r.lat: r.distance_mi and r.distance_mi * 1609.344 for r in got}
     assert metres[None] is None
     assert metres[1.0] == pytest.approx(110574.4, abs=1) and metres[0.0] == pytest.approx(111319.5, abs=1)
+
+
+def test_company_filters_meet_names_on_their_letters(spark):
+    """Filters with wildcards, escapes, spaces or few letters find the names that a plain LIKE finds."""
+    names = ["Acme Labs", "ACME", "a", "ab", "", None, "100% Remote", "1000 Remote", "Ünï Co", "back\\slash", "x_y z", "xay z"]
+    filters = ["acme", "%", "", "a", "_b", "100\\%", "100%rem", "ÜNÏ", "back\\\\s", "x\\_y", "x_y", " z", "lab_", None, "s\\"]
+    postings = spark.createDataFrame([(f"p{i}", name) for i, name in enumerate(names)], "job_id string, company string").selectExpr(
+        "*", "'it' AS sector", "'entry' AS level", "1D AS lat", "2D AS lng", "'TX' AS state", "false AS is_remote")
+    searches = spark.createDataFrame([(i, f, None, None, "anywhere", None, None, None, None) for i, f in enumerate(filters)], _searches(spark).schema)
+    got = sorted((r.job_id, r.search_id) for r in matching.match_pairs(postings, searches).collect())
+    assert got == sorted((r.job_id, r.search_id) for r in _theta(postings, searches).collect()) and len(got) > len(names)
+
+
+def test_few_postings_with_many_matches_are_spread(spark):
+    pairs = matching.match_pairs(_postings(spark, 40).coalesce(1), _searches(spark))
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
