@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from ..functions import geo, rules
 from ..functions.columns import epoch_micros
+from ..session import checkpointed
 from . import joins, matching, sequence
 
+# The searches that share a part of their results are split into groups of about this size.
+PART_SEARCHES = 5_000
+
 
 def _dedupe_key() -> list[Column]:
     return [
@@ -60,19 +64,46 @@ def top_k(df: DataFrame, partition: list[str], order: list[Column], k: int, rank
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+def _fresh_parts(jobs: DataFrame, searches: DataFrame, as_of, fresh_days: int, **join_opts) -> tuple[DataFrame, DataFrame]:
+    """Fresh postings by the part of a search that they pass, and the parts of each search.
+
+    What a search finds is the union of at most two parts that share no posting: remote postings, and those of its state or
+    circle. Most parts are the same for many searches; each is evaluated once, so the work doesn't grow with postings times
+    searches. `_mixed` marks postings with a near copy in the other part: only these must be compared within each search.
+    """
+    postings = matching.fresh_jobs(jobs, as_of, fresh_days).select(
+        "job_id", "source", "title", "company", "sector", "level", "location_name", "lat", "lng", "state",
+        "is_remote", "posted_at",
+    ).withColumn("_copies", F.xxhash64(*_dedupe_key()))
+    both = postings.groupBy("_copies").agg(F.min("is_remote").alias("_some"), F.max("is_remote").alias("_any")).where("_some <> _any")
+    postings = postings.join(both.select("_copies", F.lit(True).alias("_both")), "_copies", "left").drop("_copies")
+    asked = matching.asked_keys(searches)
+    area = F.when(F.col("_near").isNull(), F.col("_gk"))
+    circle = F.struct("_near.lat", "_near.lng", "_near.radius_m")
+    asked = asked.withColumn("part", F.to_json(F.struct("s_company", "_sk", "_lk", area.alias("area"), circle.alias("circle"))))
+    parts = asked.select("part", "s_company", "_near", "_sk", "_lk", "_gk").distinct().withColumn("_whole", F.col("_gk") == matching.GEO_ALL)
+    found = matching.keyed_join(postings, parts, **join_opts)
+    found = found.withColumn("_mixed", F.coalesce("_both", F.lit(False)) & ~F.col("_whole")).drop("_both", "_whole", "sector", "level", "state")
+    return found, asked.select("search_id", "s_lat", "s_lng", "part").distinct()
+
+
+def _of_searches(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of parts for every search that has the part; a part of very many searches is split."""
+    return matching.join_in_parts(members, rows, ["part"], "search_id", PART_SEARCHES).drop("part")
+
+
 def search_results_detail(jobs: DataFrame, searches: DataFrame, as_of, k: int = 50, fresh_days: int = 3,
                           **join_opts) -> DataFrame:
     """Per search, the k newest distinct fresh matching postings, with the posting's
     coordinates (used for map pins) and the distance rounded to 0.1 mile."""
-    postings = matching.fresh_jobs(jobs, as_of, fresh_days).select(
-        "job_id", "source", "title", "company", "sector", "level", "location_name", "lat", "lng", "state",
-        "is_remote", "posted_at",
-    )
-    pairs = matching.match_pairs(postings, searches, distance=False, **join_opts)
-    payload = ["job_id", "source", "title", "company", "location_name", "is_remote", "posted_at", "lat", "lng",
-               "s_lat", "s_lng"]
-    survivors = dedupe(pairs.select("search_id", *payload), within=["search_id"], payload=payload)
-    ranked = top_k(survivors, ["search_id"], [F.col("posted_at").desc_nulls_last(), F.col("job_id").asc()], k)
+    found, members = _fresh_parts(jobs, searches, as_of, fresh_days, **join_opts)
+    payload = ["job_id", "source", "title", "company", "location_name", "is_remote", "posted_at", "lat", "lng"]
+    order = [F.col("posted_at").desc_nulls_last(), F.col("job_id").asc()]
+    survivors = dedupe(found, within=["part"], payload=[*payload, "_mixed"]).drop("copies")
+    best = top_k(survivors.where("NOT _mixed"), ["part"], order, k).drop("rank", "_mixed")
+    search = ["search_id", "s_lat", "s_lng"]
+    mixed = dedupe(_of_searches(members, survivors.where("_mixed").drop("_mixed")), within=search, payload=payload).drop("copies")
+    ranked = top_k(_of_searches(members, best).unionByName(mixed), ["search_id"], order, k)
     return ranked.withColumn("distance_mi", F.bround(geo.geodesic_mi("lat", "lng", "s_lat", "s_lng"), 1)).drop("s_lat", "s_lng")
 
 
@@ -86,30 +117,23 @@ def search_results(jobs: DataFrame, searches: DataFrame, as_of, k: int = 50, **j
 
 
 def search_coverage(jobs: DataFrame, searches: DataFrame, as_of, fresh_days: int = 3, **join_opts) -> DataFrame:
-    """Per search, its fresh matching postings and how many of them are distinct, as `dedupe` counts them; 0 and 0 if none match.
-
-    Searches whose filters amount to the same are evaluated once and share the counts. The location columns that a
-    search's mode doesn't read play no part in that.
-    """
-    reads = lambda column, mode: F.when(F.col("where_mode") == mode, F.col(column)).alias(column)
-    place = [reads("lat", "address"), reads("lng", "address"), reads("radius_value", "address"), reads("state_code", "state")]
-    asked = searches.select("search_id", F.struct("company", "sector", "level", "where_mode", *place).alias("asks"))
-    filters = asked.groupBy("asks").agg(F.min("search_id").alias("filter_id"))
-    postings = matching.fresh_jobs(jobs, as_of, fresh_days).select(
-        "job_id", "title", "company", "sector", "level", "location_name", "lat", "lng", "state", "is_remote")
-    pairs = matching.match_pairs(postings, filters.select(F.col("filter_id").alias("search_id"), "asks.*"), distance=False, **join_opts)
-    groups = pairs.groupBy(F.col("search_id").alias("filter_id"), *_dedupe_key()).agg(F.count("*").alias("copies"))
-    counts = groups.groupBy("filter_id").agg(F.sum("copies").alias("matching"), F.count("*").alias("distinct_postings"))
-    shared = filters.join(counts, "filter_id", "left").select("asks", "matching", "distinct_postings")
-    return asked.join(shared, "asks").select(
-        "search_id", F.coalesce("matching", F.lit(0)).alias("matching"), F.coalesce("distinct_postings", F.lit(0)).alias("distinct_postings"))
+    """Per search, its fresh matching postings and how many of them are distinct, as `dedupe` counts them; 0 and 0 if none match."""
+    found, members = _fresh_parts(jobs, searches, as_of, fresh_days, **join_opts)
+    key = ["_d_title", "_d_company", "_d_place"]
+    groups = found.select("part", "_mixed", *_dedupe_key()).groupBy("part", *key).agg(F.count("*").alias("copies"), F.max("_mixed").alias("_mixed"))
+    total = lambda rows, by: rows.groupBy(by).agg(F.sum("copies").alias("matching"), F.count("*").alias("distinct_postings"))
+    members = members.select("search_id", "part")
+    mixed = _of_searches(members, groups.where("_mixed").drop("_mixed")).groupBy("search_id", *key).agg(F.sum("copies").alias("copies"))
+    counts = _of_searches(members, total(groups.where("NOT _mixed"), "part")).unionByName(total(mixed, "search_id"))
+    counts = counts.groupBy("search_id").agg(F.sum("matching").alias("matching"), F.sum("distinct_postings").alias("distinct_postings"))
+    return searches.select("search_id").join(counts, "search_id", "left").na.fill(0, ["matching", "distinct_postings"])
 
 
 def widen_searches(jobs: DataFrame, searches: DataFrame, as_of, **join_opts) -> DataFrame:
     """For each search that matches no fresh posting, how many would match after each single change that applies to it: dropping its
     company, sector or level filter, the widest radius on offer, or no area at all."""
     found = search_coverage(jobs, searches, as_of, **join_opts)
-    empty = searches.join(found.where("matching = 0"), "search_id", "left_semi")
+    empty = checkpointed(searches.join(found.where("matching = 0"), "search_id", "left_semi"))
     narrow = (F.col("where_mode") == "address") & F.col("radius_value").isin("1", "5", "10")
     applies = {"company": F.col("company").isNotNull(), "sector": F.col("sector").isNotNull(), "level": F.col("level").isNotNull(),
                "radius": narrow, "anywhere": ~F.col("where_mode").eqNullSafe("anywhere")}
