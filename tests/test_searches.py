@@ -175,6 +175,6 @@ def test_creating_searches_loads_postings_for_their_places(spark, data_root, tmp
     folder = f"{data_root}/sf0.01"
     seeded = {r.job_id for r in TJ.seed_search_locations_job(spark, folder, store=str(tmp_path / "seeded")).collect() if r.is_new}
     TJ.create_searches_job(spark, folder, store=str(tmp_path / "created"))
-    stored = spark.read.parquet(str(tmp_path / "created" / "run=*" / "jobs")).select("job_id")
+    stored = spark.read.parquet(str(tmp_path / "created" / "run=*" / "jobs_changes")).select("job_id")
     before = spark.read.parquet(f"{folder}/jobs.parquet").select("job_id")
     assert seeded and {r.job_id for r in stored.subtract(before).collect()} == seeded
