@@ -121,3 +121,12 @@ def test_company_filters_meet_names_on_their_letters(spark):
 def test_few_postings_with_many_matches_are_spread(spark):
     pairs = matching.match_pairs(_postings(spark, 40).coalesce(1), _searches(spark))
     assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_distance_between_points_on_the_sphere(spark):
+    """Near, far, opposite, equal and missing points have the distance of the formula written with angles."""
+    rows = [(36.8, -119.4, 36.8001, -119.4), (40.7, -74.0, 34.05, -118.25), (0.0, 0.0, 0.0, 180.0), (90.0, 0.0, -90.0, 0.0), (30.0, -97.0, 30.0, -97.0), (30.0, -97.0, None, 5.0)]
+    points = spark.createDataFrame(rows, "a double, b double, c double, d double").withColumns(
+        {"want": F.expr(geo.geodesic_m_sql("a", "b", "c", "d")), "p": geo.on_sphere("a", "b"), "q": geo.on_sphere("c", "d")})
+    for r in geo.with_geodesic_m(points, "got", "p", "q").collect():
+        assert r.got == (None if r.want is None else pytest.approx(r.want, abs=1e-4))
