@@ -130,3 +130,8 @@ def test_distance_between_points_on_the_sphere(spark):
         {"want": F.expr(geo.geodesic_m_sql("a", "b", "c", "d")), "p": geo.on_sphere("a", "b"), "q": geo.on_sphere("c", "d")})
     for r in geo.with_geodesic_m(points, "got", "p", "q").collect():
         assert r.got == (None if r.want is None else pytest.approx(r.want, abs=1e-4))
+
+
+def test_few_points_with_many_circles_are_spread(spark):
+    pairs = matching.radius_join(_postings(spark, 40).where("lat IS NOT NULL").coalesce(1), _searches(spark).where("where_mode = 'address'"))
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
