@@ -64,27 +64,39 @@ def top_k(df: DataFrame, partition: list[str], order: list[Column], k: int, rank
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def _fresh_parts(jobs: DataFrame, searches: DataFrame, as_of, fresh_days: int, **join_opts) -> tuple[DataFrame, DataFrame]:
-    """Fresh postings by the part of a search that they pass, and the parts of each search.
+def _fresh_postings(jobs: DataFrame, as_of, fresh_days: int, apart: str) -> DataFrame:
+    """Fresh postings, near copies that pass the same searches as one row: the surviving posting as `row`, and their number.
+
+    `_copies` names the group of near copies. Groups of several rows that pass the test `apart` have it as `_apart` too,
+    the others have NULL there.
+    """
+    fresh = matching.fresh_jobs(jobs, as_of, fresh_days).select("*", F.col("company").isNull().alias("_unnamed"), *_dedupe_key(), *_survivor_order())
+    row = F.struct("_o_dated", "_o_newest", "_o_id", "lat", "lng")
+    alike = ["_unnamed", "sector", "level", "state", "lat", "lng", "is_remote"]
+    key = ["_d_title", "_d_company", "_d_place"]
+    rows = fresh.groupBy(*key, *alike).agg(F.min(row).alias("row"), F.count("*").alias("copies"))
+    rows = rows.select("sector", "level", "state", "lat", "lng", "is_remote", "row", "copies", F.col("row._o_id").alias("job_id"),
+                       F.when(~F.col("_unnamed"), F.col("_d_company")).alias("company"),
+                       F.unhex(F.md5(F.to_json(F.struct(*key)))).alias("_copies"))
+    rows = checkpointed(rows)  # read several times
+    several = rows.groupBy("_copies").agg(F.expr(apart).alias("_test"), F.count("*").alias("_n")).where("_test AND _n > 1")
+    return rows.join(several.select("_copies", F.col("_copies").alias("_apart")), "_copies", "left")
+
+
+def _fresh_parts(jobs: DataFrame, searches: DataFrame, as_of, fresh_days: int, apart: str = "true", **join_opts) -> tuple[DataFrame, DataFrame]:
+    """Fresh postings (see `_fresh_postings`) by the part of a search that they pass, and the parts of each search.
 
     What a search finds is the union of at most two parts that share no posting: remote postings, and those of its state or
     circle. Most parts are the same for many searches; each is evaluated once, so the work doesn't grow with postings times
-    searches. `_mixed` marks postings with a near copy in the other part: only these must be compared within each search.
+    searches.
     """
-    postings = matching.fresh_jobs(jobs, as_of, fresh_days).select(
-        "job_id", "source", "title", "company", "sector", "level", "location_name", "lat", "lng", "state",
-        "is_remote", "posted_at",
-    ).withColumn("_copies", F.xxhash64(*_dedupe_key()))
-    both = postings.groupBy("_copies").agg(F.min("is_remote").alias("_some"), F.max("is_remote").alias("_any")).where("_some <> _any")
-    postings = postings.join(both.select("_copies", F.lit(True).alias("_both")), "_copies", "left").drop("_copies")
+    postings = _fresh_postings(jobs, as_of, fresh_days, apart)
     asked = matching.asked_keys(searches)
     area = F.when(F.col("_near").isNull(), F.col("_gk"))
     circle = F.struct("_near.lat", "_near.lng", "_near.radius_m")
-    asked = asked.withColumn("part", F.to_json(F.struct("s_company", "_sk", "_lk", area.alias("area"), circle.alias("circle"))))
-    parts = asked.select("part", "s_company", "_near", "_sk", "_lk", "_gk").distinct().withColumn("_whole", F.col("_gk") == matching.GEO_ALL)
-    found = matching.keyed_join(postings, parts, **join_opts)
-    found = found.withColumn("_mixed", F.coalesce("_both", F.lit(False)) & ~F.col("_whole")).drop("_both", "_whole", "sector", "level", "state")
-    return found, asked.select("search_id", "s_lat", "s_lng", "part").distinct()
+    asked = asked.withColumn("part", F.unhex(F.md5(F.to_json(F.struct("s_company", "_sk", "_lk", area.alias("area"), circle.alias("circle"))))))
+    parts = asked.select("part", "s_company", "_near", "_sk", "_lk", "_gk").distinct()
+    return matching.keyed_join(postings, parts, **join_opts), asked.select("search_id", "s_lat", "s_lng", "part").distinct()
 
 
 def _of_searches(members: DataFrame, rows: DataFrame) -> DataFrame:
@@ -92,40 +104,58 @@ def _of_searches(members: DataFrame, rows: DataFrame) -> DataFrame:
     return matching.join_in_parts(members, rows, ["part"], "search_id", PART_SEARCHES).drop("part")
 
 
-def search_results_detail(jobs: DataFrame, searches: DataFrame, as_of, k: int = 50, fresh_days: int = 3,
-                          **join_opts) -> DataFrame:
-    """Per search, the k newest distinct fresh matching postings, with the posting's
-    coordinates (used for map pins) and the distance rounded to 0.1 mile."""
-    found, members = _fresh_parts(jobs, searches, as_of, fresh_days, **join_opts)
-    payload = ["job_id", "source", "title", "company", "location_name", "is_remote", "posted_at", "lat", "lng"]
-    order = [F.col("posted_at").desc_nulls_last(), F.col("job_id").asc()]
-    survivors = dedupe(found, within=["part"], payload=[*payload, "_mixed"]).drop("copies")
-    best = top_k(survivors.where("NOT _mixed"), ["part"], order, k).drop("rank", "_mixed")
+def _newest(rows: DataFrame, by: list[str], k: int) -> DataFrame:
+    """The k newest distinct postings of each group, and all postings of near copies set `_apart`.
+
+    The newest of a union are among the newest of its members, so this may be applied to any part of what a search finds.
+    """
+    distinct = rows.groupBy(*by, "_copies", "_apart").agg(F.min("row").alias("row"))
+    return top_k(distinct, [*by, "_apart"], _newest_first(), k).drop("rank")
+
+
+def _newest_first() -> list[Column]:
+    return [F.col("row._o_dated").desc(), F.col("row._o_newest").asc(), F.col("row._o_id").asc()]
+
+
+def search_results_ranked(jobs: DataFrame, searches: DataFrame, as_of, k: int = 50, fresh_days: int = 3, **join_opts) -> DataFrame:
+    """Per search, the k newest distinct fresh matching postings: search_id, rank, job_id, their coordinates (used for map pins)
+    and the distance rounded to 0.1 mile.
+
+    Only the k newest of all postings that pass the same searches are compared with these. An undated posting replaces its dated
+    near copies and then ranks last, so such copies are kept until a search's postings are complete.
+    """
+    found, members = _fresh_parts(
+        jobs, searches, as_of, fresh_days, "min(row._o_dated) <> max(row._o_dated)",
+        condense=lambda rows, by: _newest(rows, by, k), **join_opts)
     search = ["search_id", "s_lat", "s_lng"]
-    mixed = dedupe(_of_searches(members, survivors.where("_mixed").drop("_mixed")), within=search, payload=payload).drop("copies")
-    ranked = top_k(_of_searches(members, best).unionByName(mixed), ["search_id"], order, k)
+    distinct = _of_searches(members, _newest(found, ["part"], k)).groupBy(*search, "_copies").agg(F.min("row").alias("row"))
+    ranked = top_k(distinct, ["search_id"], _newest_first(), k).select(*search, "rank", F.col("row._o_id").alias("job_id"), "row.lat", "row.lng")
     return ranked.withColumn("distance_mi", F.bround(geo.geodesic_mi("lat", "lng", "s_lat", "s_lng"), 1)).drop("s_lat", "s_lng")
 
 
 def search_results(jobs: DataFrame, searches: DataFrame, as_of, k: int = 50, **join_opts) -> DataFrame:
     """For every saved search (alert level and archive flag ignored), the k newest
     distinct fresh postings that match it, ranked by posted_at (undated last)."""
-    return search_results_detail(jobs, searches, as_of, k, **join_opts).select(
+    details = matching.fresh_jobs(jobs, as_of).select("job_id", "source", "title", "company", "location_name", "is_remote", "posted_at")
+    return search_results_ranked(jobs, searches, as_of, k, **join_opts).join(details.dropDuplicates(["job_id"]), "job_id").select(
         "search_id", F.col("rank").cast("int").alias("rank"), "job_id", "source", "title", "company",
         "location_name", "is_remote", "posted_at", "distance_mi",
     )
 
 
 def search_coverage(jobs: DataFrame, searches: DataFrame, as_of, fresh_days: int = 3, **join_opts) -> DataFrame:
-    """Per search, its fresh matching postings and how many of them are distinct, as `dedupe` counts them; 0 and 0 if none match."""
-    found, members = _fresh_parts(jobs, searches, as_of, fresh_days, **join_opts)
-    key = ["_d_title", "_d_company", "_d_place"]
-    groups = found.select("part", "_mixed", *_dedupe_key()).groupBy("part", *key).agg(F.count("*").alias("copies"), F.max("_mixed").alias("_mixed"))
-    total = lambda rows, by: rows.groupBy(by).agg(F.sum("copies").alias("matching"), F.count("*").alias("distinct_postings"))
-    members = members.select("search_id", "part")
-    mixed = _of_searches(members, groups.where("_mixed").drop("_mixed")).groupBy("search_id", *key).agg(F.sum("copies").alias("copies"))
-    counts = _of_searches(members, total(groups.where("NOT _mixed"), "part")).unionByName(total(mixed, "search_id"))
-    counts = counts.groupBy("search_id").agg(F.sum("matching").alias("matching"), F.sum("distinct_postings").alias("distinct_postings"))
+    """Per search, its fresh matching postings and how many of them are distinct, as `dedupe` counts them; 0 and 0 if none match.
+
+    Postings that pass the same searches are counted before they are compared with these. Near copies that differ in what
+    searches ask for stay apart, so that each search counts them once.
+    """
+    sums = [F.sum("copies").alias("copies"), F.sum("groups").alias("groups")]
+    found, members = _fresh_parts(
+        jobs, searches, as_of, fresh_days,
+        condense=lambda rows, by: rows.withColumn("groups", F.lit(1)).groupBy(*by, "_apart").agg(*sums), **join_opts)
+    parts = _of_searches(members.select("search_id", "part"), found.groupBy("part", "_apart").agg(*sums))
+    counts = parts.groupBy("search_id", "_apart").agg(*sums).groupBy("search_id").agg(
+        F.sum("copies").alias("matching"), F.sum(F.when(F.col("_apart").isNull(), F.col("groups")).otherwise(1)).alias("distinct_postings"))
     return searches.select("search_id").join(counts, "search_id", "left").na.fill(0, ["matching", "distinct_postings"])
 
 
@@ -214,7 +244,7 @@ def geofence_geometry(searches: DataFrame, results: DataFrame, pins: int = 20) -
     """Map geometry for each address search with a point: a 37-point ring, a zoom
     level, and the first `pins` ranked results that have coordinates.
 
-    `results` holds search_id, rank, lat, lng (as from `search_results_detail`).
+    `results` holds search_id, rank, lat, lng (as from `search_results_ranked`).
     """
     fences = searches.filter(
         (F.col("where_mode") == "address") & F.col("lat").isNotNull() & F.col("lng").isNotNull()
