@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from jobsift.operators import maintenance
 from jobsift.plans import jobs as J
 from jobsift.plans import table_jobs as TJ
 
@@ -30,3 +31,14 @@ def test_flagship_prunes_and_pushes_down(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(fetched_at" in plan
     assert "raw_payload" not in plan and "description" not in plan
+
+
+def test_new_pairs_are_compared_with_stored_matches_without_a_shuffle(spark, tmp_path):
+    matches = spark.createDataFrame([("a:1", 1), ("a:1", 2), ("a:9", 1)], "job_id string, search_id long")
+    found = spark.createDataFrame([("a:1", 1, 0.5), ("a:1", 3, None), ("a:2", 1, 2.0)], "job_id string, search_id long, distance_mi double")
+    found.write.parquet(str(tmp_path / "found"))
+    found = spark.read.parquet(str(tmp_path / "found"))
+    new = maintenance.new_pairs(matches, found, "2025-07-01 00:00:00", found.select("job_id").distinct())
+    assert sorted(r.match_id for r in new.collect()) == ["a:1#3", "a:2#1"]
+    pairs = _plan(new).split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in pairs and "Exchange hashpartitioning" not in pairs
