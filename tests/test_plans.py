@@ -42,3 +42,16 @@ def test_new_pairs_are_compared_with_stored_matches_without_a_shuffle(spark, tmp
     assert sorted(r.match_id for r in new.collect()) == ["a:1#3", "a:2#1"]
     pairs = _plan(new).split("BroadcastExchange")[0]
     assert "BroadcastHashJoin" in pairs and "Exchange hashpartitioning" not in pairs
+
+
+def test_cycles_write_alerts_without_shuffling_the_new_matches(spark, tmp_path):
+    details = "title string, company string, location_name string"
+    new = spark.createDataFrame([("a:1#1", "a:1", 1, 0.25, "Nurse", "Lumen", None), ("a:1#2", "a:1", 2, None, "Nurse", "Lumen", None)],
+                                f"match_id string, job_id string, search_id long, distance_mi double, {details}")
+    new.write.parquet(str(tmp_path / "new"))
+    searches = spark.createDataFrame([(1, 7, "near"), (2, 8, "far")], "search_id long, user_id long, name string")
+    alerts = maintenance.alerts_of(spark.read.parquet(str(tmp_path / "new")), searches)
+    assert sorted((r.user_id, r.message) for r in alerts.collect()) == [
+        (7, "Nurse @ Lumen (0.2 mi) matches your search: near"), (8, "Nurse @ Lumen matches your search: far")]
+    plan = _plan(alerts)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
